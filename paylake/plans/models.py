@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake import feeds
+from paylake.plans import dimensions, facts
 from paylake.operators.staging import parse_versions, stage
 from paylake.sources.lake import Lake
 
@@ -62,3 +63,76 @@ class Models:
     @property
     def stage_fx_rates(self) -> DataFrame:
         return self.staged("fx_rates")
+
+    # Dimensions and histories --------------------------------------------------------
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return dimensions.dim_customers(self.stage_customers)
+
+    @cached_property
+    def dim_accounts(self) -> DataFrame:
+        return dimensions.dim_accounts(self.stage_accounts, self.stage_customers)
+
+    @cached_property
+    def dim_cards(self) -> DataFrame:
+        return dimensions.dim_cards(self.stage_cards, self.dim_accounts)
+
+    @cached_property
+    def dim_merchants(self) -> DataFrame:
+        return dimensions.dim_merchants(self.stage_merchants)
+
+    def history(self, feed_name: str) -> DataFrame:
+        return dimensions.entity_history(self.versions(feed_name), feeds.feed(feed_name))
+
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        return self.history("customers")
+
+    @cached_property
+    def account_history(self) -> DataFrame:
+        return self.history("accounts")
+
+    @cached_property
+    def card_history(self) -> DataFrame:
+        return self.history("cards")
+
+    @cached_property
+    def merchant_history(self) -> DataFrame:
+        return self.history("merchants")
+
+    # Facts ---------------------------------------------------------------------------
+    @cached_property
+    def payment_lifecycle(self) -> DataFrame:
+        return facts.payment_lifecycle(self.stage_payment_events)
+
+    @cached_property
+    def usd_events(self) -> DataFrame:
+        return facts.events_in_usd(self.stage_payment_events, self.stage_fx_rates)
+
+    @cached_property
+    def payment_amounts_usd(self) -> DataFrame:
+        return facts.payment_amounts_usd(self.usd_events)
+
+    @cached_property
+    def enriched_payment_events(self) -> DataFrame:
+        return facts.enrich_payment_events(self.stage_payment_events, self.stage_customers, self.stage_accounts,
+                                           self.stage_cards, self.stage_merchants)
+
+    @cached_property
+    def facts_with_ids(self) -> DataFrame:
+        """The payment event fact plus the event's natural ids, country and time."""
+        return facts.fct_payment_events(self.usd_events, self.dim_customers, self.dim_accounts, self.dim_cards,
+                                        self.dim_merchants, keep_ids=True)
+
+    @cached_property
+    def fct_payment_events(self) -> DataFrame:
+        return facts.fct_payment_events(self.usd_events, self.dim_customers, self.dim_accounts, self.dim_cards,
+                                        self.dim_merchants)
+
+    @cached_property
+    def fct_settlements(self) -> DataFrame:
+        return facts.fct_settlements(self.facts_with_ids, self.payment_lifecycle)
+
+    @cached_property
+    def fct_chargebacks(self) -> DataFrame:
+        return facts.fct_chargebacks(self.stage_chargebacks, self.payment_lifecycle, self.stage_fx_rates)

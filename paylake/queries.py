@@ -58,3 +58,75 @@ def stage_fx_rates(spark: SparkSession, root: str) -> DataFrame:
 def daily_payment_totals(spark: SparkSession, root: str) -> DataFrame:
     """Daily event count, amount and fees per currency and status, after staging."""
     return payments.daily_payment_totals(Models(spark, root).stage_payment_events)
+
+
+# Dimensions and histories ------------------------------------------------------------------
+def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with surrogate key and KYC-approved flag."""
+    return Models(spark, root).dim_customers
+
+
+def dim_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Account dimension with its own and its customer's surrogate keys."""
+    return Models(spark, root).dim_accounts
+
+
+def dim_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Card dimension with card, account and customer surrogate keys."""
+    return Models(spark, root).dim_cards
+
+
+def dim_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant dimension with surrogate key, name, country, category and tier."""
+    return Models(spark, root).dim_merchants
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of customer segment, country, currency, KYC status and risk band."""
+    return Models(spark, root).customer_history
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of account owner, product, status, country and currency."""
+    return Models(spark, root).account_history
+
+
+def card_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of card account, brand, type and status."""
+    return Models(spark, root).card_history
+
+
+def merchant_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of merchant name, country, category code and pricing tier."""
+    return Models(spark, root).merchant_history
+
+
+# Facts -------------------------------------------------------------------------------------
+def payment_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """One row per payment: first time per status, event count, latest values."""
+    return Models(spark, root).payment_lifecycle
+
+
+def payment_amounts_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged event's amount and fee in USD minor units at the as-of FX rate."""
+    return Models(spark, root).payment_amounts_usd
+
+
+def enrich_payment_events(spark: SparkSession, root: str) -> DataFrame:
+    """Staged events with current customer, account, card and merchant attributes."""
+    return Models(spark, root).enriched_payment_events
+
+
+def fct_payment_events(spark: SparkSession, root: str) -> DataFrame:
+    """Payment event fact with dimension keys and local and USD amounts."""
+    return Models(spark, root).fct_payment_events
+
+
+def fct_settlements(spark: SparkSession, root: str) -> DataFrame:
+    """Settled events with amounts and seconds since first authorisation."""
+    return Models(spark, root).fct_settlements
+
+
+def fct_chargebacks(spark: SparkSession, root: str) -> DataFrame:
+    """Chargebacks with payment currency, USD amount, days to dispute and flags."""
+    return Models(spark, root).fct_chargebacks
