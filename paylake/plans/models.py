@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake import feeds
-from paylake.plans import dimensions, facts
+from paylake.plans import dimensions, facts, marts
 from paylake.operators.staging import parse_versions, stage
 from paylake.sources.lake import Lake
 
@@ -136,3 +136,9 @@ class Models:
     @cached_property
     def fct_chargebacks(self) -> DataFrame:
         return facts.fct_chargebacks(self.stage_chargebacks, self.payment_lifecycle, self.stage_fx_rates)
+
+    # Marts ---------------------------------------------------------------------------
+    @cached_property
+    def mart_fraud_features(self) -> DataFrame:
+        return marts.mart_fraud_features(self.facts_with_ids, self.stage_customers, self.stage_risk_events,
+                                         self.stage_chargebacks)

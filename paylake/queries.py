@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import payments
+from paylake.plans import investigations, marts, payments
 from paylake.plans.models import Models
 
 
@@ -130,3 +130,139 @@ def fct_settlements(spark: SparkSession, root: str) -> DataFrame:
 def fct_chargebacks(spark: SparkSession, root: str) -> DataFrame:
     """Chargebacks with payment currency, USD amount, days to dispute and flags."""
     return Models(spark, root).fct_chargebacks
+
+
+# Marts -------------------------------------------------------------------------------------
+def mart_daily_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Daily portfolio per date and currency plus daily totals."""
+    m = Models(spark, root)
+    return marts.mart_daily_portfolio(m.fct_payment_events, m.fct_chargebacks)
+
+
+def mart_fraud_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per event card velocity, recency, cross-border, risk band, risk signals and label."""
+    return Models(spark, root).mart_fraud_features
+
+
+def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose card shows many events in an hour or a high USD spend in a day."""
+    return marts.card_velocity_alerts(Models(spark, root).mart_fraud_features)
+
+
+def merchant_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly USD statement per merchant."""
+    m = Models(spark, root)
+    return marts.merchant_monthly_statement(m.facts_with_ids, m.fct_chargebacks)
+
+
+def merchant_chargeback_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant: settled events, chargebacks and their ratio."""
+    m = Models(spark, root)
+    return marts.merchant_chargeback_ratio(m.stage_payment_events, m.stage_chargebacks)
+
+
+def top_merchants_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's top ten merchants by settled USD volume."""
+    return marts.top_merchants_by_volume(Models(spark, root).facts_with_ids)
+
+
+def fee_take_rate_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Fee take rate on settled USD volume by pricing tier and category code."""
+    m = Models(spark, root)
+    return marts.fee_take_rate_by_tier(m.facts_with_ids, m.stage_merchants)
+
+
+def merchant_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant days more than three standard deviations above the trailing 28-day mean."""
+    return marts.merchant_volume_anomalies(Models(spark, root).facts_with_ids)
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per customer."""
+    m = Models(spark, root)
+    return marts.customer_360(m.stage_customers, m.stage_accounts, m.stage_cards, m.facts_with_ids,
+                              m.stage_chargebacks)
+
+
+def account_product_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts, customers, cards and settled volume by product and status."""
+    m = Models(spark, root)
+    return marts.account_product_mix(m.stage_accounts, m.stage_cards, m.facts_with_ids)
+
+
+def cross_border_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Settled cross-border volume per corridor."""
+    m = Models(spark, root)
+    return marts.cross_border_volume(m.facts_with_ids, m.stage_customers)
+
+
+def payment_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per authorisation day, payments reaching each later status."""
+    return marts.payment_status_funnel(Models(spark, root).payment_lifecycle)
+
+
+def risk_decision_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per risk decision, how many checked payments settled and were charged back."""
+    m = Models(spark, root)
+    return marts.risk_decision_outcomes(m.stage_risk_events, m.payment_lifecycle, m.stage_chargebacks)
+
+
+# Investigations ----------------------------------------------------------------------------
+def payments_on_inactive_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Events made while the card or account was not active at that moment."""
+    m = Models(spark, root)
+    return investigations.payments_on_inactive_cards(m.stage_payment_events, m.card_history, m.account_history)
+
+
+def unapproved_kyc_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events by customers whose KYC status at that time was not approved."""
+    m = Models(spark, root)
+    return investigations.unapproved_kyc_activity(m.usd_events, m.customer_history)
+
+
+def possible_double_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Authorisation pairs that look like the same purchase charged twice."""
+    return investigations.possible_double_charges(Models(spark, root).stage_payment_events)
+
+
+def orphan_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per foreign key, staged rows pointing at records that do not exist."""
+    m = Models(spark, root)
+    return investigations.orphan_event_report(m._staged, m.payment_lifecycle)
+
+
+def fx_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency and day of activity, FX rate availability and age."""
+    m = Models(spark, root)
+    return investigations.fx_rate_coverage(m.usd_events, m.stage_fx_rates)
+
+
+def risk_band_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly customer moves between risk bands."""
+    return investigations.risk_band_migration(Models(spark, root).customer_history)
+
+
+def dormant_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Active cards idle for the 30 days before 2026-11-01."""
+    m = Models(spark, root)
+    return investigations.dormant_cards(m.stage_cards, m.stage_payment_events)
+
+
+def payment_event_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Payment events delivered in several versions, with first and final amounts."""
+    return investigations.payment_event_revisions(Models(spark, root).versions("payment_events"))
+
+
+def approx_distinct_cards_per_merchant_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct cards per merchant and day."""
+    return investigations.approx_distinct_cards_per_merchant_day(Models(spark, root).stage_payment_events)
+
+
+def amount_quantiles_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate amount percentiles per currency."""
+    return investigations.amount_quantiles_by_currency(Models(spark, root).stage_payment_events)
+
+
+def device_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Device activity sessions split by 30-minute gaps."""
+    return investigations.device_sessions(Models(spark, root).stage_risk_events)
