@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import investigations, marts, payments
+from paylake import feeds
+from paylake.plans import investigations, ledgers, marts, observability, payments, quality
 from paylake.plans.models import Models
+from paylake.sources.lake import Lake
+from paylake.sources.raw import scan_raw
 
 
 # Staging ---------------------------------------------------------------------------------
@@ -266,3 +269,125 @@ def amount_quantiles_by_currency(spark: SparkSession, root: str) -> DataFrame:
 def device_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Device activity sessions split by 30-minute gaps."""
     return investigations.device_sessions(Models(spark, root).stage_risk_events)
+
+
+# Raw lake ----------------------------------------------------------------------------------
+def scan_raw_lake(spark: SparkSession, root: str) -> DataFrame:
+    """All stored batches of the eight feeds as the typed ten-column raw view."""
+    lake = Lake(spark, root)
+    views = [scan_raw(lake.spark, lake.path(feeds.feed(name).raw_table)) for name in feeds.FEED_NAMES]
+    out = views[0]
+    for view in views[1:]:
+        out = out.unionByName(view)
+    return out
+
+
+def empty_feed_relation(spark: SparkSession, root: str) -> DataFrame:
+    """The FX feed as the raw view, or a typed empty relation when it was never loaded."""
+    lake = Lake(spark, root)
+    return scan_raw(lake.spark, lake.path(feeds.FX_RATES.raw_table))
+
+
+def dedup_payload_hash(spark: SparkSession, root: str) -> DataFrame:
+    """First delivery of each well-formed payload of every feed; re-deliveries dropped."""
+    lake = Lake(spark, root)
+    parts = [observability.dedup_payload_hash(lake.envelope(name)) for name in feeds.FEED_NAMES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# Quality -----------------------------------------------------------------------------------
+def quality_violation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Offending values behind each failing declared data test."""
+    return quality.quality_violation_rows(Models(spark, root)._staged)
+
+
+def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 46 declared data tests with failure counts and verdicts."""
+    m = Models(spark, root)
+    return quality.staging_quality_report(m.spark, quality.quality_violation_rows(m._staged))
+
+
+def business_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Staged records that break money, score, rate and date rules."""
+    return quality.business_rule_violations(Models(spark, root)._staged)
+
+
+# Observability -----------------------------------------------------------------------------
+def _raw(lake: Lake) -> DataFrame:
+    return observability.all_envelopes(lake.envelopes)
+
+
+def lake_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered, duplicate, late and malformed rows per stored batch."""
+    return observability.lake_batch_counts(_raw(Lake(spark, root)))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per feed and days of lag, marking those beyond the three-day grace."""
+    return observability.late_arrival_profile(_raw(Lake(spark, root)))
+
+
+def arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate delivery lag percentiles per feed."""
+    return observability.arrival_lag_quantiles(_raw(Lake(spark, root)))
+
+
+def mart_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and load day: well-formed rows, exact duplicates and superseded versions."""
+    m = Models(spark, root)
+    return observability.mart_duplicates(m.lake.envelopes, m._staged)
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness grade of each feed as of 2026-11-01."""
+    lake = Lake(spark, root)
+    return observability.feed_freshness(lake.spark, lake.envelopes)
+
+
+def run_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Load attempts per batch: retries, failures, timing and final state."""
+    return observability.run_audit_summary(Lake(spark, root).table("ingest_run_audit"))
+
+
+def _ledger(lake: Lake) -> DataFrame:
+    return observability.manifest_ledger_current(lake.table("ingest_run_audit"), _raw(lake))
+
+
+def manifest_ledger_current(spark: SparkSession, root: str) -> DataFrame:
+    """One current ledger row per batch: latest load attempt and the lake's counts."""
+    return _ledger(Lake(spark, root))
+
+
+def reconcile_manifest_expectations(spark: SparkSession, root: str) -> DataFrame:
+    """Expected against observed duplicate, late and malformed counts per batch."""
+    return observability.reconcile_manifest_expectations(_ledger(Lake(spark, root)))
+
+
+def mart_ingest_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: load count, duration percentiles, throughput and late share."""
+    return observability.mart_ingest_latency(_ledger(Lake(spark, root)))
+
+
+def mart_replay_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, request day and status: replay requests, rows replayed, time to complete."""
+    lake = Lake(spark, root)
+    return observability.mart_replay_volume(lake.table("replay_queue"), observability.lake_batch_counts(_raw(lake)))
+
+
+def replay_queue_update(spark: SparkSession, root: str) -> DataFrame:
+    """Replay requests to append for failed or stuck batches without an open replay."""
+    lake = Lake(spark, root)
+    return observability.replay_queue_update(lake.table("ingest_run_audit"), lake.table("replay_queue"))
+
+
+def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine ledger rows for every raw row staging rejects."""
+    return observability.quarantine_rejected_rows(_raw(Lake(spark, root)))
+
+
+def ledger_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """The run audit ledger after appending retry rows that carry a new retry_of column."""
+    return ledgers.ledger_with_retries(Lake(spark, root).table("ingest_run_audit"))
