@@ -13,6 +13,8 @@ from paylake import feeds
 from paylake.plans import investigations, ledgers, marts, observability, payments, quality
 from paylake.plans.models import Models
 from paylake.sources.lake import Lake
+from paylake.session import work_dir
+from paylake.sources import landing
 from paylake.sources.raw import scan_raw
 
 
@@ -391,3 +393,24 @@ def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 def ledger_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     """The run audit ledger after appending retry rows that carry a new retry_of column."""
     return ledgers.ledger_with_retries(Lake(spark, root).table("ingest_run_audit"))
+
+
+# Landing -----------------------------------------------------------------------------------
+DEFAULT_LOADED_AT = "2026-11-01T06:00:00Z"
+
+
+def land_feed_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Land every delivery file of the landing area into a fresh partitioned lake and
+    return the stored envelope rows."""
+    lake = Lake(spark, root)
+    target = work_dir(lake.spark, "lake")
+    landing.land(lake.spark, lake.table("incoming_lines"), target, DEFAULT_LOADED_AT)
+    return landing.read_lake(lake.spark, target)
+
+
+def batch_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Land the delivery files into a fresh lake and report each batch's files and paths."""
+    lake = Lake(spark, root)
+    target = work_dir(lake.spark, "lake")
+    landing.land(lake.spark, lake.table("incoming_lines"), target, DEFAULT_LOADED_AT)
+    return landing.batch_file_stats(lake.spark, target)
