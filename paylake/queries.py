@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake import feeds
-from paylake.plans import investigations, ledgers, marts, observability, payments, quality
+from paylake.plans import investigations, ledgers, marts, observability, payments, quality, refresh, replay
 from paylake.plans.models import Models
 from paylake.sources.lake import Lake
 from paylake.session import work_dir
@@ -414,3 +414,19 @@ def batch_file_stats(spark: SparkSession, root: str) -> DataFrame:
     target = work_dir(lake.spark, "lake")
     landing.land(lake.spark, lake.table("incoming_lines"), target, DEFAULT_LOADED_AT)
     return landing.batch_file_stats(lake.spark, target)
+
+
+# Replay and incremental refresh ------------------------------------------------------------
+def replay_queued_batches(spark: SparkSession, root: str) -> DataFrame:
+    """DONE rows for open replay requests whose batch was redelivered."""
+    lake = Lake(spark, root)
+    return replay.replay_queued_batches(lake.table("replay_queue"), lake.table("incoming_lines"))
+
+
+def incremental_payment_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payment events after merging the newest delivered batch within its grace."""
+    m = Models(spark, root)
+    lines = refresh.new_payment_lines(m.lake.table("incoming_lines"), m.lake.envelope("payment_events"))
+    accepted, _ = refresh.split_by_grace(refresh.landed_versions(lines, DEFAULT_LOADED_AT),
+                                         "2026-10-31T00:00:00Z", 3)
+    return refresh.merge_staged(m.stage_payment_events, accepted)
