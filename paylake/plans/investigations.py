@@ -223,3 +223,25 @@ def device_sessions(stage_risk: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.countDistinct("payment_id").alias("payments"),
         F.max("risk_score").alias("max_risk_score"),
     ).drop("_session")
+
+
+def shared_device_rings(stage_risk: DataFrame, stage_events: DataFrame) -> DataFrame:
+    """Cards linked through shared devices, grouped into rings of two or more cards.
+
+    A device and a card are linked when a risk event of the device names a payment
+    that an event of the card has. Rings are connected components, labelled by their
+    smallest card_id.
+    """
+    from paylake.operators.components import connected_components
+
+    device_payments = stage_risk.where(F.col("device_id").isNotNull() & F.col("payment_id").isNotNull()).select(
+        "device_id", F.col("payment_id").alias("_p")).distinct()
+    card_payments = stage_events.where(F.col("card_id").isNotNull() & F.col("payment_id").isNotNull()).select(
+        "card_id", "payment_id").distinct()
+    links = card_payments.join(device_payments, F.col("payment_id") == F.col("_p")).select(
+        "card_id", "device_id").distinct()
+    labelled = connected_components(links, "card_id", "device_id")
+    rings = labelled.groupBy("label").agg(
+        F.countDistinct("card_id").alias("ring_cards"), F.countDistinct("device_id").alias("ring_devices"))
+    members = labelled.select("card_id", "label").distinct().join(rings, "label").where(F.col("ring_cards") >= 2)
+    return members.select("card_id", F.col("label").alias("ring_id"), "ring_cards", "ring_devices")

@@ -8,9 +8,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake import feeds
-from paylake.plans import investigations, ledgers, marts, observability, payments, quality, refresh, replay
+from paylake.plans import investigations, ledgers, marts, observability, payments, quality, refresh, replay, risk_model
 from paylake.plans.models import Models
 from paylake.sources.lake import Lake
 from paylake.session import work_dir
@@ -430,3 +431,18 @@ def incremental_payment_refresh(spark: SparkSession, root: str) -> DataFrame:
     accepted, _ = refresh.split_by_grace(refresh.landed_versions(lines, DEFAULT_LOADED_AT),
                                          "2026-10-31T00:00:00Z", 3)
     return refresh.merge_staged(m.stage_payment_events, accepted)
+
+
+def shared_device_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Rings of cards connected through shared devices."""
+    m = Models(spark, root)
+    return investigations.shared_device_rings(m.stage_risk_events, m.stage_payment_events)
+
+
+def chargeback_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chargeback probability for held-out payment events, from a model trained on the rest."""
+    m = Models(spark, root)
+    features = m.mart_fraud_features.join(
+        m.stage_payment_events.select(F.col("payment_event_id").alias("_e"), "payment_id"),
+        F.col("payment_event_id") == F.col("_e")).drop("_e")
+    return risk_model.chargeback_risk_scores(features, f"{work_dir(m.spark, 'models')}/chargeback_risk")
