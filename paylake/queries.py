@@ -16,7 +16,11 @@ from paylake.plans.models import Models
 from paylake.sources.lake import Lake
 from paylake.session import work_dir
 from paylake.sources import landing
-from paylake.sources.raw import scan_raw
+from paylake.sources.raw import path_exists, scan_raw
+from paylake.streaming import dedup as stream_dedup
+from paylake.streaming import totals as stream_totals
+from paylake.streaming import upsert as stream_upsert
+from paylake.streaming import velocity as stream_velocity
 
 
 # Staging ---------------------------------------------------------------------------------
@@ -446,3 +450,49 @@ def chargeback_risk_model(spark: SparkSession, root: str) -> DataFrame:
         m.stage_payment_events.select(F.col("payment_event_id").alias("_e"), "payment_id"),
         F.col("payment_event_id") == F.col("_e")).drop("_e")
     return risk_model.chargeback_risk_scores(features, f"{work_dir(m.spark, 'models')}/chargeback_risk")
+
+
+# Streaming ---------------------------------------------------------------------------------
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = work_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed read as its own stream with repeated deliveries dropped; one watermark per feed."""
+    lake = Lake(spark, root)
+    kept = []
+    for name in feeds.FEED_NAMES:
+        path = lake.path(feeds.feed(name).raw_table)
+        if not path_exists(lake.spark, path):
+            continue
+        sink, checkpoint = _stream_dirs(lake.spark, f"stream-dedup-{name}")
+        kept.append(stream_dedup.dedup_stream(lake.spark, path, sink, checkpoint, files_per_trigger=1))
+    out = kept[0]
+    for part in kept[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily payment totals maintained from the payment event stream."""
+    lake = Lake(spark, root)
+    sink, checkpoint = _stream_dirs(lake.spark, "stream-totals")
+    return stream_totals.totals_stream(lake.spark, lake.path("payment_events_raw"), sink, checkpoint,
+                                       files_per_trigger=1)
+
+
+def stream_entity_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current merchant table maintained from the streamed merchant deliveries."""
+    lake = Lake(spark, root)
+    table, checkpoint = _stream_dirs(lake.spark, "stream-upsert")
+    return stream_upsert.upsert_stream(lake.spark, lake.path("merchants_raw"), table, checkpoint, "merchants",
+                                       files_per_trigger=1)
+
+
+def stream_card_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Card velocity features maintained from the payment event stream."""
+    lake = Lake(spark, root)
+    base = work_dir(lake.spark, "stream-velocity")
+    return stream_velocity.velocity_stream(lake.spark, lake.path("payment_events_raw"), f"{base}/log",
+                                           f"{base}/features", f"{base}/checkpoint", files_per_trigger=1)
