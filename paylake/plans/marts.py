@@ -365,3 +365,167 @@ def risk_decision_outcomes(stage_risk: DataFrame, lifecycle: DataFrame, stage_ch
         "decision", F.coalesce("risk_events", zero).alias("risk_events"),
         *[F.coalesce(c, zero).alias(c) for c in ("payments", "settled_payments", "charged_back_payments")],
     ).withColumn("chargeback_rate", _ratio(F.col("charged_back_payments"), F.col("settled_payments")))
+
+
+# Reference SQL (DuckDB) for the marts, written from their definitions and used by the tests.
+def _marts_sql() -> dict[str, str]:
+    from paylake.operators.staging import STAGED_SQL
+    from paylake.plans.facts import FACTS_SQL
+
+    fwi, fcb, lc = FACTS_SQL["facts_with_ids"], FACTS_SQL["fct_chargebacks"], FACTS_SQL["payment_lifecycle"]
+    pe, cu, ac, ca, me = (STAGED_SQL[n] for n in ("payment_events", "customers", "accounts", "cards", "merchants"))
+    cb, ri = STAGED_SQL["chargebacks"], STAGED_SQL["risk_events"]
+    status_sums = ", ".join(
+        f"coalesce(sum(gross_usd_minor) FILTER (WHERE payment_status = '{s}'), 0) AS {s}_usd"
+        for s in ("authorized", "captured", "settled", "refunded"))
+    measures = (
+        f"count(*) AS events, count(DISTINCT payment_id) AS payments, count(DISTINCT customer_key) AS customers, "
+        f"count(DISTINCT merchant_key) AS merchants, {status_sums}, coalesce(sum(fee_usd_minor), 0) AS fees_usd, "
+        f"count(*) FILTER (WHERE payment_status = 'settled') AS s, "
+        f"count(*) FILTER (WHERE payment_status = 'refunded') AS r"
+    )
+    sql = {}
+    sql["mart_daily_portfolio"] = (
+        f"WITH f AS ({fwi}), c AS ({fcb}), "
+        f"fe AS (SELECT event_date, currency_code, false AS is_total, {measures} FROM f GROUP BY event_date, "
+        f"currency_code UNION ALL SELECT event_date, NULL, true, {measures} FROM f GROUP BY event_date), "
+        f"ce AS (SELECT event_date, currency_code, false AS is_total, count(*) AS chargebacks FROM c "
+        f"GROUP BY event_date, currency_code UNION ALL SELECT event_date, NULL, true, count(*) FROM c GROUP BY event_date) "
+        f"SELECT coalesce(fe.event_date, ce.event_date) AS event_date, "
+        f"CASE WHEN fe.is_total IS NULL THEN ce.currency_code ELSE fe.currency_code END AS currency_code, "
+        f"coalesce(fe.is_total, ce.is_total) AS is_total, coalesce(events, 0) AS events, coalesce(payments, 0) AS payments, "
+        f"coalesce(customers, 0) AS customers, coalesce(merchants, 0) AS merchants, "
+        f"coalesce(authorized_usd, 0) AS authorized_usd, coalesce(captured_usd, 0) AS captured_usd, "
+        f"coalesce(settled_usd, 0) AS settled_usd, coalesce(refunded_usd, 0) AS refunded_usd, "
+        f"coalesce(fees_usd, 0) AS fees_usd, coalesce(chargebacks, 0) AS chargebacks, "
+        f"CASE WHEN coalesce(s, 0) > 0 THEN coalesce(r, 0)::DOUBLE / s END AS refund_ratio, "
+        f"CASE WHEN coalesce(s, 0) > 0 THEN coalesce(chargebacks, 0)::DOUBLE / s END AS chargeback_ratio "
+        f"FROM fe FULL JOIN ce ON fe.event_date IS NOT DISTINCT FROM ce.event_date "
+        f"AND fe.currency_code IS NOT DISTINCT FROM ce.currency_code AND fe.is_total = ce.is_total"
+    )
+    sql["merchant_monthly_statement"] = (
+        f"WITH f AS ({fwi}), c AS ({fcb}), "
+        f"fe AS (SELECT merchant_id, date_trunc('month', event_date)::DATE AS month, "
+        f"coalesce(sum(gross_usd_minor) FILTER (WHERE payment_status = 'settled'), 0) AS settled_usd, "
+        f"coalesce(sum(fee_usd_minor) FILTER (WHERE payment_status = 'settled'), 0) AS fees_usd, "
+        f"coalesce(sum(gross_usd_minor) FILTER (WHERE payment_status = 'refunded'), 0) AS refunded_usd "
+        f"FROM f GROUP BY ALL), "
+        f"ce AS (SELECT merchant_id, date_trunc('month', event_date)::DATE AS month, count(*) AS chargebacks, "
+        f"coalesce(sum(amount_usd_minor) FILTER (WHERE is_loss), 0) AS loss_usd FROM c GROUP BY ALL) "
+        f"SELECT coalesce(fe.merchant_id, ce.merchant_id) AS merchant_id, coalesce(fe.month, ce.month) AS month, "
+        f"coalesce(settled_usd, 0) AS settled_usd, coalesce(fees_usd, 0) AS fees_usd, "
+        f"coalesce(refunded_usd, 0) AS refunded_usd, coalesce(chargebacks, 0) AS chargebacks, "
+        f"coalesce(loss_usd, 0) AS loss_usd, coalesce(settled_usd, 0) - coalesce(fees_usd, 0) - "
+        f"coalesce(refunded_usd, 0) - coalesce(loss_usd, 0) AS net_usd "
+        f"FROM fe FULL JOIN ce ON fe.merchant_id IS NOT DISTINCT FROM ce.merchant_id "
+        f"AND fe.month IS NOT DISTINCT FROM ce.month"
+    )
+    sql["merchant_chargeback_ratio"] = (
+        f"WITH m AS (SELECT merchant_id FROM ({pe}) WHERE merchant_id IS NOT NULL UNION "
+        f"SELECT merchant_id FROM ({cb}) WHERE merchant_id IS NOT NULL), "
+        f"s AS (SELECT merchant_id, count(*) AS n FROM ({pe}) WHERE payment_status = 'settled' GROUP BY ALL), "
+        f"c AS (SELECT merchant_id, count(*) AS n FROM ({cb}) GROUP BY ALL) "
+        f"SELECT m.merchant_id, coalesce(s.n, 0) AS settled_events, coalesce(c.n, 0) AS chargebacks, "
+        f"CASE WHEN coalesce(s.n, 0) > 0 THEN coalesce(c.n, 0)::DOUBLE / s.n END AS chargeback_ratio "
+        f"FROM m LEFT JOIN s USING (merchant_id) LEFT JOIN c USING (merchant_id)"
+    )
+    sql["top_merchants_by_volume"] = (
+        f"WITH v AS (SELECT date_trunc('month', event_date)::DATE AS month, merchant_id, "
+        f"coalesce(sum(gross_usd_minor), 0) AS settled_usd FROM ({fwi}) WHERE payment_status = 'settled' "
+        f"AND merchant_id IS NOT NULL GROUP BY ALL) "
+        f"SELECT month, CAST(rank AS INTEGER) AS rank, merchant_id, settled_usd FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY month ORDER BY settled_usd DESC, merchant_id) AS rank FROM v) WHERE rank <= 10"
+    )
+    sql["fee_take_rate_by_tier"] = (
+        f"SELECT m.pricing_tier, m.merchant_category_code, count(*) AS settled_events, "
+        f"coalesce(sum(f.gross_usd_minor), 0) AS settled_usd, coalesce(sum(f.fee_usd_minor), 0) AS fees_usd, "
+        f"CASE WHEN coalesce(sum(f.gross_usd_minor), 0) <> 0 THEN coalesce(sum(f.fee_usd_minor), 0)::DOUBLE / "
+        f"sum(f.gross_usd_minor) END AS take_rate FROM ({fwi}) f LEFT JOIN ({me}) m ON m.merchant_id = f.merchant_id "
+        f"WHERE f.payment_status = 'settled' GROUP BY ALL"
+    )
+    sql["customer_360"] = (
+        f"WITH a AS ({ac}), e AS ({fwi}), "
+        f"na AS (SELECT customer_id, count(*) AS n FROM a GROUP BY ALL), "
+        f"nc AS (SELECT a.customer_id, count(*) AS n FROM ({ca}) k JOIN a ON a.account_id = k.account_id GROUP BY ALL), "
+        f"ev AS (SELECT customer_id, count(*) AS events, count(DISTINCT payment_id) AS payments, "
+        f"coalesce(sum(gross_usd_minor) FILTER (WHERE payment_status = 'settled'), 0) AS settled_usd, "
+        f"max(event_ts) AS last_event_at FROM e GROUP BY ALL), "
+        f"cbs AS (SELECT p.customer_id, count(DISTINCT c.chargeback_id) AS n FROM ({cb}) c JOIN "
+        f"(SELECT DISTINCT customer_id, payment_id FROM e) p ON p.payment_id = c.payment_id GROUP BY ALL) "
+        f"SELECT c.customer_id, c.kyc_status, c.risk_band, coalesce(na.n, 0) AS accounts, coalesce(nc.n, 0) AS cards, "
+        f"coalesce(ev.events, 0) AS events, coalesce(ev.payments, 0) AS payments, "
+        f"coalesce(ev.settled_usd, 0) AS settled_usd, coalesce(cbs.n, 0) AS chargebacks, ev.last_event_at "
+        f"FROM ({cu}) c LEFT JOIN na ON na.customer_id = c.customer_id LEFT JOIN nc ON nc.customer_id = c.customer_id "
+        f"LEFT JOIN ev ON ev.customer_id = c.customer_id LEFT JOIN cbs ON cbs.customer_id = c.customer_id"
+    )
+    sql["account_product_mix"] = (
+        f"WITH a AS ({ac}) SELECT a.product_type, a.account_status, count(*) AS accounts, "
+        f"count(DISTINCT a.customer_id) AS customers, "
+        f"coalesce(sum((SELECT count(*) FROM ({ca}) k WHERE k.account_id = a.account_id)), 0) AS cards, "
+        f"coalesce(sum((SELECT sum(gross_usd_minor) FROM ({fwi}) f WHERE f.account_id = a.account_id "
+        f"AND f.payment_status = 'settled')), 0) AS settled_usd FROM a GROUP BY ALL"
+    )
+    sql["cross_border_volume"] = (
+        f"SELECT c.country_code AS home_country, f.country_code AS payment_country, count(*) AS settled_events, "
+        f"coalesce(sum(f.gross_usd_minor), 0) AS settled_usd FROM ({fwi}) f JOIN ({cu}) c "
+        f"ON c.customer_id = f.customer_id WHERE f.payment_status = 'settled' AND c.country_code IS NOT NULL "
+        f"AND f.country_code IS NOT NULL AND c.country_code <> f.country_code GROUP BY ALL"
+    )
+    sql["payment_status_funnel"] = (
+        f"SELECT CAST(authorized_at AS DATE) AS auth_date, count(*) AS authorized, count(captured_at) AS captured, "
+        f"count(settled_at) AS settled, count(refunded_at) AS refunded, "
+        f"count(captured_at)::DOUBLE / count(*) AS capture_rate, count(settled_at)::DOUBLE / count(*) AS settle_rate, "
+        f"CASE WHEN count(settled_at) > 0 THEN count(refunded_at)::DOUBLE / count(settled_at) END AS refund_rate "
+        f"FROM ({lc}) WHERE authorized_at IS NOT NULL GROUP BY ALL"
+    )
+    sql["risk_decision_outcomes"] = (
+        f"WITH r AS ({ri}), l AS ({lc}), "
+        f"p AS (SELECT DISTINCT decision, payment_id FROM r WHERE payment_id IS NOT NULL), "
+        f"o AS (SELECT p.decision, count(*) AS payments, count(*) FILTER (WHERE l.settled_at IS NOT NULL) AS sp, "
+        f"count(*) FILTER (WHERE l.settled_at IS NOT NULL AND EXISTS (SELECT 1 FROM ({cb}) c WHERE c.payment_id = "
+        f"p.payment_id)) AS cp FROM p LEFT JOIN l ON l.payment_id = p.payment_id GROUP BY ALL), "
+        f"n AS (SELECT decision, count(*) AS risk_events FROM r GROUP BY ALL) "
+        f"SELECT n.decision, n.risk_events, coalesce(o.payments, 0) AS payments, coalesce(o.sp, 0) AS settled_payments, "
+        f"coalesce(o.cp, 0) AS charged_back_payments, CASE WHEN coalesce(o.sp, 0) > 0 THEN o.cp::DOUBLE / o.sp END "
+        f"AS chargeback_rate FROM n LEFT JOIN o ON o.decision IS NOT DISTINCT FROM n.decision"
+    )
+    sql["mart_fraud_features"] = (
+        f"WITH e AS ({fwi}), "
+        f"v AS (SELECT e.payment_event_id, "
+        f"(SELECT count(*) FROM e o WHERE o.card_id = e.card_id AND o.event_ts >= e.event_ts - INTERVAL 1 HOUR "
+        f"AND o.event_ts < e.event_ts) AS n1, "
+        f"(SELECT count(*) FROM e o WHERE o.card_id = e.card_id AND o.event_ts >= e.event_ts - INTERVAL 24 HOUR "
+        f"AND o.event_ts < e.event_ts) AS n24, "
+        f"(SELECT coalesce(sum(o.gross_usd_minor), 0) FROM e o WHERE o.card_id = e.card_id "
+        f"AND o.event_ts >= e.event_ts - INTERVAL 1 HOUR AND o.event_ts < e.event_ts) AS u1, "
+        f"(SELECT coalesce(sum(o.gross_usd_minor), 0) FROM e o WHERE o.card_id = e.card_id "
+        f"AND o.event_ts >= e.event_ts - INTERVAL 24 HOUR AND o.event_ts < e.event_ts) AS u24, "
+        f"(SELECT max(o.event_ts) FROM e o WHERE o.card_id = e.card_id AND o.event_ts < e.event_ts) AS prev "
+        f"FROM e WHERE e.card_id IS NOT NULL AND e.event_ts IS NOT NULL) "
+        f"SELECT e.payment_event_id, e.card_id, e.event_ts, v.n1 AS card_events_1h, v.n24 AS card_events_24h, "
+        f"v.u1 AS card_usd_1h, v.u24 AS card_usd_24h, "
+        f"CAST(floor(epoch_us(e.event_ts - v.prev) / 1000000) AS BIGINT) AS seconds_since_prev, "
+        f"CASE WHEN e.country_code IS NOT NULL AND c.country_code IS NOT NULL THEN e.country_code <> c.country_code END "
+        f"AS is_cross_border, c.risk_band, "
+        f"(SELECT max(r.risk_score) FROM ({ri}) r WHERE r.payment_id = e.payment_id AND r.event_ts <= e.event_ts) "
+        f"AS max_risk_score, "
+        f"(SELECT count(*) FROM ({ri}) r WHERE r.payment_id = e.payment_id AND r.event_ts <= e.event_ts "
+        f"AND r.decision = 'decline') AS declines, "
+        f"EXISTS (SELECT 1 FROM ({cb}) k WHERE k.payment_id = e.payment_id) AS has_chargeback "
+        f"FROM e LEFT JOIN v ON v.payment_event_id = e.payment_event_id LEFT JOIN ({cu}) c ON c.customer_id = e.customer_id"
+    )
+    return sql
+
+
+MARTS_SQL = _marts_sql()
+MART_DAILY_PORTFOLIO_SQL = MARTS_SQL["mart_daily_portfolio"]
+MERCHANT_MONTHLY_STATEMENT_SQL = MARTS_SQL["merchant_monthly_statement"]
+MERCHANT_CHARGEBACK_RATIO_SQL = MARTS_SQL["merchant_chargeback_ratio"]
+TOP_MERCHANTS_BY_VOLUME_SQL = MARTS_SQL["top_merchants_by_volume"]
+FEE_TAKE_RATE_BY_TIER_SQL = MARTS_SQL["fee_take_rate_by_tier"]
+CUSTOMER_360_SQL = MARTS_SQL["customer_360"]
+ACCOUNT_PRODUCT_MIX_SQL = MARTS_SQL["account_product_mix"]
+CROSS_BORDER_VOLUME_SQL = MARTS_SQL["cross_border_volume"]
+PAYMENT_STATUS_FUNNEL_SQL = MARTS_SQL["payment_status_funnel"]
+RISK_DECISION_OUTCOMES_SQL = MARTS_SQL["risk_decision_outcomes"]
+MART_FRAUD_FEATURES_SQL = MARTS_SQL["mart_fraud_features"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import feeds
-from paylake.plans import investigations, ledgers, marts, observability, payments, quality, refresh, replay, risk_model
+from paylake.plans import investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, risk_model
 from paylake.plans.models import Models
 from paylake.sources.lake import Lake
 from paylake.session import work_dir
@@ -496,3 +496,14 @@ def stream_card_velocity(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(lake.spark, "stream-velocity")
     return stream_velocity.velocity_stream(lake.spark, lake.path("payment_events_raw"), f"{base}/log",
                                            f"{base}/features", f"{base}/checkpoint", files_per_trigger=1)
+
+
+# Publishing --------------------------------------------------------------------------------
+def publish_models(spark: SparkSession, root: str) -> DataFrame:
+    """Create the namespaces, publish staging models and a documented mart; list them."""
+    return rebuild.run_publish(spark, root)
+
+
+def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and publish every model in dependency order; one row per model."""
+    return rebuild.run_full_refresh(spark, root)
