@@ -245,3 +245,122 @@ def shared_device_rings(stage_risk: DataFrame, stage_events: DataFrame) -> DataF
         F.countDistinct("card_id").alias("ring_cards"), F.countDistinct("device_id").alias("ring_devices"))
     members = labelled.select("card_id", "label").distinct().join(rings, "label").where(F.col("ring_cards") >= 2)
     return members.select("card_id", F.col("label").alias("ring_id"), "ring_cards", "ring_devices")
+
+
+# Reference SQL (DuckDB) for the exact investigations, used by the tests.
+def _investigations_sql() -> dict[str, str]:
+    from paylake.operators.staging import STAGED_SQL, VERSIONS_SQL
+    from paylake.plans.dimensions import ACCOUNT_HISTORY_SQL, CARD_HISTORY_SQL, CUSTOMER_HISTORY_SQL
+    from paylake.plans.facts import FACTS_SQL
+    from paylake.operators.staging import STAGE_FX_RATES_SQL
+
+    pe = STAGED_SQL["payment_events"]
+    lc, usd = FACTS_SQL["payment_lifecycle"], FACTS_SQL["usd_events"]
+
+    def as_of_join(alias: str, history: str, key: str) -> str:
+        return (f"LEFT JOIN ({history}) {alias} ON {alias}.{key} = e.{key} AND {alias}.valid_from <= e.event_ts "
+                f"AND ({alias}.valid_to IS NULL OR e.event_ts < {alias}.valid_to)")
+
+    sql = {}
+    sql["payments_on_inactive_cards"] = (
+        f"SELECT e.payment_event_id, e.card_id, e.account_id, e.event_ts, c.card_status, a.account_status "
+        f"FROM ({pe}) e {as_of_join('c', CARD_HISTORY_SQL, 'card_id')} {as_of_join('a', ACCOUNT_HISTORY_SQL, 'account_id')} "
+        f"WHERE (c.card_status IS NOT NULL AND c.card_status <> 'active') "
+        f"OR (a.account_status IS NOT NULL AND a.account_status <> 'active')"
+    )
+    sql["unapproved_kyc_activity"] = (
+        f"SELECT e.payment_event_id, e.customer_id, e.event_ts, k.kyc_status, e.amount_usd_minor "
+        f"FROM ({usd}) e {as_of_join('k', CUSTOMER_HISTORY_SQL, 'customer_id')} "
+        f"WHERE k.customer_id IS NOT NULL AND (k.kyc_status IS NULL OR k.kyc_status <> 'approved')"
+    )
+    sql["possible_double_charges"] = (
+        f"WITH a AS (SELECT * FROM ({pe}) WHERE payment_status = 'authorized' AND card_id IS NOT NULL "
+        f"AND merchant_id IS NOT NULL AND amount_minor IS NOT NULL AND currency_code IS NOT NULL "
+        f"AND event_ts IS NOT NULL AND payment_id IS NOT NULL) "
+        f"SELECT x.card_id, x.merchant_id, x.amount_minor, x.payment_event_id AS first_event_id, "
+        f"y.payment_event_id AS second_event_id, CAST(floor(epoch_us(y.event_ts - x.event_ts) / 1000000) AS BIGINT) "
+        f"AS seconds_apart FROM a x JOIN a y ON x.card_id = y.card_id AND x.merchant_id = y.merchant_id "
+        f"AND x.amount_minor = y.amount_minor AND x.currency_code = y.currency_code AND x.payment_id <> y.payment_id "
+        f"AND (x.event_ts < y.event_ts OR (x.event_ts = y.event_ts AND x.payment_event_id < y.payment_event_id)) "
+        f"AND y.event_ts <= x.event_ts + INTERVAL 300 SECOND"
+    )
+    relations = [
+        ("accounts", "customer_id", STAGED_SQL["accounts"], STAGED_SQL["customers"], "customer_id"),
+        ("cards", "account_id", STAGED_SQL["cards"], STAGED_SQL["accounts"], "account_id"),
+        ("payment_events", "customer_id", pe, STAGED_SQL["customers"], "customer_id"),
+        ("payment_events", "account_id", pe, STAGED_SQL["accounts"], "account_id"),
+        ("payment_events", "card_id", pe, STAGED_SQL["cards"], "card_id"),
+        ("payment_events", "merchant_id", pe, STAGED_SQL["merchants"], "merchant_id"),
+        ("chargebacks", "payment_id", STAGED_SQL["chargebacks"], lc, "payment_id"),
+        ("risk_events", "payment_id", STAGED_SQL["risk_events"], lc, "payment_id"),
+    ]
+    parts = [
+        f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ({parent}) p WHERE p.{pk} = x.{c})) AS orphans "
+        f"FROM ({child}) x WHERE x.{c} IS NOT NULL"
+        for m, c, child, parent, pk in relations
+    ]
+    sql["orphan_event_report"] = (
+        "SELECT *, CASE WHEN rows > 0 THEN orphans::DOUBLE / rows END AS orphan_share FROM ("
+        + " UNION ALL ".join(parts) + ")"
+    )
+    sql["fx_rate_coverage"] = (
+        f"WITH e AS ({usd}), fx AS ({STAGE_FX_RATES_SQL}), "
+        f"g AS (SELECT currency_code, event_date, count(*) AS events, count(*) FILTER (WHERE fx_missing) "
+        f"AS fx_missing_events, max(fx_rate_date) AS chosen FROM e WHERE event_date IS NOT NULL AND "
+        f"currency_code IS NOT NULL AND currency_code <> 'USD' GROUP BY ALL) "
+        f"SELECT g.currency_code, g.event_date, g.events, g.fx_missing_events, "
+        f"(SELECT count(*) FROM fx WHERE fx.base_currency = 'USD' AND fx.quote_currency = g.currency_code "
+        f"AND fx.rate_date = g.event_date) AS same_day_rates, CAST(g.event_date - g.chosen AS INTEGER) AS rate_age_days "
+        f"FROM g"
+    )
+    sql["risk_band_migration"] = (
+        f"WITH h AS (SELECT customer_id, valid_from, risk_band, lag(risk_band) OVER (PARTITION BY customer_id "
+        f"ORDER BY valid_from NULLS FIRST) AS prev, row_number() OVER (PARTITION BY customer_id "
+        f"ORDER BY valid_from NULLS FIRST) AS n FROM ({CUSTOMER_HISTORY_SQL})) "
+        f"SELECT date_trunc('month', valid_from)::DATE AS month, prev AS from_band, risk_band AS to_band, "
+        f"count(*) AS moves, count(DISTINCT customer_id) AS customers FROM h "
+        f"WHERE n > 1 AND prev IS DISTINCT FROM risk_band GROUP BY ALL"
+    )
+    sql["dormant_cards"] = (
+        f"WITH l AS (SELECT card_id, max(event_ts) AS last_event_at FROM ({pe}) "
+        f"WHERE event_ts < TIMESTAMP '2026-11-01 00:00:00' GROUP BY ALL) "
+        f"SELECT c.card_id, c.account_id, l.last_event_at, "
+        f"CAST(floor(epoch_us(TIMESTAMP '2026-11-01 00:00:00' - l.last_event_at) / 86400000000) AS INTEGER) AS idle_days "
+        f"FROM ({STAGED_SQL['cards']}) c LEFT JOIN l ON l.card_id = c.card_id WHERE c.card_status = 'active' "
+        f"AND NOT EXISTS (SELECT 1 FROM ({pe}) e WHERE e.card_id = c.card_id "
+        f"AND e.event_ts >= TIMESTAMP '2026-10-02 00:00:00' AND e.event_ts < TIMESTAMP '2026-11-01 00:00:00')"
+    )
+    sql["payment_event_revisions"] = (
+        f"WITH v AS (SELECT * FROM ({VERSIONS_SQL['payment_events']}) WHERE payment_event_id IS NOT NULL), "
+        f"firsts AS (SELECT payment_event_id, amount_minor AS first_amount FROM (SELECT *, row_number() OVER ("
+        f"PARTITION BY payment_event_id ORDER BY arrived_at NULLS LAST, loaded_at NULLS LAST, payload_hash) AS n "
+        f"FROM v) WHERE n = 1) "
+        f"SELECT v.payment_event_id, count(DISTINCT v.payload_hash) AS versions, "
+        f"count(DISTINCT v.ingestion_batch_id) AS batches, count(DISTINCT v.amount_minor) AS amounts, "
+        f"any_value(f.first_amount) AS first_amount, any_value(s.amount_minor) AS final_amount FROM v "
+        f"JOIN firsts f ON f.payment_event_id = v.payment_event_id JOIN ({pe}) s ON s.payment_event_id = v.payment_event_id "
+        f"GROUP BY v.payment_event_id HAVING count(DISTINCT v.payload_hash) >= 2"
+    )
+    sql["device_sessions"] = (
+        f"WITH r AS (SELECT * FROM ({STAGED_SQL['risk_events']}) WHERE device_id IS NOT NULL AND event_ts IS NOT NULL), "
+        f"m AS (SELECT *, CASE WHEN event_ts - lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) "
+        f"<= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new_session FROM r), "
+        f"s AS (SELECT *, sum(new_session) OVER (PARTITION BY device_id ORDER BY event_ts "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM m) "
+        f"SELECT device_id, min(event_ts) AS session_start, max(event_ts) AS last_event_at, count(*) AS risk_events, "
+        f"count(DISTINCT payment_id) AS payments, max(risk_score) AS max_risk_score FROM s GROUP BY device_id, session"
+    )
+    return sql
+
+
+INVESTIGATIONS_SQL = _investigations_sql()
+PAYMENTS_ON_INACTIVE_CARDS_SQL = INVESTIGATIONS_SQL["payments_on_inactive_cards"]
+UNAPPROVED_KYC_ACTIVITY_SQL = INVESTIGATIONS_SQL["unapproved_kyc_activity"]
+POSSIBLE_DOUBLE_CHARGES_SQL = INVESTIGATIONS_SQL["possible_double_charges"]
+ORPHAN_EVENT_REPORT_SQL = INVESTIGATIONS_SQL["orphan_event_report"]
+FX_RATE_COVERAGE_SQL = INVESTIGATIONS_SQL["fx_rate_coverage"]
+RISK_BAND_MIGRATION_SQL = INVESTIGATIONS_SQL["risk_band_migration"]
+DORMANT_CARDS_SQL = INVESTIGATIONS_SQL["dormant_cards"]
+PAYMENT_EVENT_REVISIONS_SQL = INVESTIGATIONS_SQL["payment_event_revisions"]
+DEVICE_SESSIONS_SQL = INVESTIGATIONS_SQL["device_sessions"]
