@@ -350,3 +350,114 @@ def dedup_payload_hash(envelope: DataFrame) -> DataFrame:
          F.col("ingestion_batch_id").asc_nulls_last()],
     )
     return first.select(*columns).unionByName(envelope.where(passthrough).select(*columns))
+
+
+# Reference SQL (DuckDB) for the exact ingestion reports, used by the tests.
+def _observability_sql() -> dict[str, str]:
+    from paylake.feeds import FEEDS
+    from paylake.operators.staging import STAGED_SQL, _sql_time
+
+    raw = " UNION ALL ".join(f"SELECT * FROM {spec.raw_table}" for spec in FEEDS.values())
+    valid = "json_valid(raw_payload) AND json_type(raw_payload) = 'OBJECT'"
+    has_error = f"coalesce({valid} AND json_exists(raw_payload, '$.error'), false)"
+    malformed = f"(coalesce(is_malformed, false) OR {has_error})"
+    sql = {}
+    sql["lake_batch_counts"] = (
+        f"SELECT source_endpoint, ingestion_batch_id, count(*) AS delivered_rows, "
+        f"count(*) FILTER (WHERE NOT {malformed} AND {valid}) - count(DISTINCT payload_hash) FILTER (WHERE NOT "
+        f"{malformed} AND {valid}) AS duplicate_rows, "
+        f"count(*) FILTER (WHERE {valid} AND json_extract(raw_payload, '$.is_late_arrival')::VARCHAR = 'true') "
+        f"AS late_rows, count(*) FILTER (WHERE {malformed}) AS malformed_rows FROM ({raw}) GROUP BY ALL"
+    )
+    lag = f"epoch_us({_sql_time('arrived_at')} - {_sql_time('event_ts')})"
+    deliveries = (
+        f"SELECT source_endpoint, payload_hash, any_value({lag}) AS lag_us FROM ({raw}) "
+        f"WHERE NOT {malformed} GROUP BY source_endpoint, payload_hash"
+    )
+    sql["late_arrival_profile"] = (
+        f"SELECT source_endpoint, CAST(floor(lag_us / 86400000000) AS INTEGER) AS lag_days, count(*) AS deliveries, "
+        f"floor(lag_us / 86400000000) >= 3 AS beyond_grace FROM ({deliveries}) WHERE lag_us IS NOT NULL GROUP BY ALL"
+    )
+    audit = "SELECT DISTINCT ON (audit_id) * FROM ingest_run_audit"
+    sql["run_audit_summary"] = (
+        f"WITH a AS ({audit}), l AS (SELECT source_endpoint, ingestion_batch_id, status, error_message, row_number() "
+        f"OVER (PARTITION BY source_endpoint, ingestion_batch_id ORDER BY started_at DESC NULLS LAST, inserted_at DESC "
+        f"NULLS LAST, audit_id DESC) AS n, row_number() OVER (PARTITION BY source_endpoint, ingestion_batch_id, "
+        f"status = 'FAILED' ORDER BY started_at DESC NULLS LAST, inserted_at DESC NULLS LAST, audit_id DESC) AS nf FROM a) "
+        f"SELECT a.source_endpoint, a.ingestion_batch_id, count(DISTINCT a.audit_id) AS attempts, "
+        f"count(DISTINCT a.audit_id) FILTER (WHERE a.status = 'FAILED') AS failed_attempts, "
+        f"timezone('UTC', min(a.started_at)) AS first_started_at, timezone('UTC', max(a.finished_at)) AS last_finished_at, "
+        f"(SELECT l.status FROM l WHERE l.source_endpoint = a.source_endpoint AND l.ingestion_batch_id = "
+        f"a.ingestion_batch_id AND l.n = 1) AS last_status, "
+        f"coalesce(sum(CAST(floor(epoch_us(a.finished_at - a.started_at) / 1000000) AS BIGINT)), 0) AS runtime_seconds, "
+        f"(SELECT l.error_message FROM l WHERE l.source_endpoint = a.source_endpoint AND l.ingestion_batch_id = "
+        f"a.ingestion_batch_id AND l.status = 'FAILED' AND l.nf = 1) AS last_error FROM a GROUP BY ALL"
+    )
+    sql["mart_replay_volume"] = (
+        f"WITH q AS (SELECT DISTINCT * FROM replay_queue), "
+        f"r AS (SELECT replay_id, min(source_endpoint) AS source_endpoint, min(ingestion_batch_id) AS ingestion_batch_id, "
+        f"min(requested_at) AS requested_at, bool_or(replay_status = 'DONE') AS done, "
+        f"min(replay_completed_at) FILTER (WHERE replay_status = 'DONE') AS completed_at FROM q GROUP BY replay_id), "
+        f"c AS ({sql['lake_batch_counts']}) "
+        f"SELECT r.source_endpoint, CAST(timezone('UTC', r.requested_at) AS DATE) AS request_date, "
+        f"CASE WHEN done THEN 'DONE' ELSE 'QUEUED' END AS replay_status, count(DISTINCT replay_id) AS requests, "
+        f"coalesce(sum(c.delivered_rows) FILTER (WHERE done), 0) AS rows_replayed, "
+        f"avg(epoch_us(completed_at - requested_at) / 1000000.0) FILTER (WHERE done) AS mean_seconds_to_complete "
+        f"FROM r LEFT JOIN c ON c.source_endpoint = r.source_endpoint AND c.ingestion_batch_id = r.ingestion_batch_id "
+        f"GROUP BY ALL"
+    )
+    sql["dedup_payload_hash"] = (
+        f"WITH r AS ({raw}) SELECT * EXCLUDE (n) FROM (SELECT *, row_number() OVER (PARTITION BY source_endpoint, "
+        f"payload_hash ORDER BY {_sql_time('arrived_at')} NULLS LAST, {_sql_time('loaded_at')} NULLS LAST, "
+        f"ingestion_batch_id NULLS LAST) AS n FROM r WHERE is_malformed IS DISTINCT FROM true AND payload_hash IS NOT "
+        f"NULL) WHERE n = 1 UNION ALL SELECT * FROM r WHERE is_malformed IS NOT DISTINCT FROM true OR payload_hash IS NULL"
+    )
+    freshness_rows = " UNION ALL ".join(
+        f"SELECT '{spec.name}' AS source_endpoint, max({_sql_time('loaded_at')}) AS newest_loaded_at FROM "
+        f"{spec.raw_table}" for spec in FEEDS.values())
+    sql["feed_freshness"] = (
+        f"SELECT source_endpoint, newest_loaded_at, CAST(floor(epoch_us(TIMESTAMP '2026-11-01 00:00:00' - "
+        f"newest_loaded_at) / 1000000) AS BIGINT) AS age_seconds, CASE WHEN newest_loaded_at IS NULL THEN 'error' "
+        f"WHEN TIMESTAMP '2026-11-01 00:00:00' - newest_loaded_at > INTERVAL 72 HOUR THEN 'error' "
+        f"WHEN TIMESTAMP '2026-11-01 00:00:00' - newest_loaded_at > INTERVAL 24 HOUR THEN 'warn' ELSE 'pass' END "
+        f"AS freshness FROM ({freshness_rows})"
+    )
+    parts = []
+    for spec in FEEDS.values():
+        parts.append(
+            f"SELECT w.source_endpoint, CAST({_sql_time('w.loaded_at')} AS DATE) AS load_date, w.payload_hash, "
+            f"CASE WHEN json_valid(w.raw_payload) THEN json_extract_string(w.raw_payload, '$.{spec.key}') END AS k, "
+            f"s.payload_hash AS winner FROM {spec.raw_table} w LEFT JOIN ({STAGED_SQL[spec.name]}) s ON s.{spec.key} = "
+            f"(CASE WHEN json_valid(w.raw_payload) THEN json_extract_string(w.raw_payload, '$.{spec.key}') END) "
+            f"WHERE w.is_malformed IS DISTINCT FROM true AND upper(coalesce(w.load_status, 'LOADED')) = 'LOADED'")
+    sql["mart_duplicates"] = (
+        f"SELECT source_endpoint, load_date, count(*) AS well_formed_rows, count(*) - count(DISTINCT payload_hash) "
+        f"AS exact_duplicates, count(DISTINCT payload_hash) FILTER (WHERE k IS NOT NULL AND payload_hash IS DISTINCT "
+        f"FROM winner) AS superseded_rows, CASE WHEN count(*) > 0 THEN (count(*) - count(DISTINCT payload_hash))::DOUBLE "
+        f"/ count(*) END AS duplicate_rate, CASE WHEN count(*) > 0 THEN (count(DISTINCT payload_hash) FILTER (WHERE k IS "
+        f"NOT NULL AND payload_hash IS DISTINCT FROM winner))::DOUBLE / count(*) END AS superseded_rate FROM ("
+        + " UNION ALL ".join(parts) + ") GROUP BY ALL"
+    )
+    rejected = f"SELECT * FROM ({raw}) WHERE is_malformed IS NOT DISTINCT FROM true OR upper(coalesce(load_status, 'LOADED')) <> 'LOADED'"
+    sql["quarantine_rejected_rows"] = (
+        f"WITH r AS (SELECT *, row_number() OVER (PARTITION BY source_endpoint, ingestion_batch_id, payload_hash "
+        f"ORDER BY raw_payload, event_ts, arrived_at, loaded_at, load_status, is_malformed) AS occ FROM ({rejected})) "
+        f"SELECT CAST(('0x' || substr(md5(concat_ws('|', source_endpoint, ingestion_batch_id, payload_hash, "
+        f"CAST(occ AS VARCHAR))), 1, 15))::UBIGINT AS BIGINT) AS quarantine_id, ingestion_batch_id, source_endpoint, "
+        f"coalesce(CASE WHEN json_valid(raw_payload) THEN json_extract_string(raw_payload, '$.error') END, "
+        f"CASE WHEN is_malformed IS NOT DISTINCT FROM true THEN 'unknown_error' END, 'status_' || load_status) "
+        f"AS error_code, raw_payload, payload_hash, TIMESTAMP '2026-11-02 00:00:00' AS quarantined_at, "
+        f"'PENDING' AS replay_status FROM r"
+    )
+    return sql
+
+
+OBSERVABILITY_SQL = _observability_sql()
+LAKE_BATCH_COUNTS_SQL = OBSERVABILITY_SQL["lake_batch_counts"]
+LATE_ARRIVAL_PROFILE_SQL = OBSERVABILITY_SQL["late_arrival_profile"]
+RUN_AUDIT_SUMMARY_SQL = OBSERVABILITY_SQL["run_audit_summary"]
+MART_REPLAY_VOLUME_SQL = OBSERVABILITY_SQL["mart_replay_volume"]
+DEDUP_PAYLOAD_HASH_SQL = OBSERVABILITY_SQL["dedup_payload_hash"]
+FEED_FRESHNESS_SQL = OBSERVABILITY_SQL["feed_freshness"]
+MART_DUPLICATES_SQL = OBSERVABILITY_SQL["mart_duplicates"]
+QUARANTINE_REJECTED_ROWS_SQL = OBSERVABILITY_SQL["quarantine_rejected_rows"]
