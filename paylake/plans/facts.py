@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions import utc_date, whole_seconds_between
+from paylake.functions import surrogate_key, utc_date, whole_seconds_between
 from paylake.operators.asof import usd_minor, with_usd_rate
 
 STATUS_TIMES = {"authorized": "authorized_at", "captured": "captured_at", "settled": "settled_at",
@@ -93,13 +93,28 @@ def enrich_payment_events(events: DataFrame, customers: DataFrame, accounts: Dat
     )
 
 
-def fct_payment_events(usd_events: DataFrame, customers_dim: DataFrame, accounts_dim: DataFrame,
-                       cards_dim: DataFrame, merchants_dim: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """One row per staged event: dimension keys, date, gross, fee and net in local and USD."""
-    out = _attach(usd_events, customers_dim, "customer_id", ["customer_key"], "_cu")
-    out = _attach(out, accounts_dim, "account_id", ["account_key"], "_ac")
-    out = _attach(out, cards_dim, "card_id", ["card_key"], "_ca")
-    out = _attach(out, merchants_dim, "merchant_id", ["merchant_key"], "_me")
+def _dimension_key(df: DataFrame, entity: DataFrame, key: str, alias: str) -> DataFrame:
+    """The entity's surrogate key for ``key`` when the id is a staged entity, else NULL.
+
+    Every staged entity row has the md5 of its id as its dimension key, so only the
+    id's existence is needed: a join with the entity's key column alone.
+    """
+    present = entity.select(F.col(key).alias(f"_{alias}"))
+    joined = df.join(present, F.col(key) == F.col(f"_{alias}"), "left")
+    return joined.withColumn(alias, F.when(F.col(f"_{alias}").isNotNull(), surrogate_key(key))).drop(f"_{alias}")
+
+
+def fct_payment_events(usd_events: DataFrame, customers: DataFrame, accounts: DataFrame,
+                       cards: DataFrame, merchants: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """One row per staged event: dimension keys, date, gross, fee and net in local and USD.
+
+    ``customers`` .. ``merchants`` are the staged entities (or their dimensions): the
+    dimension keys are the md5 surrogate keys of the ids found there.
+    """
+    out = _dimension_key(usd_events, customers, "customer_id", "_cu_customer_key")
+    out = _dimension_key(out, accounts, "account_id", "_ac_account_key")
+    out = _dimension_key(out, cards, "card_id", "_ca_card_key")
+    out = _dimension_key(out, merchants, "merchant_id", "_me_merchant_key")
     columns = [
         "payment_event_id", "payment_id",
         F.col("_cu_customer_key").alias("customer_key"), F.col("_ac_account_key").alias("account_key"),

@@ -16,6 +16,22 @@ from paylake.operators.staging import parse_versions, stage
 from paylake.sources.lake import Lake
 
 
+class _LazyStaged(dict):
+    """Staged models by feed name, each built on first use and then shared."""
+
+    def __init__(self, models: "Models"):
+        super().__init__()
+        self._models = models
+
+    def __missing__(self, feed_name: str) -> DataFrame:
+        staged = stage(self._models.lake.envelope(feed_name), feeds.feed(feed_name))
+        self[feed_name] = staged
+        return staged
+
+    def __contains__(self, feed_name: object) -> bool:
+        return feed_name in feeds.FEEDS
+
+
 class Models:
     def __init__(self, spark: SparkSession, root: str):
         self.lake = Lake(spark, root)
@@ -29,8 +45,8 @@ class Models:
         return parse_versions(self.lake.envelope(feed_name), feeds.feed(feed_name))
 
     @cached_property
-    def _staged(self) -> dict[str, DataFrame]:
-        return {name: stage(self.lake.envelope(name), feeds.feed(name)) for name in feeds.FEED_NAMES}
+    def _staged(self) -> "_LazyStaged":
+        return _LazyStaged(self)
 
     @property
     def stage_customers(self) -> DataFrame:
@@ -121,13 +137,13 @@ class Models:
     @cached_property
     def facts_with_ids(self) -> DataFrame:
         """The payment event fact plus the event's natural ids, country and time."""
-        return facts.fct_payment_events(self.usd_events, self.dim_customers, self.dim_accounts, self.dim_cards,
-                                        self.dim_merchants, keep_ids=True)
+        return facts.fct_payment_events(self.usd_events, self.stage_customers, self.stage_accounts,
+                                        self.stage_cards, self.stage_merchants, keep_ids=True)
 
     @cached_property
     def fct_payment_events(self) -> DataFrame:
-        return facts.fct_payment_events(self.usd_events, self.dim_customers, self.dim_accounts, self.dim_cards,
-                                        self.dim_merchants)
+        return facts.fct_payment_events(self.usd_events, self.stage_customers, self.stage_accounts,
+                                        self.stage_cards, self.stage_merchants)
 
     @cached_property
     def fct_settlements(self) -> DataFrame:

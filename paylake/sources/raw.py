@@ -55,6 +55,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (a file or a folder), from file system metadata."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength()) if fs.exists(hadoop_path) else 0
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Deal rows round-robin over the default parallelism when a sizeable table scans
+    in fewer splits than there are cores.
+
+    A lake of many files already scans in many tasks and is returned unchanged, and so
+    is a small table, for which the extra exchange would cost more than it saves. A
+    large table stored as one row group would otherwise be parsed by a single task.
+    Filters and column pruning still reach the scan: Catalyst pushes them below a
+    round-robin repartition.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and stored_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        return df.repartition(cores)
+    return df
+
+
 def read_envelope(spark: SparkSession, path: str) -> DataFrame:
     """Raw envelope rows with the source file path as ``file_name``.
 
@@ -62,7 +89,8 @@ def read_envelope(spark: SparkSession, path: str) -> DataFrame:
     ``001`` or hour ``00`` into integers.
     """
     df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    return df.select(*ENVELOPE_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
+    df = df.select(*ENVELOPE_COLUMNS, F.col("_metadata.file_path").alias("file_name"))
+    return spread_small_scan(spark, df, path)
 
 
 def empty_envelope(spark: SparkSession) -> DataFrame:
