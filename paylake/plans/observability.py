@@ -446,7 +446,9 @@ def _observability_sql() -> dict[str, str]:
         f"CAST(occ AS VARCHAR))), 1, 15))::UBIGINT AS BIGINT) AS quarantine_id, ingestion_batch_id, source_endpoint, "
         f"coalesce(CASE WHEN json_valid(raw_payload) THEN json_extract_string(raw_payload, '$.error') END, "
         f"CASE WHEN is_malformed IS NOT DISTINCT FROM true THEN 'unknown_error' END, 'status_' || load_status) "
-        f"AS error_code, raw_payload, payload_hash, TIMESTAMP '2026-11-02 00:00:00' AS quarantined_at, "
+        f"AS error_code, 'rejected by staging: is_malformed=' || coalesce(CAST(is_malformed AS VARCHAR), 'null') || "
+        f"', load_status=' || coalesce(load_status, 'null') AS error_message, "
+        f"raw_payload, payload_hash, TIMESTAMP '2026-11-02 00:00:00' AS quarantined_at, "
         f"'PENDING' AS replay_status FROM r"
     )
     return sql

@@ -39,52 +39,56 @@ def declared_tests() -> list[tuple[str, str, str]]:
     return tests
 
 
-def _column_checks(spec: feeds.FeedSpec, staged: DataFrame) -> DataFrame:
-    """not_null and accepted_values offenders of one model in a single pass and shuffle."""
-    flags = []
+def _value_checks(spec: feeds.FeedSpec, staged: DataFrame) -> DataFrame:
+    """One narrow row per (row, applicable check): the key for the unique test, and each
+    NULL or out-of-domain value for not_null and accepted_values."""
+    def entry(column: str, check: str, value) -> F.Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                        value.cast("string").alias("value"))
+
+    entries = [F.when(F.col(spec.key).isNotNull(), entry(spec.key, UNIQUE, F.col(spec.key)))]
     for c in (spec.key, *spec.not_null):
-        flags.append(F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit(NOT_NULL).alias(
-            "check_name"), F.lit(None).cast("string").alias("value"))))
+        entries.append(F.when(F.col(c).isNull(), entry(c, NOT_NULL, F.lit(None))))
     for c, domain in spec.accepted.items():
-        outside = F.col(c).isNotNull() & ~F.col(c).isin(list(domain))
-        flags.append(F.when(outside, F.struct(F.lit(c).alias("column_name"), F.lit(ACCEPTED).alias("check_name"),
-                                              F.col(c).cast("string").alias("value"))))
-    exploded = staged.select(F.explode(F.array_compact(F.array(*flags))).alias("v"))
-    return exploded.groupBy("v.column_name", "v.check_name", "v.value").agg(
-        F.count(F.lit(1)).alias("occurrences")).select(
-        F.lit(spec.name).alias("model"), "column_name", "check_name", "value", "occurrences")
+        entries.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(domain)), entry(c, ACCEPTED, F.col(c))))
+    return staged.select(F.lit(spec.name).alias("model"),
+                         F.explode(F.array_compact(F.array(*entries))).alias("v")).select("model", "v.*")
 
 
-def _unique_check(spec: feeds.FeedSpec, staged: DataFrame) -> DataFrame:
-    return staged.where(F.col(spec.key).isNotNull()).groupBy(F.col(spec.key).alias("value")).agg(
-        F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1).select(
-        F.lit(spec.name).alias("model"), F.lit(spec.key).alias("column_name"), F.lit(UNIQUE).alias("check_name"),
-        F.col("value").cast("string").alias("value"), "occurrences")
+def _foreign_keys(spec: feeds.FeedSpec, staged: DataFrame) -> list[DataFrame]:
+    return [staged.where(F.col(column).isNotNull()).select(
+        F.lit(spec.name).alias("model"), F.lit(column).alias("column_name"), F.lit(parent).alias("_parent_model"),
+        F.col(column).cast("string").alias("value")) for column, parent in spec.relationships]
 
 
-def _relationship_check(spec: feeds.FeedSpec, column: str, staged: DataFrame, parent: DataFrame,
-                        parent_key: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias("_parent"))
-    orphans = staged.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent"), "left_anti")
-    return orphans.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("occurrences")).select(
-        F.lit(spec.name).alias("model"), F.lit(column).alias("column_name"), F.lit(RELATIONSHIPS).alias("check_name"),
-        F.col("value").cast("string").alias("value"), "occurrences")
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def quality_violation_rows(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per failing test and offending value, with the number of staged rows carrying it."""
-    parts = []
-    for spec in feeds.FEEDS.values():
-        model = staged[spec.name]
-        parts.append(_column_checks(spec, model))
-        parts.append(_unique_check(spec, model))
-        for column, parent_feed in spec.relationships:
-            parent_spec = feeds.feed(parent_feed)
-            parts.append(_relationship_check(spec, column, model, staged[parent_feed], parent_spec.key))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """One row per failing test and offending value, with the number of staged rows carrying it.
+
+    All value checks of the eight models go through one aggregation, and all
+    relationship checks through one anti join against the union of parent keys, so
+    the suite adds two shuffles to the staged models however many tests it runs.
+    """
+    values = _union([_value_checks(spec, staged[spec.name]) for spec in feeds.FEEDS.values()])
+    counted = values.groupBy("model", "column_name", "check_name", "value").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    value_failures = counted.where((F.col("check_name") != F.lit(UNIQUE)) | (F.col("occurrences") > 1))
+    children = _union([fk for spec in feeds.FEEDS.values() for fk in _foreign_keys(spec, staged[spec.name])])
+    parent_models = sorted({parent for spec in feeds.FEEDS.values() for _, parent in spec.relationships})
+    parents = _union([staged[p].select(F.lit(p).alias("_p_model"), F.col(feeds.feed(p).key).cast("string").alias(
+        "_p_value")) for p in parent_models])
+    orphans = children.join(parents, (F.col("_parent_model") == F.col("_p_model"))
+                            & (F.col("value") == F.col("_p_value")), "left_anti")
+    orphan_failures = orphans.groupBy("model", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("occurrences")).select(
+        "model", "column_name", F.lit(RELATIONSHIPS).alias("check_name"), "value", "occurrences")
+    return value_failures.unionByName(orphan_failures)
 
 
 def staging_quality_report(spark: SparkSession, violations: DataFrame) -> DataFrame:

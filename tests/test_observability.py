@@ -8,7 +8,7 @@ from paylake import queries
 from paylake.plans import observability
 from tests.helpers import assert_matches_sql
 
-DROP = {"quarantine_rejected_rows": ("error_message",)}
+DROP: dict[str, tuple[str, ...]] = {}
 
 
 @pytest.mark.parametrize("name", sorted(observability.OBSERVABILITY_SQL))
