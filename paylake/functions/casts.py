@@ -17,17 +17,34 @@ def _exact_decimal(c: Column | str) -> Column:
     return _col(c).try_cast("decimal(38,18)")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def safe_bigint(c: Column | str) -> Column:
     """Text to bigint, rounded half up (12.5 -> 13, 1e3 -> 1000); NULL on failure or overflow."""
+    if isinstance(c, str):
+        return F.expr(f"try_cast(round(try_cast({_quoted(c)} AS DECIMAL(38,18)), 0) AS BIGINT)")
     return F.round(_exact_decimal(c), 0).try_cast("bigint")
 
 
 def safe_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Text to decimal(precision, scale), rounded half up; NULL on failure or overflow."""
+    if isinstance(c, str):
+        return F.expr(f"try_cast(round(try_cast({_quoted(c)} AS DECIMAL(38,18)), {scale}) "
+                      f"AS DECIMAL({precision},{scale}))")
     return F.round(_exact_decimal(c), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def safe_date(c: Column | str) -> Column:
     """yyyy-MM-dd text to a date; anything else, impossible dates included, is NULL."""
+    if isinstance(c, str):
+        pattern = _DATE_PATTERN.replace("\\", "\\\\")
+        return F.expr(f"CASE WHEN {_quoted(c)} RLIKE '{pattern}' THEN try_cast({_quoted(c)} AS DATE) END")
     text = _col(c)
     return F.when(text.rlike(_DATE_PATTERN), text.try_cast("date"))
+
+
+def normalize_status(c: Column | str, default: str = "LOADED") -> Column:
+    """A status with NULL read as ``default`` and case folded to upper; no trimming."""
+    return F.upper(F.coalesce(_col(c), F.lit(default)))

@@ -19,8 +19,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parse_utc_sql(name: str) -> str:
+    """SQL text of :func:`parse_utc` for a column name."""
+    c = _quoted(name)
+    full = ISO_TIME_PATTERN.replace("\\", "\\\\")
+    zone = _ZONE_PATTERN.replace("\\", "\\\\")
+    return (f"CASE WHEN {c} RLIKE '{full}' THEN try_cast(CASE WHEN {c} RLIKE '{zone}' THEN {c} "
+            f"ELSE concat({c}, 'Z') END AS TIMESTAMP) END")
+
+
 def parse_utc(c: Column | str) -> Column:
     """ISO 8601 text to a UTC timestamp; anything else, impossible dates included, is NULL."""
+    if isinstance(c, str):
+        return F.expr(parse_utc_sql(c))
     text = _col(c)
     zoned = F.when(text.rlike(_ZONE_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_TIME_PATTERN), zoned.try_cast("timestamp"))

@@ -33,15 +33,16 @@ def rejected_rows(envelope: DataFrame) -> DataFrame:
     return envelope.where(~(not_malformed & loaded))
 
 
-def _typed(spec_field, raw: Column, envelope_event_ts: Column) -> Column:
+def _typed(spec_field, raw: str, envelope_event_ts: str) -> Column:
+    """The typed value of a payload field read as text into column ``raw``."""
     if spec_field.kind == TEXT:
-        value = raw
+        value = F.col(raw)
     elif spec_field.kind == BIGINT:
         value = safe_bigint(raw)
     elif spec_field.kind == TIME:
         value = parse_utc(raw)
         if spec_field.fallback_to_envelope:
-            value = F.coalesce(value, envelope_event_ts)
+            value = F.coalesce(value, F.col(envelope_event_ts))
     elif spec_field.kind == DATE:
         value = safe_date(raw)
     else:
@@ -66,12 +67,11 @@ def parse_versions(envelope: DataFrame, spec: FeedSpec) -> DataFrame:
         parse_utc("loaded_at").alias("loaded_at"),
         json_fields("raw_payload", names).alias(*aliases),
     )
-    envelope_ts = F.col("_envelope_event_ts")
     columns = [F.col(f"_j_{spec.key}").alias(spec.key)]
-    columns += [_typed(f, F.col(f"_j_{f.name}"), envelope_ts) for f in spec.fields]
+    columns += [_typed(f, f"_j_{f.name}", "_envelope_event_ts") for f in spec.fields]
     columns += [F.col(c) for c in lineage + ["arrived_at", "loaded_at"]]
     if spec.is_entity:
-        columns.append(envelope_ts.alias("event_ts"))
+        columns.append(F.col("_envelope_event_ts").alias("event_ts"))
     typed = parsed.select(*columns).where(F.col(spec.key).isNotNull())
     return typed.select(*spec.staged_columns)
 

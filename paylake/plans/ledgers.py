@@ -8,6 +8,7 @@ which ask only for the columns they know, keep working.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,48 @@ def ledger_with_retries(audit: DataFrame) -> DataFrame:
     appended = retry_rows(audit).withColumn("error_message", F.lit("n/a"))
     stored = audit.withColumn("retry_of", F.lit(None).cast("bigint"))
     return stored.unionByName(appended.select(*stored.columns))
+
+
+def record_ledger_versions(spark: SparkSession, path: str, current: DataFrame, keys: list[str],
+                           recorded_at) -> DataFrame:
+    """Append a new version of every ledger row and return the latest version per key.
+
+    ``recorded_at`` stamps the versions; readers keep, per key, the row with the
+    greatest ``inserted_at``.
+    """
+    from paylake.operators.latest import descending, latest_per_key
+
+    versions = current.withColumn("inserted_at", F.lit(recorded_at).cast("timestamp"))
+    versions.write.mode("append").parquet(path)
+    return latest_per_key(read_ledger(spark, path), keys, descending(["inserted_at"]))
+
+
+def record_attempt(spark: SparkSession, path: str, rows: DataFrame, attempt: dict, write) -> DataFrame:
+    """Run ``write(rows)`` as one load attempt and append its audit row.
+
+    The row count is observed while the rows are written, so counting costs no
+    second pass. A failure is logged with its message and raised again.
+    """
+    from pyspark.sql import Observation
+
+    observation = Observation("attempt")
+    observed = rows.observe(observation, F.count(F.lit(1)).alias("row_count"))
+    record = dict(attempt)
+    try:
+        write(observed)
+        record.update(status="SUCCESS", row_count=observation.get["row_count"], error_message=None)
+        failure = None
+    except Exception as exc:
+        record.update(status="FAILED", row_count=None, error_message=str(exc)[:1000])
+        failure = exc
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record.setdefault("finished_at", finished)
+    record.setdefault("inserted_at", finished)
+    schema = ("audit_id bigint, dag_id string, task_id string, run_id string, ingestion_batch_id string, "
+              "source_endpoint string, started_at timestamp, finished_at timestamp, status string, "
+              "row_count bigint, error_message string, inserted_at timestamp")
+    names = [part.split()[0] for part in schema.split(", ")]
+    spark.createDataFrame([tuple(record.get(n) for n in names)], schema).write.mode("append").parquet(path)
+    if failure is not None:
+        raise failure
+    return read_ledger(spark, path)

@@ -142,3 +142,27 @@ def business_rule_violations(staged: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Single checks: each returns the violating rows, and no rows means a pass ----------------------
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is NULL."""
+    return df.where(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values seen more than once, with their counts."""
+    return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences")).where(
+        F.col("occurrences") > 1)
+
+
+def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
+    """Values outside a case-sensitive list, with their counts; NULL passes."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values))).groupBy(column).agg(
+        F.count(F.lit(1)).alias("occurrences"))
+
+
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL foreign key has no parent."""
+    keys = parent.select(F.col(field).alias("_parent_key"))
+    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")

@@ -257,3 +257,43 @@ def batch_file_stats(spark: SparkSession, lake_root: str, chunk_rows: int = MAX_
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# Lineage for records delivered without it ------------------------------------------------------
+def default_batch_id(feed_name: str, window_start: str | dt.datetime) -> str:
+    """``<feed>_<yyyyMMddHHmmss>`` of the delivery window's start, in UTC."""
+    return f"{feeds.feed(feed_name).name}_{_instant(window_start).strftime('%Y%m%d%H%M%S')}"
+
+
+def stamp_lineage(records: DataFrame, feed_name: str, batch_id: str | None, arrived_at: str | dt.datetime,
+                  business_columns: list[str] | None = None) -> DataFrame:
+    """Fill in feed, batch id, arrival time and payload hash where records lack them.
+
+    Existing values are kept. The hash covers the business columns as key-sorted JSON,
+    so the order of the columns does not change it.
+    """
+    from paylake.functions import payload_hash as hash_of
+
+    spec = feeds.feed(feed_name)
+    arrived = _instant(arrived_at)
+    batch = batch_id or default_batch_id(feed_name, arrived)
+    business = business_columns or [c for c in records.columns if c not in (
+        "source_endpoint", "ingestion_batch_id", "payload_hash", "arrived_at", "is_late_arrival")]
+
+    def present(name: str, fallback) -> F.Column:
+        return F.coalesce(F.col(name), fallback) if name in records.columns else fallback
+
+    return records.select(
+        *[c for c in records.columns if c not in ("source_endpoint", "ingestion_batch_id", "arrived_at",
+                                                   "payload_hash")],
+        present("source_endpoint", F.lit(spec.name)).alias("source_endpoint"),
+        present("ingestion_batch_id", F.lit(batch)).alias("ingestion_batch_id"),
+        present("arrived_at", format_iso(F.lit(arrived))).alias("arrived_at"),
+        present("payload_hash", hash_of(*business)).alias("payload_hash"),
+    )
+
+
+def flag_late(records: DataFrame, batch_start: str | dt.datetime, time_column: str = "event_ts") -> DataFrame:
+    """Set ``is_late_arrival`` when the record's time is strictly before the batch window's start."""
+    start = _instant(batch_start)
+    return records.withColumn("is_late_arrival", F.coalesce(parse_utc(time_column) < F.lit(start), F.lit(False)))

@@ -58,26 +58,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a path (a file or a folder), from file system metadata."""
+def stored_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(bytes, files) stored under a path, from file system metadata only."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength()) if fs.exists(hadoop_path) else 0
+    if not fs.exists(hadoop_path):
+        return 0, 0
+    summary = fs.getContentSummary(hadoop_path)
+    return int(summary.getLength()), int(summary.getFileCount())
 
 
 def spread_small_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Deal rows round-robin over the default parallelism when a sizeable table scans
-    in fewer splits than there are cores.
+    """Deal rows round-robin over the default parallelism when a sizeable table is stored
+    in fewer files than there are cores.
 
     A lake of many files already scans in many tasks and is returned unchanged, and so
     is a small table, for which the extra exchange would cost more than it saves. A
-    large table stored as one row group would otherwise be parsed by a single task.
-    Filters and column pruning still reach the scan: Catalyst pushes them below a
-    round-robin repartition.
+    large table stored as one file would otherwise be parsed by a single task. The
+    decision uses file system metadata only, so nothing is planned or scanned early;
+    filters and column pruning still reach the scan, because Catalyst pushes them
+    below a round-robin repartition.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and stored_bytes(spark, path) >= SPREAD_MIN_BYTES:
+    size, files = stored_size(spark, path)
+    if size >= SPREAD_MIN_BYTES and files < cores:
         return df.repartition(cores)
     return df
 

@@ -114,3 +114,36 @@ def test_entity_newer_business_time_wins(spark):
     env = _envelope(spark, [older_batch, late_old]).withColumn("source_endpoint", F.lit("customers"))
     staged = stage(env, feeds.CUSTOMERS).collect()
     assert len(staged) == 1 and staged[0].risk_band == "low"
+
+
+def test_payload_hash_ignores_column_order(spark):
+    from paylake.functions import payload_hash
+
+    df = spark.createDataFrame([("x", 1, None)], "a string, b int, c string")
+    one = df.select(payload_hash("a", "b", "c")).first()[0]
+    two = df.select(payload_hash("c", "a", "b")).first()[0]
+    assert one == two and len(one) == 32
+
+
+def test_normalize_status(spark):
+    from paylake.functions import normalize_status
+
+    assert _one(spark, [None, "loaded", " LOADED"], normalize_status("s")) == ["LOADED", "LOADED", " LOADED"]
+
+
+def test_stamp_lineage_and_late_flag(spark):
+    from paylake.sources.landing import default_batch_id, flag_late, stamp_lineage
+
+    # Made-up records for the test; the second already carries its lineage.
+    records = spark.createDataFrame(
+        [("C1", "2026-10-01T00:00:00Z", None, None, None, None),
+         ("C2", "2026-10-02T00:00:00Z", "customers", "given", "2026-10-02T01:00:00Z", "h2")],
+        "customer_id string, event_ts string, source_endpoint string, ingestion_batch_id string, "
+        "arrived_at string, payload_hash string")
+    stamped = {r.customer_id: r for r in stamp_lineage(records, "customers", None, "2026-10-01T12:00:00Z").collect()}
+    assert stamped["C1"].ingestion_batch_id == default_batch_id("customers", "2026-10-01T12:00:00Z") \
+        == "customers_20261001120000"
+    assert stamped["C1"].arrived_at == "2026-10-01T12:00:00+00:00" and len(stamped["C1"].payload_hash) == 32
+    assert (stamped["C2"].ingestion_batch_id, stamped["C2"].payload_hash) == ("given", "h2")
+    late = {r.customer_id: r.is_late_arrival for r in flag_late(records, "2026-10-02T00:00:00Z").collect()}
+    assert late == {"C1": True, "C2": False}

@@ -140,3 +140,41 @@ def test_publish_models_lists_namespaces(spark, small_dir):
     assert {"raw", "stage", "curated"} <= namespaces
     assert any(r.table_name == "stg_payment_events" for r in listing)
     assert spark.table("stage.stg_payment_events").count() == queries.stage_payment_events(spark, small_dir).count()
+
+
+def test_single_checks_return_violating_rows(spark):
+    # Made-up staged rows for the test.
+    child = spark.createDataFrame([("a1", "c1", "active"), ("a2", None, "ACTIVE"), ("a2", "c9", None)],
+                                  "account_id string, customer_id string, account_status string")
+    parent = spark.createDataFrame([("c1",)], "customer_id string")
+    assert quality.check_not_null(child, "customer_id").count() == 1
+    assert [r.account_id for r in quality.check_unique(child, "account_id").collect()] == ["a2"]
+    assert [r.account_status for r in quality.check_accepted_values(child, "account_status", ["active"]).collect()] \
+        == ["ACTIVE"]
+    assert [r.customer_id for r in quality.check_relationships(child, "customer_id", parent, "customer_id")
+            .collect()] == ["c9"]
+
+
+def test_ledger_versions_and_attempts(spark, scratch):
+    import datetime as dt
+
+    path = os.path.join(scratch, "manifest_ledger")
+    first = spark.createDataFrame([("b1", "customers", 10)], "ingestion_batch_id string, source_endpoint string, "
+                                                             "delivered_rows bigint")
+    ledgers.record_ledger_versions(spark, path, first, ["source_endpoint", "ingestion_batch_id"],
+                                   dt.datetime(2026, 11, 1))
+    second = first.withColumn("delivered_rows", F.lit(12).cast("bigint"))
+    latest = ledgers.record_ledger_versions(spark, path, second, ["source_endpoint", "ingestion_batch_id"],
+                                            dt.datetime(2026, 11, 2)).collect()
+    assert [r.delivered_rows for r in latest] == [12]
+    audit = os.path.join(scratch, "audit")
+    rows = spark.range(7).withColumnRenamed("id", "n")
+    attempt = {"audit_id": 1, "dag_id": "d", "task_id": "land_customers", "run_id": "r", "ingestion_batch_id": "b1",
+               "source_endpoint": "customers", "started_at": dt.datetime(2026, 11, 1)}
+    stored = ledgers.record_attempt(spark, audit, rows, attempt,
+                                    lambda df: df.write.mode("overwrite").parquet(os.path.join(scratch, "out")))
+    assert [(r.status, r.row_count) for r in stored.collect()] == [("SUCCESS", 7)]
+    with pytest.raises(Exception):
+        ledgers.record_attempt(spark, audit, rows, dict(attempt, audit_id=2),
+                               lambda df: df.select(F.raise_error(F.lit("simulated load failure"))).collect())
+    assert {r.status for r in spark.read.parquet(audit).collect()} == {"SUCCESS", "FAILED"}
