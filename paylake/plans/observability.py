@@ -307,18 +307,43 @@ def replay_queue_update(audit: DataFrame, queue: DataFrame, as_of: str = "2026-1
 
 
 # Quarantine -----------------------------------------------------------------------------------
+OCCURRENCE_CHUNK = 100_000
+
+
+def numbered_copies(rows: DataFrame, group: list[str], order: list[str], chunk: int = OCCURRENCE_CHUNK) -> DataFrame:
+    """Every row with an occurrence number 1, 2, ... within its group, identical rows
+    numbered consecutively and distinct rows in ``order``.
+
+    Copies are first collapsed to one row and a count, which aggregates map-side, so
+    a group of copies holding a large share of the data never reaches one task as
+    rows. The numbers are then generated back in chunks of ``chunk``, spread over the
+    cluster before each chunk is expanded.
+    """
+    content = group + order
+    counted = rows.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    chunks = offsets.select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / F.lit(chunk)).cast("bigint"))).alias("_chunk")
+    ).repartition(F.col("_chunk"), *[F.col(c) for c in group])
+    first = F.col("_offset") + F.col("_chunk") * F.lit(chunk) + 1
+    last = F.col("_offset") + F.least(F.col("_n"), (F.col("_chunk") + 1) * F.lit(chunk))
+    return chunks.select(*content, F.explode(F.sequence(first, last)).alias("occurrence"))
+
+
 def quarantine_rejected_rows(raw: DataFrame, quarantined_at: str = "2026-11-02T00:00:00Z") -> DataFrame:
     """Every raw row staging rejects, as PENDING quarantine ledger rows with stable ids.
 
-    Rows sharing feed, batch and payload hash are numbered 1, 2, ... so that identical
-    rows keep distinct ids that survive reruns.
+    Rows sharing feed, batch and payload hash are numbered 1, 2, ... (identical rows
+    consecutively, others in a fixed order), so identical rows keep distinct ids
+    that survive reruns.
     """
     from paylake.operators.staging import rejected_rows
 
-    rejected = rejected_rows(raw)
-    same = Window.partitionBy("source_endpoint", "ingestion_batch_id", "payload_hash").orderBy(
-        "raw_payload", "event_ts", "arrived_at", "loaded_at", "load_status", "is_malformed", "file_name")
-    numbered = rejected.withColumn("_occurrence", F.row_number().over(same))
+    group = ["source_endpoint", "ingestion_batch_id", "payload_hash"]
+    order = ["raw_payload", "event_ts", "arrived_at", "loaded_at", "load_status", "is_malformed",
+             "partition_date", "partition_hour"]
+    numbered = numbered_copies(rejected_rows(raw), group, order)
     error = F.get_json_object("raw_payload", "$.error")
     code = F.coalesce(
         error,
@@ -326,7 +351,7 @@ def quarantine_rejected_rows(raw: DataFrame, quarantined_at: str = "2026-11-02T0
         F.concat(F.lit("status_"), F.col("load_status")),
     )
     qid = md5_bigint(F.concat_ws("|", "source_endpoint", "ingestion_batch_id", "payload_hash",
-                                 F.col("_occurrence").cast("string")))
+                                 F.col("occurrence").cast("string")))
     message = F.concat(F.lit("rejected by staging: is_malformed="), F.coalesce(
         F.col("is_malformed").cast("string"), F.lit("null")), F.lit(", load_status="),
         F.coalesce(F.col("load_status"), F.lit("null")))

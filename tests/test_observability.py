@@ -32,3 +32,19 @@ def test_ledger_ids_and_hash_are_stable(spark, odd_dir):
     assert first == second
     quarantine = queries.quarantine_rejected_rows(spark, odd_dir)
     assert quarantine.count() == quarantine.select("quarantine_id").distinct().count()
+
+
+def test_numbered_copies_in_small_chunks(spark):
+    from paylake.plans.observability import numbered_copies
+
+    # Made-up rows: one group holds many identical copies and two distinct rows.
+    rows = [("g", "b")] * 25 + [("g", "a"), ("g", "c"), ("h", "a")]
+    df = spark.createDataFrame(rows, "grp string, payload string")
+    got = numbered_copies(df, ["grp"], ["payload"], chunk=4).collect()
+    assert len(got) == len(rows)
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.grp, []).append((r.occurrence, r.payload))
+    assert sorted(o for o, _ in by_group["g"]) == list(range(1, 28))
+    assert sorted(by_group["g"])[0] == (1, "a") and sorted(by_group["g"])[-1] == (27, "c")
+    assert by_group["h"] == [(1, "a")]
