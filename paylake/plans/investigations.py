@@ -203,26 +203,42 @@ def amount_quantiles_by_currency(stage_events: DataFrame, accuracy: int = 10_000
                                                         enumerate(("p50", "p90", "p99"))])
 
 
-def device_sessions(stage_risk: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def device_sessions(stage_risk: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """A device's risk events grouped into sessions split by gaps longer than ``gap_minutes``.
 
-    Sessions are marked with a running sum over gap flags; the per-session rollup is
-    a regular aggregate.
+    Two levels, so a device shared by many cards never lands in one task as events:
+    sessions are first cut within (device, hour bucket) windows; then the partial
+    sessions, far fewer than events, are merged across bucket edges per device when
+    the next one starts within the gap of the previous one's end (exactly the gap
+    still joins). Distinct payments are counted over (session, payment) pairs.
     """
     gap = gap_minutes * 60 * MICROS
-    timed = stage_risk.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull()).withColumn(
-        "_t", epoch_micros("event_ts"))
-    ordered = Window.partitionBy("device_id").orderBy("_t")
-    flagged = timed.withColumn(
-        "_new", F.when(F.col("_t") - F.lag("_t").over(ordered) <= F.lit(gap), 0).otherwise(1))
-    numbered = flagged.withColumn("_session", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("device_id", "_session").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("last_event_at"),
-        F.count(F.lit(1)).alias("risk_events"),
-        F.countDistinct("payment_id").alias("payments"),
-        F.max("risk_score").alias("max_risk_score"),
-    ).drop("_session")
+    bucket = bucket_minutes * 60 * MICROS
+    timed = stage_risk.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull()).select(
+        "device_id", "payment_id", "risk_score", "event_ts", epoch_micros("event_ts").alias("_t"))
+    timed = timed.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
+    in_bucket = Window.partitionBy("device_id", "_b").orderBy("_t")
+    cut = timed.withColumn(
+        "_new", F.when(F.col("_t") - F.lag("_t").over(in_bucket) <= F.lit(gap), 0).otherwise(1)
+    ).withColumn("_ps", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    partial = cut.groupBy("device_id", "_b", "_ps").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.min("event_ts").alias("_first"),
+        F.max("event_ts").alias("_last"), F.count(F.lit(1)).alias("_n"), F.max("risk_score").alias("_score"))
+    in_device = Window.partitionBy("device_id").orderBy("_start", "_b", "_ps")
+    merged = partial.withColumn(
+        "_prev_end", F.max("_end").over(in_device.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn(
+        "_joins", F.when(F.col("_start") - F.col("_prev_end") <= F.lit(gap), 0).otherwise(1)
+    ).withColumn("_session", F.sum("_joins").over(in_device.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = merged.groupBy("device_id", "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("last_event_at"),
+        F.sum("_n").cast("bigint").alias("risk_events"), F.max("_score").alias("max_risk_score"))
+    pairs = cut.where(F.col("payment_id").isNotNull()).select("device_id", "_b", "_ps", "payment_id").distinct()
+    payments = pairs.join(merged.select("device_id", "_b", "_ps", "_session"), ["device_id", "_b", "_ps"]).groupBy(
+        "device_id", "_session").agg(F.countDistinct("payment_id").alias("payments"))
+    return sessions.join(payments, ["device_id", "_session"], "left").select(
+        "device_id", "session_start", "last_event_at", "risk_events",
+        F.coalesce(F.col("payments"), F.lit(0).cast("bigint")).alias("payments"), "max_risk_score")
 
 
 def shared_device_rings(stage_risk: DataFrame, stage_events: DataFrame) -> DataFrame:

@@ -82,3 +82,17 @@ def test_shared_device_rings_match_union_find(spark, odd_dir):
     got = {r.card_id: (r.ring_id, r.ring_cards, r.ring_devices)
            for r in queries.shared_device_rings(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_device_sessions_across_bucket_edges(spark):
+    import datetime as dt
+
+    from paylake.plans.investigations import device_sessions
+
+    base = dt.datetime(2026, 10, 1, 0, 50)
+    # Made-up risk events: one device active across hour edges, gaps of exactly 30 and of 31 minutes.
+    minutes = [0, 20, 50, 80, 111, 115]
+    rows = [("D1", f"P{i % 2}", base + dt.timedelta(minutes=m), 0.5) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "device_id string, payment_id string, event_ts timestamp, risk_score double")
+    got = sorted((r.session_start, r.risk_events, r.payments) for r in device_sessions(df).collect())
+    assert got == [(base, 4, 2), (base + dt.timedelta(minutes=111), 2, 2)]
