@@ -84,21 +84,20 @@ def with_usd_rate(
     USD uses 1. A NULL currency or date, no earlier quote, or a NULL or non-positive
     chosen rate gives NULL.
     """
-    bounds = last_rate_dates(staged_fx).withColumnRenamed("currency_code", "_b_currency")
+    bounds = last_rate_dates(staged_fx).select(F.col("currency_code").alias("_b_currency"), "last_rate_date")
     calendar = rate_calendar(staged_fx).select(
         F.col("currency_code").alias("_c_currency"),
         F.col("day").alias("_c_day"),
         F.col("rate_date").alias("_c_rate_date"),
         F.col("rate").alias("_c_rate"),
     )
-    with_date = df.withColumn("_on_date", on_date)
+    with_date = df.select("*", on_date.alias("_on_date"))
     # One row per quoted currency: a size bound that does not grow with the data.
-    looked_up = with_date.join(F.broadcast(bounds), F.col(currency) == F.col("_b_currency"), "left").withColumn(
-        "_lookup", F.least(F.col("_on_date"), F.col("last_rate_date"))
-    )
+    looked_up = with_date.join(F.broadcast(bounds), F.col(currency) == F.col("_b_currency"), "left")
     joined = looked_up.join(
         calendar,
-        (F.col(currency) == F.col("_c_currency")) & (F.col("_lookup") == F.col("_c_day")),
+        (F.col(currency) == F.col("_c_currency"))
+        & (F.least(F.col("_on_date"), F.col("last_rate_date")) == F.col("_c_day")),
         "left",
     )
     is_usd = F.col(currency) == F.lit(BASE_CURRENCY)
@@ -109,11 +108,8 @@ def with_usd_rate(
         .otherwise(usable)
         .cast("decimal(18,6)")
     )
-    out = joined.withColumn(rate_alias, rate)
+    extra = [rate.alias(rate_alias)]
     if rate_date_alias:
-        out = out.withColumn(
-            rate_date_alias,
-            F.when(F.col(currency).isNotNull() & F.col("_on_date").isNotNull() & ~is_usd, F.col("_c_rate_date")),
-        )
-    return out.drop("_b_currency", "last_rate_date", "_lookup", "_c_currency", "_c_day", "_c_rate_date",
-                    "_c_rate", "_on_date")
+        extra.append(F.when(F.col(currency).isNotNull() & F.col("_on_date").isNotNull() & ~is_usd,
+                            F.col("_c_rate_date")).alias(rate_date_alias))
+    return joined.select(*[F.col(c) for c in df.columns], *extra)

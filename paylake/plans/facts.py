@@ -50,11 +50,12 @@ def payment_lifecycle(stage_events: DataFrame) -> DataFrame:
 def events_in_usd(stage_events: DataFrame, stage_fx: DataFrame) -> DataFrame:
     """Staged events with event_date, the as-of USD rate, USD amounts and fx_missing."""
     with_rate = with_usd_rate(stage_events, stage_fx, "currency_code", utc_date("event_ts"))
-    return (
-        with_rate.withColumn("event_date", utc_date("event_ts"))
-        .withColumn("amount_usd_minor", usd_minor(F.col("amount_minor"), F.col("fx_rate")))
-        .withColumn("fee_usd_minor", usd_minor(F.col("fee_minor"), F.col("fx_rate")))
-        .withColumn("fx_missing", F.col("fx_rate").isNull())
+    return with_rate.select(
+        "*",
+        utc_date("event_ts").alias("event_date"),
+        usd_minor(F.col("amount_minor"), F.col("fx_rate")).alias("amount_usd_minor"),
+        usd_minor(F.col("fee_minor"), F.col("fx_rate")).alias("fee_usd_minor"),
+        F.col("fx_rate").isNull().alias("fx_missing"),
     )
 
 
@@ -101,7 +102,8 @@ def _dimension_key(df: DataFrame, entity: DataFrame, key: str, alias: str) -> Da
     """
     present = entity.select(F.col(key).alias(f"_{alias}"))
     joined = df.join(present, F.col(key) == F.col(f"_{alias}"), "left")
-    return joined.withColumn(alias, F.when(F.col(f"_{alias}").isNotNull(), surrogate_key(key))).drop(f"_{alias}")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.when(F.col(f"_{alias}").isNotNull(), surrogate_key(key)).alias(alias))
 
 
 def fct_payment_events(usd_events: DataFrame, customers: DataFrame, accounts: DataFrame,
@@ -153,8 +155,8 @@ def fct_chargebacks(stage_chargebacks: DataFrame, lifecycle: DataFrame, stage_fx
         F.col("currency_code").alias("_l_currency"),
         F.col("first_event_at").alias("_l_first"),
     )
-    joined = stage_chargebacks.join(payments, F.col("payment_id") == F.col("_l_payment_id"), "left")
-    joined = joined.withColumn("event_date", utc_date("event_ts"))
+    joined = stage_chargebacks.join(payments, F.col("payment_id") == F.col("_l_payment_id"), "left").select(
+        "*", utc_date("event_ts").alias("event_date"))
     with_rate = with_usd_rate(joined, stage_fx, "_l_currency", F.col("event_date"))
     is_orphan = F.col("_l_payment_id").isNull()
     return with_rate.select(
