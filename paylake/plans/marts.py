@@ -514,10 +514,31 @@ def _marts_sql() -> dict[str, str]:
         f"EXISTS (SELECT 1 FROM ({cb}) k WHERE k.payment_id = e.payment_id) AS has_chargeback "
         f"FROM e LEFT JOIN v ON v.payment_event_id = e.payment_event_id LEFT JOIN ({cu}) c ON c.customer_id = e.customer_id"
     )
+    sql["card_velocity_alerts"] = (
+        f"SELECT payment_event_id, card_id, event_ts, card_events_1h, card_usd_24h, CASE WHEN card_events_1h >= 5 "
+        f"AND card_usd_24h >= 1000000 THEN 'both' WHEN card_events_1h >= 5 THEN 'count_1h' ELSE 'usd_24h' END AS "
+        f"reason FROM ({sql['mart_fraud_features']}) WHERE card_events_1h >= 5 OR card_usd_24h >= 1000000"
+    )
+    sql["merchant_volume_anomalies"] = (
+        f"WITH d AS (SELECT merchant_id, event_date AS day, coalesce(sum(gross_usd_minor), 0) AS settled_usd "
+        f"FROM ({fwi}) WHERE payment_status = 'settled' AND merchant_id IS NOT NULL AND event_date IS NOT NULL "
+        f"GROUP BY ALL), last AS (SELECT max(day) AS last_day FROM d), "
+        f"s AS (SELECT m.merchant_id, CAST(g.day AS DATE) AS day FROM (SELECT merchant_id, min(day) AS first_day "
+        f"FROM d GROUP BY ALL) m, last, LATERAL generate_series(m.first_day, last.last_day, INTERVAL 1 DAY) g(day)), "
+        f"series AS (SELECT s.merchant_id, s.day, coalesce(d.settled_usd, 0) AS settled_usd FROM s LEFT JOIN d "
+        f"USING (merchant_id, day)), "
+        f"w AS (SELECT *, count(*) OVER b AS n, avg(settled_usd::DOUBLE) OVER b AS baseline_mean, "
+        f"stddev_samp(settled_usd::DOUBLE) OVER b AS baseline_std FROM series WINDOW b AS (PARTITION BY merchant_id "
+        f"ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)) "
+        f"SELECT merchant_id, day, settled_usd, baseline_mean, baseline_std FROM w "
+        f"WHERE n >= 7 AND settled_usd > baseline_mean + 3 * baseline_std"
+    )
     return sql
 
 
 MARTS_SQL = _marts_sql()
+CARD_VELOCITY_ALERTS_SQL = MARTS_SQL["card_velocity_alerts"]
+MERCHANT_VOLUME_ANOMALIES_SQL = MARTS_SQL["merchant_volume_anomalies"]
 MART_DAILY_PORTFOLIO_SQL = MARTS_SQL["mart_daily_portfolio"]
 MERCHANT_MONTHLY_STATEMENT_SQL = MARTS_SQL["merchant_monthly_statement"]
 MERCHANT_CHARGEBACK_RATIO_SQL = MARTS_SQL["merchant_chargeback_ratio"]

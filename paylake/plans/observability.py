@@ -476,10 +476,81 @@ def _observability_sql() -> dict[str, str]:
         f"raw_payload, payload_hash, TIMESTAMP '2026-11-02 00:00:00' AS quarantined_at, "
         f"'PENDING' AS replay_status FROM r"
     )
+    hashed_counts = (
+        f"SELECT source_endpoint, ingestion_batch_id, count(*) AS delivered_rows, "
+        f"count(*) FILTER (WHERE NOT {malformed} AND {valid}) - count(DISTINCT payload_hash) FILTER (WHERE NOT "
+        f"{malformed} AND {valid}) AS duplicate_rows, "
+        f"count(*) FILTER (WHERE {valid} AND json_extract(raw_payload, '$.is_late_arrival')::VARCHAR = 'true') "
+        f"AS late_rows, count(*) FILTER (WHERE {malformed}) AS malformed_rows, "
+        f"md5(concat_ws(':', CAST(count(*) AS VARCHAR), CAST(sum(CAST(('0x' || substr(payload_hash, 1, 15))::UBIGINT "
+        f"AS HUGEINT)) AS VARCHAR))) AS batch_hash FROM ({raw}) GROUP BY ALL"
+    )
+    latest = (
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_endpoint, ingestion_batch_id ORDER BY "
+        f"started_at DESC NULLS LAST, inserted_at DESC NULLS LAST, audit_id DESC) AS n FROM ({audit})) WHERE n = 1"
+    )
+    success = (
+        f"SELECT source_endpoint, ingestion_batch_id, row_count FROM (SELECT *, row_number() OVER (PARTITION BY "
+        f"source_endpoint, ingestion_batch_id ORDER BY started_at DESC NULLS LAST, inserted_at DESC NULLS LAST, "
+        f"audit_id DESC) AS n FROM ({audit}) WHERE status = 'SUCCESS') WHERE n = 1"
+    )
+    attempts = f"SELECT source_endpoint, ingestion_batch_id, count(DISTINCT audit_id) AS attempts FROM ({audit}) GROUP BY ALL"
+    sql["manifest_ledger_current"] = (
+        f"WITH c AS ({hashed_counts}), l AS ({latest}), s AS ({success}), a AS ({attempts}), "
+        f"k AS (SELECT source_endpoint, ingestion_batch_id FROM c UNION SELECT source_endpoint, ingestion_batch_id "
+        f"FROM a) SELECT k.ingestion_batch_id, k.source_endpoint, s.row_count AS requested_rows, c.delivered_rows, "
+        f"c.duplicate_rows, c.late_rows, c.malformed_rows, timezone('UTC', l.started_at) AS batch_started_at, "
+        f"timezone('UTC', l.finished_at) AS batch_finished_at, l.status, coalesce(a.attempts, 0) AS attempts, "
+        f"c.batch_hash FROM k LEFT JOIN c USING (source_endpoint, ingestion_batch_id) LEFT JOIN l USING "
+        f"(source_endpoint, ingestion_batch_id) LEFT JOIN s USING (source_endpoint, ingestion_batch_id) LEFT JOIN a "
+        f"USING (source_endpoint, ingestion_batch_id)"
+    )
+    ledger = sql["manifest_ledger_current"]
+    sql["reconcile_manifest_expectations"] = (
+        f"WITH l AS ({ledger}), e AS (SELECT *, CAST(floor(requested_rows * 0.01) AS BIGINT) AS ed, "
+        f"CAST(floor(requested_rows * 0.02) AS BIGINT) AS el, CAST(floor(requested_rows * 0.001) AS BIGINT) AS em "
+        f"FROM l) SELECT source_endpoint, ingestion_batch_id, requested_rows, ed AS expected_duplicate_rows, "
+        f"el AS expected_late_rows, em AS expected_malformed_rows, duplicate_rows - ed AS duplicate_gap, "
+        f"late_rows - el AS late_gap, malformed_rows - em AS malformed_gap FROM e"
+    )
+    sql["mart_ingest_latency"] = (
+        f"WITH l AS (SELECT *, epoch_us(batch_finished_at - batch_started_at) / 1000000.0 AS d FROM ({ledger}) "
+        f"WHERE status = 'SUCCESS' AND batch_started_at IS NOT NULL AND batch_finished_at IS NOT NULL) "
+        f"SELECT source_endpoint, CAST(batch_started_at AS DATE) AS load_date, count(*) AS batches, "
+        f"quantile_cont(d, 0.5) AS median_seconds, quantile_cont(d, 0.95) AS p95_seconds, max(d) AS max_seconds, "
+        f"CASE WHEN sum(d) <> 0 THEN sum(delivered_rows) / sum(d) END AS rows_per_second, "
+        f"CASE WHEN sum(delivered_rows) <> 0 THEN sum(late_rows)::DOUBLE / sum(delivered_rows) END AS late_share "
+        f"FROM l GROUP BY ALL"
+    )
+    open_requests = (
+        "SELECT replay_id FROM replay_queue GROUP BY replay_id HAVING bool_or(replay_status = 'QUEUED') "
+        "AND NOT bool_or(replay_status = 'DONE')"
+    )
+    sql["replay_queue_update"] = (
+        f"WITH l AS ({latest}), c AS (SELECT *, CASE WHEN status = 'FAILED' THEN 'load_failed' WHEN status = "
+        f"'RUNNING' AND started_at < TIMESTAMPTZ '2026-11-01 18:00:00+00' THEN 'load_delayed' END AS reason FROM l) "
+        f"SELECT CAST(('0x' || substr(md5(source_endpoint || '|' || ingestion_batch_id || '|2026-11-02T00:00:00Z'), "
+        f"1, 15))::UBIGINT AS BIGINT) AS replay_id, ingestion_batch_id, source_endpoint, "
+        f"TIMESTAMP '2026-11-02 00:00:00' AS requested_at, 'scheduler' AS requested_by, reason AS replay_reason, "
+        f"'QUEUED' AS replay_status, NULL::TIMESTAMP AS replay_completed_at FROM c WHERE reason IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM replay_queue q WHERE q.replay_id IN ({open_requests}) "
+        f"AND q.source_endpoint = c.source_endpoint AND q.ingestion_batch_id = c.ingestion_batch_id)"
+    )
+    sql["ledger_schema_evolution"] = (
+        "SELECT *, NULL::BIGINT AS retry_of FROM ingest_run_audit UNION ALL "
+        "SELECT -audit_id, dag_id, task_id, run_id, ingestion_batch_id, source_endpoint, started_at, finished_at, "
+        "'RETRY_SCHEDULED', row_count, 'n/a', inserted_at, audit_id FROM (SELECT DISTINCT * FROM ingest_run_audit "
+        "WHERE status = 'FAILED')"
+    )
     return sql
 
 
 OBSERVABILITY_SQL = _observability_sql()
+MANIFEST_LEDGER_CURRENT_SQL = OBSERVABILITY_SQL["manifest_ledger_current"]
+RECONCILE_MANIFEST_EXPECTATIONS_SQL = OBSERVABILITY_SQL["reconcile_manifest_expectations"]
+MART_INGEST_LATENCY_SQL = OBSERVABILITY_SQL["mart_ingest_latency"]
+REPLAY_QUEUE_UPDATE_SQL = OBSERVABILITY_SQL["replay_queue_update"]
+LEDGER_SCHEMA_EVOLUTION_SQL = OBSERVABILITY_SQL["ledger_schema_evolution"]
 LAKE_BATCH_COUNTS_SQL = OBSERVABILITY_SQL["lake_batch_counts"]
 LATE_ARRIVAL_PROFILE_SQL = OBSERVABILITY_SQL["late_arrival_profile"]
 RUN_AUDIT_SUMMARY_SQL = OBSERVABILITY_SQL["run_audit_summary"]

@@ -166,3 +166,59 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     """Child rows whose non-NULL foreign key has no parent."""
     keys = parent.select(F.col(field).alias("_parent_key"))
     return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+
+
+# Reference SQL (DuckDB) for the data tests and business rules, used by the tests.
+def _quality_sql() -> dict[str, str]:
+    from paylake.operators.staging import STAGED_SQL
+
+    parts = []
+    for spec in feeds.FEEDS.values():
+        model = STAGED_SQL[spec.name]
+        for c in (spec.key, *spec.not_null):
+            parts.append(f"SELECT '{spec.name}' AS model, '{c}' AS column_name, 'not_null' AS check_name, "
+                         f"NULL::VARCHAR AS value, count(*) AS occurrences FROM ({model}) WHERE {c} IS NULL "
+                         f"HAVING count(*) > 0")
+        parts.append(f"SELECT '{spec.name}', '{spec.key}', 'unique', CAST({spec.key} AS VARCHAR), count(*) "
+                     f"FROM ({model}) WHERE {spec.key} IS NOT NULL GROUP BY {spec.key} HAVING count(*) > 1")
+        for c, domain in spec.accepted.items():
+            listed = ", ".join(f"'{v}'" for v in domain)
+            parts.append(f"SELECT '{spec.name}', '{c}', 'accepted_values', CAST({c} AS VARCHAR), count(*) "
+                         f"FROM ({model}) WHERE {c} IS NOT NULL AND {c} NOT IN ({listed}) GROUP BY {c}")
+        for c, parent in spec.relationships:
+            pk = feeds.feed(parent).key
+            parts.append(f"SELECT '{spec.name}', '{c}', 'relationships', CAST({c} AS VARCHAR), count(*) "
+                         f"FROM ({model}) x WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM "
+                         f"({STAGED_SQL[parent]}) p WHERE p.{pk} = x.{c}) GROUP BY {c}")
+    violations = " UNION ALL ".join(parts)
+    tests = " UNION ALL ".join(f"SELECT '{m}' AS model, '{c}' AS column_name, '{k}' AS check_name"
+                               for m, c, k in declared_tests())
+    report = (
+        f"WITH v AS ({violations}), t AS ({tests}) SELECT t.model, t.column_name, t.check_name, "
+        f"CAST(coalesce((SELECT CASE WHEN t.check_name IN ('not_null', 'relationships') THEN sum(v.occurrences) "
+        f"ELSE count(*) END FROM v WHERE v.model = t.model AND v.column_name = t.column_name AND v.check_name = "
+        f"t.check_name), 0) AS BIGINT) AS failures, coalesce((SELECT count(*) FROM v WHERE v.model = t.model AND "
+        f"v.column_name = t.column_name AND v.check_name = t.check_name), 0) = 0 AS passed FROM t"
+    )
+    pe, cb, ri, fx = (STAGED_SQL[n] for n in ("payment_events", "chargebacks", "risk_events", "fx_rates"))
+    rules = (
+        f"SELECT 'payment_events' AS model, payment_event_id AS record_key, 'amount_positive' AS rule_name FROM ({pe}) "
+        f"WHERE amount_minor <= 0 UNION ALL "
+        f"SELECT 'chargebacks', chargeback_id, 'amount_positive' FROM ({cb}) WHERE amount_minor <= 0 UNION ALL "
+        f"SELECT 'payment_events', payment_event_id, 'fee_within_amount' FROM ({pe}) WHERE NOT (fee_minor >= 0 "
+        f"AND fee_minor <= amount_minor) UNION ALL "
+        f"SELECT 'risk_events', risk_event_id, 'score_in_unit_range' FROM ({ri}) WHERE NOT (risk_score >= 0 "
+        f"AND risk_score <= 1) UNION ALL "
+        f"SELECT 'fx_rates', fx_rate_id, 'rate_positive' FROM ({fx}) WHERE conversion_rate <= 0 UNION ALL "
+        f"SELECT 'accounts', account_id, 'opened_before_update' FROM ({STAGED_SQL['accounts']}) "
+        f"WHERE opened_at > updated_at UNION ALL "
+        f"SELECT 'cards', card_id, 'issued_before_update' FROM ({STAGED_SQL['cards']}) WHERE issued_at > updated_at"
+    )
+    return {"quality_violation_rows": violations, "staging_quality_report": report,
+            "business_rule_violations": rules}
+
+
+QUALITY_SQL = _quality_sql()
+QUALITY_VIOLATION_ROWS_SQL = QUALITY_SQL["quality_violation_rows"]
+STAGING_QUALITY_REPORT_SQL = QUALITY_SQL["staging_quality_report"]
+BUSINESS_RULE_VIOLATIONS_SQL = QUALITY_SQL["business_rule_violations"]

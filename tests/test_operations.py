@@ -178,3 +178,10 @@ def test_ledger_versions_and_attempts(spark, scratch):
         ledgers.record_attempt(spark, audit, rows, dict(attempt, audit_id=2),
                                lambda df: df.select(F.raise_error(F.lit("simulated load failure"))).collect())
     assert {r.status for r in spark.read.parquet(audit).collect()} == {"SUCCESS", "FAILED"}
+
+
+@pytest.mark.parametrize("name", sorted(quality.QUALITY_SQL))
+def test_quality_matches_reference(spark, odd_dir, name):
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(getattr(queries, name)(spark, odd_dir), odd_dir, quality.QUALITY_SQL[name])
