@@ -61,8 +61,9 @@ def refresh_stored(spark: SparkSession, table_path: str, accepted: DataFrame) ->
     dates the merge touches: dates of the new winners and of the versions they replace.
 
     New date folders are written aside and swapped in, so a failed write leaves the
-    table as it was. Rerunning with the same rows rewrites the same dates to the same
-    content. Returns the rewritten dates.
+    table as it was; replaced date folders are moved into the hidden
+    ``_replaced/<run>`` folder, which readers skip. Rerunning with the same rows
+    rewrites the same dates to the same content. Returns the rewritten dates.
     """
     spec = feeds.PAYMENT_EVENTS
     key = spec.key
@@ -83,13 +84,15 @@ def refresh_stored(spark: SparkSession, table_path: str, accepted: DataFrame) ->
     touched = [r.event_date for r in old.select("event_date").union(winners.select("event_date")).distinct().collect()]
     kept = stored.where(F.col("event_date").isin(touched)).join(keys, F.col(key) == F.col("_k"), "left_anti")
     rewritten = kept.unionByName(winners.where(F.col("event_date").isin(touched)))
-    staging = f"{table_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = f"{table_path.rstrip('/')}/_staging_{run}"
+    replaced = f"{table_path.rstrip('/')}/_replaced/{run}"
     rewritten.write.partitionBy("event_date").parquet(staging)
     for day in touched:
         target = f"{table_path.rstrip('/')}/event_date={day}"
         landing_dir = f"{staging}/event_date={day}"
         if path_exists(spark, target):
-            landing._rename(spark, target, f"{staging}/_old/event_date={day}")
+            landing._rename(spark, target, f"{replaced}/event_date={day}")
         if path_exists(spark, landing_dir):
             landing._rename(spark, landing_dir, target)
     landing._delete(spark, staging)

@@ -134,6 +134,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created (its staging area); never a caller's data."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
@@ -152,13 +153,16 @@ def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str,
 
     The rows are written once, partitioned by feed, batch, date and hour, into a
     hidden staging folder of this run. Only after that write succeeds is each batch
-    directory swapped in: the old one is moved aside, the new one moved in, and the
-    old one removed. Other batches are never touched. Returns the replaced batches.
+    directory swapped in: the old one is moved aside into the hidden
+    ``_replaced/<run>`` folder, which readers skip and which is kept for recovery or
+    cleanup by its owner, and the new one is moved in. Other batches are never
+    touched. Only this run's own staging folder is removed. Returns the replaced
+    batches.
     """
     lake_root = lake_root.rstrip("/")
     run = uuid.uuid4().hex
     staging = f"{lake_root}/_staging/{run}"
-    trash = f"{lake_root}/_replaced/{run}"
+    replaced_root = f"{lake_root}/_replaced/{run}"
     (
         envelope.withColumn("_feed", F.col("source_endpoint"))
         .repartition("_feed", "ingestion_batch_id", "partition_date", "partition_hour")
@@ -177,11 +181,9 @@ def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str,
             batch_id = part[len("ingestion_batch_id="):]
             target = batch_dir(lake_root, feed_name, batch_id)
             if path_exists(spark, target):
-                _rename(spark, target, f"{trash}/{feed_name}/{part}")
+                _rename(spark, target, f"{replaced_root}/{feed_name}/{part}")
             _rename(spark, f"{staging}/{feed_dir}/{part}", target)
             replaced.append((feed_name, batch_id))
-    if path_exists(spark, trash):
-        _delete(spark, trash)
     _delete(spark, staging)
     return replaced
 
