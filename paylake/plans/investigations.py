@@ -99,7 +99,7 @@ def orphan_event_report(staged: dict[str, DataFrame], lifecycle: DataFrame) -> D
     ]
     parts = []
     for model, column, parent, parent_key in relations:
-        child = staged[model] if model in staged else None
+        child = staged[model]
         keys = parent.select(F.col(parent_key).alias("_parent")).distinct()
         counted = (
             child.where(F.col(column).isNotNull())

@@ -39,13 +39,14 @@ class Models:
 
     # Staging -------------------------------------------------------------------------
     def staged(self, feed_name: str) -> DataFrame:
-        return self._staged[feed_name]
+        return self.staged_models[feed_name]
 
     def versions(self, feed_name: str) -> DataFrame:
         return parse_versions(self.lake.envelope(feed_name), feeds.feed(feed_name))
 
     @cached_property
-    def _staged(self) -> "_LazyStaged":
+    def staged_models(self) -> "_LazyStaged":
+        """Staged models by feed name; a job may replace one with its published table."""
         return _LazyStaged(self)
 
     @property

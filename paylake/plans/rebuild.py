@@ -40,7 +40,7 @@ def publish_models(spark: SparkSession, models: Models, warehouse: str) -> DataF
         if models.lake.exists(feeds.feed(name).raw_table):
             publish.register_raw(spark, ns["raw"], feeds.feed(name).raw_table, path)
     for name in feeds.FEED_NAMES:
-        models._staged[name] = publish.publish(models.staged(name), ns["stage"], f"stg_{name}", STAGE_DOCS[name])
+        models.staged_models[name] = publish.publish(models.staged(name), ns["stage"], f"stg_{name}", STAGE_DOCS[name])
     _inject(models, "dim_customers", publish.publish(models.dim_customers, ns["curated"], "dim_customers",
                                                      "Customer dimension with surrogate key and KYC flag."))
     _inject(models, "dim_merchants", publish.publish(models.dim_merchants, ns["curated"], "dim_merchants",
@@ -61,9 +61,9 @@ def full_refresh(spark: SparkSession, models: Models, warehouse: str) -> DataFra
         return table
 
     for name in feeds.FEED_NAMES:
-        models._staged[name] = step("stage", f"stg_{name}", STAGE_DOCS[name], models.staged(name))
+        models.staged_models[name] = step("stage", f"stg_{name}", STAGE_DOCS[name], models.staged(name))
     violations = step("observability", "quality_violation_rows", "Offending values of failing data tests.",
-                      quality.quality_violation_rows(models._staged))
+                      quality.quality_violation_rows(models.staged_models))
     step("observability", "staging_quality_report", "The declared data tests and their verdicts.",
          quality.staging_quality_report(spark, violations))
     _inject(models, "dim_customers", step("curated", "dim_customers", "Customer dimension.", models.dim_customers))
@@ -108,7 +108,7 @@ def full_refresh(spark: SparkSession, models: Models, warehouse: str) -> DataFra
         step("observability", "mart_replay_volume", "Replay requests and rows replayed.",
              observability.mart_replay_volume(models.lake.table("replay_queue"), counts))
     step("observability", "mart_duplicates", "Duplicate and superseded deliveries per feed and day.",
-         observability.mart_duplicates(models.lake.envelopes, models._staged))
+         observability.mart_duplicates(models.lake.envelopes, models.staged_models))
     return spark.createDataFrame(results, "layer string, model string, rows bigint")
 
 

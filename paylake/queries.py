@@ -238,7 +238,7 @@ def possible_double_charges(spark: SparkSession, root: str) -> DataFrame:
 def orphan_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per foreign key, staged rows pointing at records that do not exist."""
     m = Models(spark, root)
-    return investigations.orphan_event_report(m._staged, m.payment_lifecycle)
+    return investigations.orphan_event_report(m.staged_models, m.payment_lifecycle)
 
 
 def fx_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -308,18 +308,18 @@ def dedup_payload_hash(spark: SparkSession, root: str) -> DataFrame:
 # Quality -----------------------------------------------------------------------------------
 def quality_violation_rows(spark: SparkSession, root: str) -> DataFrame:
     """Offending values behind each failing declared data test."""
-    return quality.quality_violation_rows(Models(spark, root)._staged)
+    return quality.quality_violation_rows(Models(spark, root).staged_models)
 
 
 def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 46 declared data tests with failure counts and verdicts."""
     m = Models(spark, root)
-    return quality.staging_quality_report(m.spark, quality.quality_violation_rows(m._staged))
+    return quality.staging_quality_report(m.spark, quality.quality_violation_rows(m.staged_models))
 
 
 def business_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """Staged records that break money, score, rate and date rules."""
-    return quality.business_rule_violations(Models(spark, root)._staged)
+    return quality.business_rule_violations(Models(spark, root).staged_models)
 
 
 # Observability -----------------------------------------------------------------------------
@@ -345,7 +345,7 @@ def arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def mart_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and load day: well-formed rows, exact duplicates and superseded versions."""
     m = Models(spark, root)
-    return observability.mart_duplicates(m.lake.envelopes, m._staged)
+    return observability.mart_duplicates(m.lake.envelopes, m.staged_models)
 
 
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:

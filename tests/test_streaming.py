@@ -121,3 +121,26 @@ def test_landing_stream_matches_batch_landing(spark, scratch, odd_dir):
     batch_lake = os.path.join(scratch, "batch_lake")
     landing.land(spark, lines, batch_lake, "2026-11-01T06:00:00Z")
     assert _same(streamed, landing.read_lake(spark, batch_lake))
+
+
+def test_dedup_horizon_keeps_late_first_delivery(spark, scratch):
+    from paylake.sources.raw import ENVELOPE_SCHEMA
+
+    source = os.path.join(scratch, "source")
+    sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+
+    def delivery(hash_, arrived):
+        # Made-up envelope rows for the test.
+        return ("b1", "payment_events", arrived, arrived, hash_, "LOADED", False, "{}", arrived, "2026-10-10", "00")
+
+    batches = [
+        [delivery("h-new", "2026-10-10T00:00:00+00:00"), delivery("h-new", "2026-10-10T00:00:00+00:00")],
+        [delivery("h-late", "2026-10-06T01:00:00+00:00"), delivery("h-new", "2026-10-10T00:00:00+00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, f"p{i}"))
+        os.makedirs(source, exist_ok=True)
+        _move_in([os.path.join(scratch, f"p{i}")], source)
+        result = dedup.dedup_stream(spark, source, sink, checkpoint, horizon="4 days", files_per_trigger=1)
+    kept = sorted(r.payload_hash for r in result.collect())
+    assert kept == ["h-late", "h-new"]
