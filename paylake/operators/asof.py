@@ -38,10 +38,10 @@ def chosen_daily_rates(staged_fx: DataFrame) -> DataFrame:
     )
 
 
-def rate_calendar(staged_fx: DataFrame) -> DataFrame:
+def rate_calendar(staged_fx: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """One row per currency and day between its first and last rate date, with the
     applicable rate date and rate."""
-    daily = chosen_daily_rates(staged_fx)
+    daily = daily if daily is not None else chosen_daily_rates(staged_fx)
     per_currency = Window.partitionBy("currency_code").orderBy("rate_date")
     next_date = F.lead("rate_date").over(per_currency)
     spans = daily.withColumn("_until", F.coalesce(F.date_sub(next_date, 1), F.col("rate_date")))
@@ -53,9 +53,10 @@ def rate_calendar(staged_fx: DataFrame) -> DataFrame:
     )
 
 
-def last_rate_dates(staged_fx: DataFrame) -> DataFrame:
+def last_rate_dates(staged_fx: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Per currency, its newest rate date (one row per quoted currency)."""
-    return chosen_daily_rates(staged_fx).groupBy("currency_code").agg(F.max("rate_date").alias("last_rate_date"))
+    daily = daily if daily is not None else chosen_daily_rates(staged_fx)
+    return daily.groupBy("currency_code").agg(F.max("rate_date").alias("last_rate_date"))
 
 
 def usd_minor(amount: Column, rate: Column) -> Column:
@@ -84,8 +85,10 @@ def with_usd_rate(
     USD uses 1. A NULL currency or date, no earlier quote, or a NULL or non-positive
     chosen rate gives NULL.
     """
-    bounds = last_rate_dates(staged_fx).select(F.col("currency_code").alias("_b_currency"), "last_rate_date")
-    calendar = rate_calendar(staged_fx).select(
+    # Both lookups share one plan of the daily choice, so its exchanges run once.
+    daily = chosen_daily_rates(staged_fx)
+    bounds = last_rate_dates(staged_fx, daily).select(F.col("currency_code").alias("_b_currency"), "last_rate_date")
+    calendar = rate_calendar(staged_fx, daily).select(
         F.col("currency_code").alias("_c_currency"),
         F.col("day").alias("_c_day"),
         F.col("rate_date").alias("_c_rate_date"),

@@ -533,10 +533,17 @@ def _marts_sql() -> dict[str, str]:
         f"SELECT merchant_id, day, settled_usd, baseline_mean, baseline_std FROM w "
         f"WHERE n >= 7 AND settled_usd > baseline_mean + 3 * baseline_std"
     )
+    sql["chargeback_outcomes_by_reason"] = (
+        f"SELECT chargeback_reason, date_trunc('month', event_date)::DATE AS month, count(*) AS disputes, "
+        f"count(*) FILTER (WHERE chargeback_status = 'won') AS won, count(*) FILTER (WHERE chargeback_status = "
+        f"'lost') AS lost, count(*) FILTER (WHERE chargeback_status = 'open') AS still_open, "
+        f"coalesce(sum(amount_usd_minor) FILTER (WHERE is_loss), 0) AS loss_usd FROM ({fcb}) GROUP BY ALL"
+    )
     return sql
 
 
 MARTS_SQL = _marts_sql()
+CHARGEBACK_OUTCOMES_BY_REASON_SQL = MARTS_SQL["chargeback_outcomes_by_reason"]
 CARD_VELOCITY_ALERTS_SQL = MARTS_SQL["card_velocity_alerts"]
 MERCHANT_VOLUME_ANOMALIES_SQL = MARTS_SQL["merchant_volume_anomalies"]
 MART_DAILY_PORTFOLIO_SQL = MARTS_SQL["mart_daily_portfolio"]
@@ -550,3 +557,35 @@ CROSS_BORDER_VOLUME_SQL = MARTS_SQL["cross_border_volume"]
 PAYMENT_STATUS_FUNNEL_SQL = MARTS_SQL["payment_status_funnel"]
 RISK_DECISION_OUTCOMES_SQL = MARTS_SQL["risk_decision_outcomes"]
 MART_FRAUD_FEATURES_SQL = MARTS_SQL["mart_fraud_features"]
+
+
+# Dispute and settlement views ------------------------------------------------------------------
+def chargeback_outcomes_by_reason(chargebacks: DataFrame) -> DataFrame:
+    """Per chargeback reason and month of the dispute: disputes opened, won, lost and still
+    open, and the USD amount lost."""
+    status = F.col("chargeback_status")
+    return chargebacks.groupBy("chargeback_reason", _month(F.col("event_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("disputes"),
+        F.count(F.when(status == F.lit("won"), 1)).alias("won"),
+        F.count(F.when(status == F.lit("lost"), 1)).alias("lost"),
+        F.count(F.when(status == F.lit("open"), 1)).alias("still_open"),
+        _sum0(F.when(F.col("is_loss"), F.col("amount_usd_minor"))).alias("loss_usd"),
+    )
+
+
+def settlement_latency_by_merchant(settlements: DataFrame, facts_with_ids: DataFrame) -> DataFrame:
+    """Per merchant and week of settlement: settled events with a known authorisation, and
+    the median and 95th percentile seconds from first authorisation to settlement.
+
+    The percentiles are approximate (relative rank error 1/10000) so that a hot
+    merchant's week aggregates map-side instead of collecting its values in one task.
+    """
+    merchants = facts_with_ids.select(F.col("payment_event_id").alias("_e"), "merchant_id")
+    timed = settlements.where(F.col("seconds_to_settle").isNotNull()).join(
+        merchants, F.col("payment_event_id") == F.col("_e"))
+    grouped = timed.groupBy("merchant_id", F.date_trunc("week", F.col("settled_at")).cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("settled_events"),
+        F.percentile_approx("seconds_to_settle", [0.5, 0.95], 10_000).alias("_q"),
+    )
+    return grouped.select("merchant_id", "week", "settled_events", F.col("_q")[0].alias("median_seconds"),
+                          F.col("_q")[1].alias("p95_seconds"))

@@ -507,3 +507,14 @@ def publish_models(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and publish every model in dependency order; one row per model."""
     return rebuild.run_full_refresh(spark, root)
+
+
+def chargeback_outcomes_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Disputes opened, won, lost and still open per reason and month, with USD lost."""
+    return marts.chargeback_outcomes_by_reason(Models(spark, root).fct_chargebacks)
+
+
+def settlement_latency_by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile seconds from authorisation to settlement per merchant and week."""
+    m = Models(spark, root)
+    return marts.settlement_latency_by_merchant(m.fct_settlements, m.facts_with_ids)

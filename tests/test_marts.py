@@ -20,3 +20,20 @@ def test_daily_portfolio_totals_reconcile(spark, odd_dir):
     totals = portfolio.where("is_total").select("event_date", "events", "settled_usd")
     joined = by_currency.join(totals, "event_date", "full")
     assert joined.where("`sum(events)` <> events OR `sum(settled_usd)` <> settled_usd").count() == 0
+
+
+def test_settlement_latency_percentiles_are_present_values(spark, odd_dir):
+    from paylake.plans.facts import FACTS_SQL
+    from tests.helpers import duck
+
+    rows = queries.settlement_latency_by_merchant(spark, odd_dir).collect()
+    exact = duck(odd_dir).execute(
+        f"SELECT f.merchant_id, CAST(date_trunc('week', s.settled_at) AS DATE) AS week, list(s.seconds_to_settle) "
+        f"FROM ({FACTS_SQL['fct_settlements']}) s JOIN ({FACTS_SQL['facts_with_ids']}) f USING (payment_event_id) "
+        f"WHERE s.seconds_to_settle IS NOT NULL GROUP BY ALL").fetchall()
+    want = {(m, w): sorted(v) for m, w, v in exact}
+    assert len(rows) == len(want)
+    for r in rows:
+        values = want[(r.merchant_id, r.week)]
+        assert r.settled_events == len(values)
+        assert r.median_seconds in values and r.p95_seconds in values and r.median_seconds <= r.p95_seconds
