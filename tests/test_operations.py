@@ -185,3 +185,12 @@ def test_quality_matches_reference(spark, odd_dir, name):
     from tests.helpers import assert_matches_sql
 
     assert_matches_sql(getattr(queries, name)(spark, odd_dir), odd_dir, quality.QUALITY_SQL[name])
+
+
+def test_full_refresh_publishes_every_layer(spark, small_dir):
+    summary = {r.model: r for r in queries.full_refresh_rebuild(spark, small_dir).collect()}
+    assert {r.layer for r in summary.values()} == {"stage", "observability", "curated"}
+    assert summary["stg_payment_events"].rows == queries.stage_payment_events(spark, small_dir).count()
+    assert summary["fct_payment_events"].rows == summary["stg_payment_events"].rows
+    assert summary["staging_quality_report"].rows == 46
+    assert summary["dim_customers"].rows == summary["stg_customers"].rows
