@@ -194,3 +194,12 @@ def test_full_refresh_publishes_every_layer(spark, small_dir):
     assert summary["fct_payment_events"].rows == summary["stg_payment_events"].rows
     assert summary["staging_quality_report"].rows == 46
     assert summary["dim_customers"].rows == summary["stg_customers"].rows
+
+
+def test_cli_runs_a_job(spark, scratch, small_dir):
+    from paylake import cli
+
+    out = os.path.join(scratch, "totals")
+    assert "daily_payment_totals" in cli.jobs()
+    assert cli.main(["daily_payment_totals", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == queries.daily_payment_totals(spark, small_dir).count()
