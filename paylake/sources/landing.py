@@ -219,17 +219,17 @@ def write_manifests(counts: DataFrame, lake_root: str) -> None:
 
 def land(spark: SparkSession, lines: DataFrame, lake_root: str, loaded_at: str | dt.datetime,
          max_rows_per_file: int = MAX_ROWS_PER_FILE) -> list[tuple[str, str]]:
-    """Land delivered lines: envelope, write and swap batches, then write their manifests."""
+    """Land delivered lines: envelope, write and swap batches, then write their manifests.
+
+    Manifests are counted from the same envelope plan that was written, so the many
+    small hour files of a batch are not listed and read again.
+    """
     from paylake.plans.observability import lake_batch_counts
 
     envelope = envelope_lines(lines, loaded_at)
     replaced = write_batches(spark, envelope, lake_root, max_rows_per_file)
     if replaced:
-        landed = read_lake(spark, lake_root)
-        keys = spark.createDataFrame(replaced, "source_endpoint string, ingestion_batch_id string")
-        # One row per replaced batch: bounded by the number of delivery files.
-        mine = landed.join(F.broadcast(keys), ["source_endpoint", "ingestion_batch_id"], "left_semi")
-        write_manifests(lake_batch_counts(mine), lake_root)
+        write_manifests(lake_batch_counts(envelope), lake_root)
     return replaced
 
 
