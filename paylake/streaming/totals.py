@@ -12,9 +12,11 @@ groups, not with events.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,55 +38,59 @@ DELTA_SCHEMA = (
 )
 VALUE_COLUMNS = ["event_date", "currency_code", "payment_status", "amount_minor", "fee_minor"]
 
+# The state function runs in Python workers; shipping this module by value means the
+# executors need pandas but not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _rank(values: tuple) -> tuple:
-    """Staging order: greatest first; NULL is lower than any value."""
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0)
-                 for v in values)
+
+STATE_NAMES = [part.split()[0] for part in STATE_SCHEMA.split(", ")]
+DELTA_NAMES = [part.split()[0] for part in DELTA_SCHEMA.split(", ")]
+RANK_WIDTH = len(RANK_COLUMNS)
+# Positions of the long fields of the state (micro times and amounts); pandas may hand them over as floats.
+INTEGER_FIELDS = {i for i, part in enumerate(STATE_SCHEMA.split(", ")) if part.endswith(" long")}
 
 
 def _clean(v):
-    if v is None:
+    """pandas missing markers (None, NaN, NaT) to None."""
+    if v is None or v != v or v is pd.NaT:
         return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
     return v
 
 
-def _delta(row: dict, sign: int) -> dict:
-    amount, fee = _clean(row["amount_minor"]), _clean(row["fee_minor"])
-    return {
-        "event_date": _clean(row["event_date"]), "currency_code": _clean(row["currency_code"]),
-        "payment_status": _clean(row["payment_status"]), "events": sign,
-        "amount_minor": sign * int(amount) if amount is not None else 0, "amount_values": sign if amount is not None else 0,
-        "fee_minor": sign * int(fee) if fee is not None else 0, "fee_values": sign if fee is not None else 0,
-    }
+def _rank(values: tuple) -> tuple:
+    """Staging order: greatest first; NULL is lower than any value."""
+    return tuple((v is not None, v if v is not None else 0) for v in values)
+
+
+def _delta(row: tuple, sign: int) -> tuple:
+    """(event_date, currency, status, events, amount, amount values, fee, fee values) of a version."""
+    _, _, _, _, _, event_date, currency, status, amount, fee = row
+    return (event_date, currency, status, sign,
+            sign * int(amount) if amount is not None else 0, sign if amount is not None else 0,
+            sign * int(fee) if fee is not None else 0, sign if fee is not None else 0)
 
 
 def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
+    """Keep the winning version of one payment event; emit deltas when a newer one wins."""
+    best, best_rank = None, None
     for pdf in batches:
-        for row in pdf.to_dict("records"):
-            row = {k: _clean(v) for k, v in row.items()}
-            if best is None or _rank(tuple(row[c] for c in RANK_COLUMNS)) > _rank(tuple(best[c] for c in RANK_COLUMNS)):
-                best = row
+        for raw in zip(*[pdf[c].tolist() for c in STATE_NAMES]):
+            row = tuple(int(v) if i in INTEGER_FIELDS and v is not None else v
+                        for i, v in enumerate(_clean(x) for x in raw))
+            rank = _rank(row[:RANK_WIDTH])
+            if best is None or rank > best_rank:
+                best, best_rank = row, rank
     if best is None:
         return
-    previous = None
+    deltas = []
     if state.exists:
-        names = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-        previous = dict(zip(names, state.get))
-        if _rank(tuple(previous[c] for c in RANK_COLUMNS)) >= _rank(tuple(best[c] for c in RANK_COLUMNS)):
+        previous = tuple(state.get)
+        if _rank(previous[:RANK_WIDTH]) >= best_rank:
             return
-    out = []
-    if previous is not None:
-        out.append(_delta(previous, -1))
-    out.append(_delta(best, 1))
-    state.update(tuple(best[c] for c in [f.split()[0] for f in STATE_SCHEMA.split(", ")]))
-    yield pd.DataFrame(out)
+        deltas.append(_delta(previous, -1))
+    deltas.append(_delta(best, 1))
+    state.update(best)
+    yield pd.DataFrame(deltas, columns=DELTA_NAMES)
 
 
 def version_deltas(stream: DataFrame) -> DataFrame:
