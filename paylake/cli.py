@@ -1,6 +1,6 @@
 """Run one named job over a lake folder and write its result.
 
-    spark-submit paylake/cli.py daily_payment_totals /data/lake /data/out/daily_payment_totals
+    spark-submit --py-files paylake.zip paylake/cli.py daily_payment_totals /data/lake /data/out/totals
     python -m paylake.cli --list
 """
 
