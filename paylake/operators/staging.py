@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylake import feeds
 from paylake.feeds import BIGINT, DATE, TEXT, TIME, FeedSpec
-from paylake.functions import json_fields, parse_utc, safe_bigint, safe_date, safe_decimal
+from paylake.functions import json_fields, normalize_status, parse_utc, safe_bigint, safe_date, safe_decimal
 from paylake.operators.latest import descending, latest_per_key
 
 
@@ -22,14 +22,14 @@ def accepted_rows(envelope: DataFrame) -> DataFrame:
     A NULL flag and a NULL status both pass; the status is not trimmed.
     """
     not_malformed = ~F.col("is_malformed").eqNullSafe(True)
-    loaded = F.upper(F.coalesce(F.col("load_status"), F.lit("LOADED"))) == F.lit("LOADED")
+    loaded = normalize_status("load_status") == F.lit("LOADED")
     return envelope.where(not_malformed & loaded)
 
 
 def rejected_rows(envelope: DataFrame) -> DataFrame:
     """The complement of :func:`accepted_rows`: rows staging never reads."""
     not_malformed = ~F.col("is_malformed").eqNullSafe(True)
-    loaded = F.upper(F.coalesce(F.col("load_status"), F.lit("LOADED"))) == F.lit("LOADED")
+    loaded = normalize_status("load_status") == F.lit("LOADED")
     return envelope.where(~(not_malformed & loaded))
 
 
