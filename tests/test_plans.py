@@ -37,3 +37,13 @@ def test_aggregates_combine_before_the_shuffle(spark, small_dir):
     assert "partial_count" in plan and "partial_sum" in plan
     lifecycle = _plan(queries.payment_lifecycle(spark, small_dir))
     assert "partial_max_by" in lifecycle or "partial_min" in lifecycle
+
+
+def test_hot_keys_are_split_by_time_buckets(spark, small_dir):
+    velocity = _plan(queries.mart_fraud_features(spark, small_dir))
+    assert re.search(r"hashpartitioning\(_card#\d+, _day#\d+", velocity)
+    pairs = _plan(queries.possible_double_charges(spark, small_dir))
+    # Broadcast or sort-merge, the band join's keys include the time bucket.
+    assert re.search(r"(HashJoin|SortMergeJoin) \[[^\]]*bucket#\d+", pairs)
+    sessions = _plan(queries.device_sessions(spark, small_dir))
+    assert re.search(r"hashpartitioning\(device_id#\d+, _b#\d+", sessions)
