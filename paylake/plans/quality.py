@@ -109,8 +109,8 @@ def staging_quality_report(spark: SparkSession, violations: DataFrame) -> DataFr
 
 
 def enforce_quality_gate(report: DataFrame, path: str) -> DataFrame:
-    """Write the report, then fail the run when any test failed."""
-    report.write.mode("overwrite").parquet(path)
+    """Write the report to a new path, then fail the run when any test failed."""
+    report.write.mode("errorifexists").parquet(path)
     written = report.sparkSession.read.parquet(path)
     failed = written.where(~F.col("passed")).select("model", "column_name", "check_name", "failures").collect()
     if failed:

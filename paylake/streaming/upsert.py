@@ -48,6 +48,6 @@ def upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def compact(spark: SparkSession, table: str, snapshot: str, feed_name: str) -> DataFrame:
-    """Write the current state as a single snapshot folder and return it."""
-    current_table(spark, table, feed_name).write.mode("overwrite").parquet(snapshot)
+    """Write the current state as a single snapshot to a new folder and return it."""
+    current_table(spark, table, feed_name).write.mode("errorifexists").parquet(snapshot)
     return spark.read.parquet(snapshot)
