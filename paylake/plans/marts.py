@@ -236,8 +236,10 @@ def merchant_volume_anomalies(facts_with_ids: DataFrame, window_days: int = 28,
         .groupBy("merchant_id", F.col("event_date").alias("day"))
         .agg(_sum0(F.col("gross_usd_minor")).alias("settled_usd"))
     )
-    # The last settled day of the data: a one-row aggregate attached to every merchant.
-    last_day = daily.agg(F.max("day").alias("_last_day")).withColumn("_one", F.lit(1))
+    # The last settled day of the data (any merchant or none): a one-row aggregate
+    # attached to every merchant.
+    last_day = _settled_with_merchant(facts_with_ids).agg(F.max("event_date").alias("_last_day")).withColumn(
+        "_one", F.lit(1))
     spans = daily.groupBy("merchant_id").agg(F.min("day").alias("_first_day")).withColumn("_one", F.lit(1))
     spans = spans.join(F.broadcast(last_day), "_one").drop("_one")
     calendar = spans.select("merchant_id", F.explode(F.sequence("_first_day", "_last_day")).alias("day"))
@@ -522,7 +524,7 @@ def _marts_sql() -> dict[str, str]:
     sql["merchant_volume_anomalies"] = (
         f"WITH d AS (SELECT merchant_id, event_date AS day, coalesce(sum(gross_usd_minor), 0) AS settled_usd "
         f"FROM ({fwi}) WHERE payment_status = 'settled' AND merchant_id IS NOT NULL AND event_date IS NOT NULL "
-        f"GROUP BY ALL), last AS (SELECT max(day) AS last_day FROM d), "
+        f"GROUP BY ALL), last AS (SELECT max(event_date) AS last_day FROM ({fwi}) WHERE payment_status = 'settled'), "
         f"s AS (SELECT m.merchant_id, CAST(g.day AS DATE) AS day FROM (SELECT merchant_id, min(day) AS first_day "
         f"FROM d GROUP BY ALL) m, last, LATERAL generate_series(m.first_day, last.last_day, INTERVAL 1 DAY) g(day)), "
         f"series AS (SELECT s.merchant_id, s.day, coalesce(d.settled_usd, 0) AS settled_usd FROM s LEFT JOIN d "
