@@ -203,3 +203,13 @@ def test_cli_runs_a_job(spark, scratch, small_dir):
     assert "daily_payment_totals" in cli.jobs()
     assert cli.main(["daily_payment_totals", small_dir, out]) == 0
     assert spark.read.parquet(out).count() == queries.daily_payment_totals(spark, small_dir).count()
+
+
+def test_cli_lists_jobs_and_rejects_unknown(capsys):
+    from paylake import cli
+
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "stage_payment_events:" in listed and "mart_daily_portfolio:" in listed
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", "root", "out"])
