@@ -12,10 +12,13 @@ that is stated twice is reported once, with the number of times.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.text import full_text, let
+from paylake.llm.text import full_text, once
 
 # Identifier -> wording of one sentence of a public licence text or notice.
 SENTENCES = {
@@ -51,6 +54,9 @@ SENTENCES = {
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
 }
 
+# Every known sentence has one of these; a text with none of them is not cut into sentences.
+CUES = ("licen", "software", "copyright", "warrant", "redistribut")
+
 # Licence -> sentences in order. Earlier rules win.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -91,29 +97,25 @@ def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
             F.get(names, F.array_position(known, F.xxhash64(normalised(s))).cast("int"))).otherwise("")))
 
 
-def scan_licences(docs: DataFrame, text: str = "text", rules=RULES, sentences: dict[str, str] = SENTENCES) -> DataFrame:
+def scan_licences(docs: DataFrame, text: str = "text", rules=RULES, sentences: dict[str, str] = SENTENCES,
+                  cues: tuple[str, ...] = CUES) -> DataFrame:
     """Every input row with ``licence_sentences`` (identifiers) and ``licences`` (name and times stated, by rule order)."""
-    joined = F.concat(F.lit("|"), F.array_join(F.col("__ids"), "|"), F.lit("|"))
-
-    def match(sequence: Column) -> Column:
-        # Each rule counts its sequence in what earlier rules left, then takes it out.
-        def apply(left: Column, found: list[Column], rest) -> Column:
-            if not rest:
-                return F.array_compact(F.array(*found))
-            (name, ids), *rest = rest
-            wanted = "|" + "||".join(ids) + "|"
-            return let(
-                F.struct(left.alias("before"), F.replace(left, F.lit(wanted), F.lit("|")).alias("after")),
-                lambda step: apply(step.after, [*found, F.when(
-                    F.length(step.before) > F.length(step.after),
-                    F.struct(F.lit(name).alias("licence"), F.floor(
-                        (F.length(step.before) - F.length(step.after)) / (len(wanted) - 1)).alias("times")))], rest))
-
-        return apply(sequence, [], list(rules))
-
-    doubled = F.replace(joined, F.lit("|"), F.lit("||"))
-    return (docs.withColumn("__ids", sentence_ids(F.col(text), sentences))
+    stated = "array<struct<licence:string,times:int>>"
+    table = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit("|" + "||".join(ids) + "|").alias("wanted")) for name, ids in rules])
+    # "|a||b||c|": a rule's sequence is a substring, and taking it out leaves a bar between what stood around it.
+    sequence = F.concat(F.lit("|"), F.array_join("__ids", "||"), F.lit("|"))
+
+    def match(state: Column, rule: Column) -> Column:
+        rest = F.replace(state.left, rule.wanted, F.lit("|"))
+        times = ((F.length(state.left) - F.length(rest)) / (F.length(rule.wanted) - 1)).cast("int")
+        return F.when(F.contains(state.left, rule.wanted), F.struct(
+            rest.alias("left"), F.concat(state.found, F.array(F.struct(rule.licence.alias("licence"), times.alias("times")))).alias("found"))
+        ).otherwise(state)
+
+    matched = F.aggregate(table, F.struct(sequence.alias("left"), F.array().cast(stated).alias("found")), match, lambda state: state.found)
+    hinted = reduce(or_, [F.contains(F.lower(full_text(F.col(text))), F.lit(cue)) for cue in cues])
+    ids = F.when(hinted, sentence_ids(F.col(text), sentences)).otherwise(F.array().cast("array<string>"))
+    return (docs.withColumn("__ids", once(ids))
             .withColumn("licence_sentences", F.array_remove("__ids", ""))
-            .withColumn("licences", F.when(F.size("licence_sentences") == 0, F.array().cast(
-                "array<struct<licence:string,times:bigint>>")).otherwise(match(doubled)))
+            .withColumn("licences", F.when(F.size("licence_sentences") == 0, F.array().cast(stated)).otherwise(matched))
             .drop("__ids"))

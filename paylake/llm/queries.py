@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import fingerprints, licences, mixing, quality
+from paylake.llm import fingerprints, licences, mixing, quality, secrets, toxicity
 from paylake.session import prepare
 
 
@@ -36,3 +36,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def licence_findings(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document states, with the licence sentences found."""
     return licences.scan_licences(table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Every secret candidate of the documents with its chance of being real; values are shown as digests."""
+    found = secrets.scan_secrets(table(spark, root, "documents"))
+    return found.select("doc_id", "position", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
+                        "score", "is_secret")
+
+
+def _remainder(of: int) -> Column:
+    """crc32 of the document's id as text, modulo ``of``: a fixed split of the documents."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % of
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents takes no part in training."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    labels = table(spark, root, "labels").select("doc_id", "toxic")
+    learned = docs.where(_remainder(3) != 1).join(labels, "doc_id")
+    model = toxicity.fit(learned)
+    scored = toxicity.score(docs.withColumn("held_out", _remainder(3) == 1), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+                         toxicity.flagged(F.col("score"), F.col("lang"), model).alias("flagged"))
