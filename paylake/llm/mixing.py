@@ -145,3 +145,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     return rated.join(extra, "doc", "left").select(
         "doc_id", "source", "text_hash", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.floor("rate") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("int").alias("copies"))
+
+
+def take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
+         seed: int = 7) -> DataFrame:
+    """The mixed documents themselves: each input row as many times as the mix takes it."""
+    keys = ["doc_id", "source", "text_hash"]
+    copies = mix(docs, weights, share, most, seed).groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.sum("copies").alias("__copies"), F.count("*").alias("__rows"))
+    hashed = docs.withColumn("__hash", F.xxhash64(full_text(F.col("text"))))
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & F.col("source").eqNullSafe(F.col("__source")) & (F.col("__hash") == F.col("__text_hash"))
+    # Equal rows share their copies evenly.
+    number = F.row_number().over(Window.partitionBy("__doc_id", "__source", "__text_hash").orderBy("__hash"))
+    times = F.floor(F.col("__copies") / F.col("__rows")) + (number <= F.col("__copies") % F.col("__rows")).cast("int")
+    return (hashed.join(copies, same).withColumn("__times", times.cast("int"))
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(True), F.col("__times")))).select(docs.columns))

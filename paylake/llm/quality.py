@@ -139,3 +139,9 @@ def apply_rules(docs: DataFrame, text: str = "text", thresholds: tuple[Threshold
 def accepted() -> Column:
     """True for rows of ``apply_rules`` that break no rule."""
     return (F.size("base_failures") == 0) & (F.size("failures") == 0)
+
+
+def keep_accepted(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The input rows that break no rule, with their own columns only."""
+    judged = apply_rules(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
+    return judged.where(accepted()).select("row.*")

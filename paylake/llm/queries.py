@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import fingerprints, licences, mixing, quality, secrets, toxicity
+from paylake.llm import bpe, fingerprints, language_model, licences, mixing, near_dups, quality, secrets, token_counts, toxicity
 from paylake.session import prepare
 
 
@@ -59,3 +59,28 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(docs.withColumn("held_out", _remainder(3) == 1), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
                          toxicity.flagged(F.col("score"), F.col("lang"), model).alias("flagged"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the text decoded from them, as digests."""
+    coded = bpe.decode(bpe.encode(table(spark, root, "documents").select("doc_id", "text")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long")))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one to keep."""
+    return near_dups.find_groups(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a word model learned from nine tenths of them."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs.withColumn("held_out", _remainder(10) == 0))
