@@ -1,11 +1,10 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
-
-Each round is two joins and two grouped minimums over the edge list: every card
-takes the smallest label among its devices and itself, every device the smallest
-label among its cards. Partial aggregation keeps hot devices cheap. The loop stops
-when a round changes no label; the edge and label tables are checkpointed to the
-shared checkpoint folder every few rounds, so lineage stays short and a lost
-executor recomputes only from the last checkpoint.
+"""Connected components by alternating stars.
+
+Every round points each node's larger neighbours at its smallest neighbour, then does the same for
+its smaller neighbours. Chains fold together instead of passing a label along link by link, so the
+number of rounds grows with the logarithm of a component's size, not with its longest chain. The loop ends
+when a round changes no link; nothing else ends it. Links are checkpointed to the shared checkpoint folder
+each round, so lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -16,27 +15,46 @@ from pyspark.sql import functions as F
 from paylake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Label every ``left`` node with the smallest ``left`` value of its component.
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    smallest = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("root"))
+    larger = both.where("low > high").join(smallest, "high")
+    return larger.select(F.col("low").alias("high"), F.col("root").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+    others = links.join(smallest, "high").where("low != root").select(F.col("low").alias("high"), F.col("root").alias("low"))
+    return others.unionByName(smallest.select("high", F.col("root").alias("low"))).distinct()
+
+
+def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, label) for every node of a link between two different nodes; the label is the smallest node it reaches.
+
+    Both columns have one type. Links with a NULL end are ignored.
+    """
+    checkpoint_root(links.sparkSession)
+    current = links.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).distinct().checkpoint(eager=True)
+    state = None
+    while True:
+        seen = current.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
+        if seen == state:
+            return current.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(
+                current.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct())
+        state = seen
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every ``left`` node of a two-sided graph with the smallest ``left`` value of its component.
 
-    ``edges`` holds (left, right) pairs, both non-NULL. Returns (left, right, label)
-    for every distinct edge.
+    ``edges`` holds (left, right) pairs, both non-NULL. Returns (left, right, label) for every distinct edge.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
-    labels = links.groupBy("l").agg(F.col("l").alias("label")).select("l", "label")
-    for round_no in range(1, max_rounds + 1):
-        right_labels = links.join(labels, "l").groupBy("r").agg(F.min("label").alias("r_label"))
-        proposed = links.join(right_labels, "r").groupBy("l").agg(F.min("r_label").alias("proposed"))
-        updated = labels.join(proposed, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "l").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return links.join(labels, "l").select(F.col("l").alias(left), F.col("r").alias(right), "label")
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(left, right).distinct().checkpoint(eager=True)
+    # All left nodes of one right node belong together: linking each to the smallest says so.
+    hubs = links.groupBy(right).agg(F.min(left).alias("hub"))
+    labels = component_labels(links.join(hubs, right), left, "hub")
+    return links.join(labels.withColumnRenamed("node", left), left, "left").select(
+        left, right, F.coalesce("label", left).alias("label"))
