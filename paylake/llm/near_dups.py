@@ -10,8 +10,9 @@
 4. What is left is compared on the full shingle sets.
 
 Pairs within a bucket are not listed. Each member is compared with the bucket's smallest one first, which
-joins groups of copies with one comparison each. Only where members of a bucket are still in different
-groups are those outside the largest group compared with the others.
+joins groups of copies with one comparison each. Where members of a bucket are still in different groups, those
+outside the largest group try single members of it, the most similar sketch first. Only what finds no link that
+way is compared with the whole bucket.
 
 Defined cases: a NULL text, or one without words, has an empty set and is linked with nothing. A text with
 fewer words than a shingle is one shingle. Rows that repeat a doc_id count as one document; a row without a
@@ -139,10 +140,13 @@ def shingle_sets(docs: DataFrame, text: str = "text", s: Settings = Settings())
     return hashed.mapInArrow(as_sets, f"doc_id {dict(docs.dtypes)['doc_id']}, shingles array<bigint>")
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    return sum((F.bit_count(F.get(a.sketch, F.lit(i)).bitwiseXOR(F.get(b.sketch, F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
+
+
 def _alike(a: Column, b: Column, s: Settings) -> Column:
     """Whether two (n, sketch) structs may belong to similar sets."""
-    differing = sum((F.bit_count(F.get(a.sketch, F.lit(i)).bitwiseXOR(F.get(b.sketch, F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
-    return (F.least(a.n, b.n) * 100 >= F.greatest(a.n, b.n) * s.percent) & (differing <= s.most_differing_bits)
+    return (F.least(a.n, b.n) * 100 >= F.greatest(a.n, b.n) * s.percent) & (_differing_bits(a, b) <= s.most_differing_bits)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, text: str, s: Settings) -> DataFrame:
@@ -173,18 +177,36 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -
 
     to_hub = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = confirmed(plausible(to_hub), docs, text, s).checkpoint(eager=True)
-    groups = component_labels(links, "a", "b")
 
-    # Buckets whose members are still in several groups: compare those outside the largest group with the rest.
-    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    sizes = grouped.groupBy("bucket", "label").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    open_members = grouped.join(mixed, "bucket").join(about, "node").select("bucket", "node", "label", "main", "about").checkpoint(eager=True)
+    def still_open(groups: DataFrame) -> DataFrame:
+        """Members of the buckets that hold several groups, with their group and the bucket's largest one."""
+        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+        sizes = grouped.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+        mixed = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels"))
+        return grouped.join(mixed.where("labels > 1"), "bucket").join(about, "node").select(
+            "bucket", "node", "label", "main", "about").checkpoint(eager=True)
+
+    # Members outside their bucket's largest group try one of its members: of all their buckets, the one with the
+    # most similar sketch. That goes on, with other members, as long as it finds links.
+    attempt = 0
+    while True:
+        open_members = still_open(component_labels(links, "a", "b"))
+        guides = open_members.where("label = main").groupBy("bucket").agg(
+            F.min_by(F.struct("node", "about"), F.xxhash64("node", F.lit(attempt))).alias("guide"))
+        tried = open_members.where("label != main").join(guides, "bucket").where(_alike(F.col("about"), F.col("guide.about"), s))
+        best = tried.groupBy(F.col("node").alias("a")).agg(
+            F.min_by("guide.node", F.struct(_differing_bits(F.col("about"), F.col("guide.about")), "guide.node")).alias("b"))
+        found = confirmed(best, docs, text, s).checkpoint(eager=True)
+        if found.isEmpty():
+            break
+        links, attempt = links.unionByName(found), attempt + 1
+
+    # What is still apart is compared with every plausible member of its buckets.
     probes, others = open_members.where("label != main").alias("p"), open_members.alias("o")
     once = (F.col("o.label") == F.col("o.main")) | (F.col("p.node") > F.col("o.node"))
     pairs = probes.join(others, (F.col("p.bucket") == F.col("o.bucket")) & (F.col("p.label") != F.col("o.label")) & once
                         & _alike(F.col("p.about"), F.col("o.about"), s)).select(F.col("p.node").alias("a"), F.col("o.node").alias("b"))
-    more = confirmed(pairs.distinct().join(links.select(F.col("a"), F.col("b")), ["a", "b"], "left_anti"), docs, text, s)
+    more = confirmed(pairs, docs, text, s)
     final = component_labels(links.unionByName(more), "a", "b")
 
     by_class = classes.select("set_key", "node").join(final, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
