@@ -105,7 +105,7 @@ def record_attempt(spark: SparkSession, path: str, rows: DataFrame, attempt: dic
         record.update(status="SUCCESS", row_count=observation.get["row_count"], error_message=None)
         failure = None
     except Exception as exc:
-        record.update(status="FAILED", row_count=None, error_message=str(exc)[:1000])
+        record.update(status="FAILED", row_count=None, error_message=str(exc))
         failure = exc
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     record.setdefault("finished_at", finished)

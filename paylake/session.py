@@ -27,8 +27,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is created and
-    registered as the checkpoint directory.
+    When a local session names none, a fresh folder is created and registered as the
+    checkpoint directory. On a cluster that would be one machine's disk, so it is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="paylake-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")

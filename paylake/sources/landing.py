@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ DELIVERY_NAME = r"([^/]+)/([^/]+)\.ndjson$"
 # Batch ids become directory names: letters, digits, underscore, dash and dot, not starting with a dot.
 BATCH_ID_PATTERN = r"^[A-Za-z0-9_\-][A-Za-z0-9_.\-]*$"
 MAX_ROWS_PER_FILE = 100_000
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 BOM = "﻿"
 
 
@@ -72,7 +74,7 @@ def envelope_lines(lines: DataFrame, loaded_at: str | dt.datetime) -> DataFrame:
     """
     loaded = _instant(loaded_at)
     loaded_text = format_iso(F.lit(loaded))
-    text = F.trim(F.regexp_replace(F.col("line"), f"^{BOM}", ""))
+    text = F.btrim(F.regexp_replace(F.col("line"), f"^{BOM}", ""), F.lit(WHITE_SPACE))
     prepared = lines.where(valid_delivery(F.col("file_name"))).select(
         delivery_feed(F.col("file_name")).alias("source_endpoint"),
         delivery_batch(F.col("file_name")).alias("ingestion_batch_id"),
@@ -80,10 +82,13 @@ def envelope_lines(lines: DataFrame, loaded_at: str | dt.datetime) -> DataFrame:
         text.alias("_text"),
     ).where(F.length("_text") > 0)
     fields = ["event_ts", "updated_at", "arrived_at", "payload_hash"]
-    parsed = prepared.select(
+    # JSON functions stop after the first value of a line. A line that holds more than one record, or text
+    # behind it, is no record: as the content of an array it has another length than 1, or none.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+    parsed = prepared.withColumn("_record", F.when(whole, F.col("_text"))).select(
         "*",
-        F.json_object_keys("_text").alias("_keys"),
-        F.json_tuple("_text", *fields).alias(*[f"_r_{f}" for f in fields]),
+        F.json_object_keys("_record").alias("_keys"),
+        F.json_tuple("_record", *fields).alias(*[f"_r_{f}" for f in fields]),
     )
     is_object = F.col("_keys").isNotNull()
     has_error = F.coalesce(F.array_contains("_keys", F.lit("error")), F.lit(False))
@@ -147,10 +152,19 @@ def batch_dir(lake_root: str, feed_name: str, batch_id: str) -> str:
     return f"{feed_root(lake_root, feed_name)}/ingestion_batch_id={batch_id}"
 
 
-def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str,
-                  max_rows_per_file: int = MAX_ROWS_PER_FILE) -> list[tuple[str, str]]:
+def delivered_batches(lines: DataFrame) -> list[tuple[str, str]]:
+    """(feed, batch) of every valid delivery file among the lines, whatever the lines hold."""
+    name = F.col("file_name")
+    rows = lines.where(valid_delivery(name)).select(delivery_feed(name).alias("f"), delivery_batch(name).alias("b")).distinct()
+    return [(r.f, r.b) for r in rows.collect()]
+
+
+def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str, max_rows_per_file: int = MAX_ROWS_PER_FILE,
+                  delivered: Sequence[tuple[str, str]] = ()) -> list[tuple[str, str]]:
     """Write envelope rows and replace each (feed, batch) they contain as a whole.
 
+    ``delivered`` names batches that are replaced even if they have no rows any more.
+
     The rows are written once, partitioned by feed, batch, date and hour, into a
     hidden staging folder of this run. Only after that write succeeds is each batch
     directory swapped in: the old one is moved aside into the hidden
@@ -165,7 +179,8 @@ def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str,
     replaced_root = f"{lake_root}/_replaced/{run}"
     (
         envelope.withColumn("_feed", F.col("source_endpoint"))
-        .repartition("_feed", "ingestion_batch_id", "partition_date", "partition_hour")
+        # Rows of one hour folder come together, but a large folder is still written by several tasks.
+        .hint("rebalance", "_feed", "ingestion_batch_id", "partition_date", "partition_hour")
         .write.mode("error")
         .option("compression", "zstd")
         .option("maxRecordsPerFile", max_rows_per_file)
@@ -184,6 +199,11 @@ def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str,
                 _rename(spark, target, f"{replaced_root}/{feed_name}/{part}")
             _rename(spark, f"{staging}/{feed_dir}/{part}", target)
             replaced.append((feed_name, batch_id))
+    for feed_name, batch_id in sorted(set(delivered) - set(replaced)):
+        target = batch_dir(lake_root, feed_name, batch_id)
+        if path_exists(spark, target):
+            _rename(spark, target, f"{replaced_root}/{feed_name}/ingestion_batch_id={batch_id}")
+        replaced.append((feed_name, batch_id))
     _delete(spark, staging)
     return replaced
 
@@ -227,9 +247,12 @@ def land(spark: SparkSession, lines: DataFrame, lake_root: str, loaded_at: str |
     from paylake.plans.observability import lake_batch_counts
 
     envelope = envelope_lines(lines, loaded_at)
-    replaced = write_batches(spark, envelope, lake_root, max_rows_per_file)
+    replaced = write_batches(spark, envelope, lake_root, max_rows_per_file, delivered_batches(lines))
     if replaced:
-        write_manifests(lake_batch_counts(envelope), lake_root)
+        counts = lake_batch_counts(envelope)
+        batches = spark.createDataFrame(replaced, "source_endpoint string, ingestion_batch_id string")
+        # A batch that is empty now gets a manifest of zeros.
+        write_manifests(batches.join(counts, ["source_endpoint", "ingestion_batch_id"], "left").na.fill(0).select(counts.columns), lake_root)
     return replaced
 
 

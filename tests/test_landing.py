@@ -101,3 +101,22 @@ def test_chunk_cap_splits_files(spark, scratch):
     landing.write_batches(spark, env, lake, max_rows_per_file=10)
     stats = landing.batch_file_stats(spark, lake).collect()
     assert stats[0].file_count == 3 and stats[0].rows == 25
+
+
+def test_joined_records_and_trailing_text_are_quarantined_whole(spark):
+    record = '{"customer_id": "CUST_1", "updated_at": "2026-10-01T00:00:00Z"}'
+    lines = [record, record + record, record + " trailing", "\t", "\r", "  "]
+    frame = spark.createDataFrame([("landing/customers/b9.ndjson", x) for x in lines], "file_name string, line string")
+    rows = {r.raw_payload: r.load_status for r in landing.envelope_lines(frame, LOADED).collect()}
+    assert len(rows) == 3
+    assert rows[record + record] == rows[record + " trailing"] == "QUARANTINED"
+
+
+def test_an_empty_redelivery_empties_its_batch(spark, scratch):
+    lake = f"{scratch}/lake"
+    landing.land(spark, _lines(spark, _batch("customers", "b1", 4) + _batch("customers", "b2", 2)), lake, LOADED)
+    blank = spark.createDataFrame([("landing/customers/b1.ndjson", " ")], "file_name string, line string")
+    landing.land(spark, blank, lake, LOADED)
+    assert {r.ingestion_batch_id for r in landing.read_lake_feed(spark, lake, "customers").collect()} == {"b2"}
+    manifest = spark.read.json(f"{lake}/_manifests/_feed=customers/_batch=b1").first().asDict()
+    assert not any(v for v in manifest.values() if isinstance(v, int))
