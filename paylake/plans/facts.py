@@ -106,6 +106,26 @@ def _dimension_key(df: DataFrame, entity: DataFrame, key: str, alias: str) -> Da
                          F.when(F.col(f"_{alias}").isNotNull(), surrogate_key(key)).alias(alias))
 
 
+def measured_events(usd_events: DataFrame) -> DataFrame:
+    """One row per staged event with its ids, date, gross, fee and net in local and USD.
+
+    Marts that need no dimension key start here, so they join no dimension.
+    """
+    return usd_events.select(
+        "payment_event_id", "payment_id", "payment_status", "currency_code", "event_date",
+        F.col("amount_minor").alias("gross_minor"), "fee_minor",
+        (F.col("amount_minor") - F.col("fee_minor")).alias("net_minor"),
+        F.col("amount_usd_minor").alias("gross_usd_minor"), "fee_usd_minor",
+        (F.col("amount_usd_minor") - F.col("fee_usd_minor")).alias("net_usd_minor"),
+        "fx_missing", "customer_id", "account_id", "card_id", "merchant_id", "country_code", "event_ts",
+    )
+
+
+def with_merchant_key(events: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The events with the dimension key of their merchant, NULL if the merchant is unknown."""
+    return _dimension_key(events, merchants, "merchant_id", "merchant_key")
+
+
 def fct_payment_events(usd_events: DataFrame, customers: DataFrame, accounts: DataFrame,
                        cards: DataFrame, merchants: DataFrame, keep_ids: bool = False) -> DataFrame:
     """One row per staged event: dimension keys, date, gross, fee and net in local and USD.

@@ -135,6 +135,10 @@ class Models:
         return facts.enrich_payment_events(self.stage_payment_events, self.stage_customers, self.stage_accounts,
                                            self.stage_cards, self.stage_merchants)
 
+    @cached_property
+    def measured_events(self) -> DataFrame:
+        return facts.measured_events(self.usd_events)
+
     @cached_property
     def facts_with_ids(self) -> DataFrame:
         """The payment event fact plus the event's natural ids, country and time."""
@@ -148,7 +152,8 @@ class Models:
 
     @cached_property
     def fct_settlements(self) -> DataFrame:
-        return facts.fct_settlements(self.facts_with_ids, self.payment_lifecycle)
+        return facts.fct_settlements(facts.with_merchant_key(self.measured_events, self.stage_merchants),
+                                     self.payment_lifecycle)
 
     @cached_property
     def fct_chargebacks(self) -> DataFrame:
@@ -157,5 +162,5 @@ class Models:
     # Marts ---------------------------------------------------------------------------
     @cached_property
     def mart_fraud_features(self) -> DataFrame:
-        return marts.mart_fraud_features(self.facts_with_ids, self.stage_customers, self.stage_risk_events,
+        return marts.mart_fraud_features(self.measured_events, self.stage_customers, self.stage_risk_events,
                                          self.stage_chargebacks)

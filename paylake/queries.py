@@ -162,7 +162,7 @@ def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
 def merchant_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly USD statement per merchant."""
     m = Models(spark, root)
-    return marts.merchant_monthly_statement(m.facts_with_ids, m.fct_chargebacks)
+    return marts.merchant_monthly_statement(m.measured_events, m.fct_chargebacks)
 
 
 def merchant_chargeback_ratio(spark: SparkSession, root: str) -> DataFrame:
@@ -173,37 +173,37 @@ def merchant_chargeback_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def top_merchants_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """Each month's top ten merchants by settled USD volume."""
-    return marts.top_merchants_by_volume(Models(spark, root).facts_with_ids)
+    return marts.top_merchants_by_volume(Models(spark, root).measured_events)
 
 
 def fee_take_rate_by_tier(spark: SparkSession, root: str) -> DataFrame:
     """Fee take rate on settled USD volume by pricing tier and category code."""
     m = Models(spark, root)
-    return marts.fee_take_rate_by_tier(m.facts_with_ids, m.stage_merchants)
+    return marts.fee_take_rate_by_tier(m.measured_events, m.stage_merchants)
 
 
 def merchant_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Merchant days more than three standard deviations above the trailing 28-day mean."""
-    return marts.merchant_volume_anomalies(Models(spark, root).facts_with_ids)
+    return marts.merchant_volume_anomalies(Models(spark, root).measured_events)
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per customer."""
     m = Models(spark, root)
-    return marts.customer_360(m.stage_customers, m.stage_accounts, m.stage_cards, m.facts_with_ids,
+    return marts.customer_360(m.stage_customers, m.stage_accounts, m.stage_cards, m.measured_events,
                               m.stage_chargebacks)
 
 
 def account_product_mix(spark: SparkSession, root: str) -> DataFrame:
     """Accounts, customers, cards and settled volume by product and status."""
     m = Models(spark, root)
-    return marts.account_product_mix(m.stage_accounts, m.stage_cards, m.facts_with_ids)
+    return marts.account_product_mix(m.stage_accounts, m.stage_cards, m.measured_events)
 
 
 def cross_border_volume(spark: SparkSession, root: str) -> DataFrame:
     """Settled cross-border volume per corridor."""
     m = Models(spark, root)
-    return marts.cross_border_volume(m.facts_with_ids, m.stage_customers)
+    return marts.cross_border_volume(m.measured_events, m.stage_customers)
 
 
 def payment_status_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -517,4 +517,4 @@ def chargeback_outcomes_by_reason(spark: SparkSession, root: str) -> DataFrame:
 def settlement_latency_by_merchant(spark: SparkSession, root: str) -> DataFrame:
     """Median and 95th percentile seconds from authorisation to settlement per merchant and week."""
     m = Models(spark, root)
-    return marts.settlement_latency_by_merchant(m.fct_settlements, m.facts_with_ids)
+    return marts.settlement_latency_by_merchant(m.fct_settlements, m.measured_events)

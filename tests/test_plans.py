@@ -47,3 +47,12 @@ def test_hot_keys_are_split_by_time_buckets(spark, small_dir):
     assert re.search(r"(HashJoin|SortMergeJoin) \[[^\]]*bucket#\d+", pairs)
     sessions = _plan(queries.device_sessions(spark, small_dir))
     assert re.search(r"hashpartitioning\(device_id#\d+, _b#\d+", sessions)
+
+
+def test_merchant_marts_scan_only_payments_and_rates(spark, small_dir):
+    from paylake import queries
+
+    for job in (queries.top_merchants_by_volume, queries.merchant_volume_anomalies):
+        files = " ".join(job(spark, small_dir).inputFiles())
+        assert "payment_events_raw" in files
+        assert not any(f"{table}_raw" in files for table in ("customers", "accounts", "cards"))
