@@ -12,7 +12,7 @@
 Pairs within a bucket are not listed. Each member is compared with the bucket's smallest one first, which
 joins groups of copies with one comparison each. Where members of a bucket are still in different groups, those
 outside the largest group try single members of it, the most similar sketch first. Only what finds no link that
-way is compared with the whole bucket.
+way is compared with the whole bucket, block by block.
 
 Defined cases: a NULL text, or one without words, has an empty set and is linked with nothing. A text with
 fewer words than a shingle is one shingle. Rows that repeat a doc_id count as one document; a row without a
@@ -159,6 +159,67 @@ def confirmed(pairs: DataFrame, docs: DataFrame, text: str, s: Settings) -> Data
     return shared.where(F.col("shared") * 100 >= (F.size("a_set") + F.size("b_set") - F.col("shared")) * s.percent).select("a", "b")
 
 
+def _shared_shingles(rows: list[np.ndarray], columns: list[np.ndarray], at_once: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``rows`` shares with each of ``columns``."""
+    both = [*rows, *columns]
+    _, place, uses = np.unique(np.concatenate(both), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(both)), [len(x) for x in both])
+    several = uses[place] > 1
+    place, owner = np.unique(place[several], return_inverse=True)[1], owner[several]
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    shared = np.zeros((len(rows), len(columns)), np.float32)
+    for first in range(0, int(place[-1]) + 1 if len(place) else 0, at_once):
+        part = slice(*np.searchsorted(place, [first, first + at_once]))
+        holds = np.zeros((len(both), at_once), np.float32)
+        holds[owner[part], place[part] - first] = 1
+        shared += holds[:len(rows)] @ holds[len(rows):].T
+    return shared.astype(np.int64)
+
+
+def _joining(linked: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those of the links (row, column) that join two groups; ``labels`` has the groups of rows, then of columns."""
+    group = np.unique(labels, return_inverse=True)[1]
+    for row in np.flatnonzero(linked.any(axis=1)):
+        columns = np.flatnonzero(linked[row])
+        met, at = np.unique(group[len(linked) + columns], return_index=True)
+        yield from ((row, column) for column in columns[at[met != group[row]]])
+        group[np.isin(group, met)] = group[row]
+
+
+def links_in_blocks(members: DataFrame, docs: DataFrame, text: str, s: Settings, block_sets: int = 1000,
+                    block_shingles: int = 1_000_000) -> DataFrame:
+    """(a, b) links on full sets that join all groups with a link between them in some bucket.
+
+    ``members`` has (bucket, node, label, n): the members of each bucket, their groups and set sizes. A bucket is cut
+    into blocks of bounded size. Each task compares two blocks, so sets travel once per block and not once per pair.
+    """
+    members = members.checkpoint(eager=True)
+    blocks = members.groupBy("bucket").agg(
+        F.greatest(F.ceil(F.count("*") / block_sets), F.ceil(F.sum("n") / block_shingles)).cast("int").alias("blocks"))
+    sets = shingle_sets(docs.select("doc_id", text).join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), text, s)
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (members.join(blocks, "bucket").withColumn("block", block)
+             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", "node", "label", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+             .join(sets.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), "node"))
+    kind = dict(docs.dtypes)["doc_id"]
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        block, node = table.column("block").to_numpy(), table.column("node").combine_chunks()
+        found = [np.asarray(x.values) for x in table.column("shingles")]
+        rows, columns = (np.flatnonzero(block == side.as_py()) for side in key[1:])
+        shared = _shared_shingles([found[i] for i in rows], [found[i] for i in columns]) if len(rows) and len(columns) else np.zeros((0, 0))
+        size = np.array([len(x) for x in found], np.int64)
+        linked = shared * 100 >= (size[rows][:, None] + size[columns] - shared) * s.percent if shared.size else shared > 0
+        labels = table.column("label").to_numpy()
+        pairs = [(rows[i], columns[j]) for i, j in _joining(linked, np.concatenate([labels[rows], labels[columns]]))] if shared.size else []
+        a, b = (pa.array([pair[side] for pair in pairs], pa.int64()) for side in (0, 1))
+        return pa.table({"a": node.take(a), "b": node.take(b)})
+
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row; the smallest doc_id of a group is its id and is kept."""
     checkpoint_root(docs.sparkSession)
@@ -201,12 +262,11 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -
             break
         links, attempt = links.unionByName(found), attempt + 1
 
-    # What is still apart is compared with every plausible member of its buckets.
-    probes, others = open_members.where("label != main").alias("p"), open_members.alias("o")
-    once = (F.col("o.label") == F.col("o.main")) | (F.col("p.node") > F.col("o.node"))
-    pairs = probes.join(others, (F.col("p.bucket") == F.col("o.bucket")) & (F.col("p.label") != F.col("o.label")) & once
-                        & _alike(F.col("p.about"), F.col("o.about"), s)).select(F.col("p.node").alias("a"), F.col("o.node").alias("b"))
-    more = confirmed(pairs, docs, text, s)
+    # What is still apart is compared with all of its buckets, in blocks.
+    this, other = open_members.alias("this"), open_members.select("bucket", "label", "about").alias("other")
+    apart = this.join(other, (F.col("this.bucket") == F.col("other.bucket")) & (F.col("this.label") != F.col("other.label"))
+                      & _alike(F.col("this.about"), F.col("other.about"), s), "left_semi").select("bucket", "node", "label", "about.n")
+    more = links_in_blocks(apart, docs, text, s)
     final = component_labels(links.unionByName(more), "a", "b")
 
     by_class = classes.select("set_key", "node").join(final, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))

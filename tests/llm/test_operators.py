@@ -151,6 +151,26 @@ def test_near_duplicate_groups_match_all_pairs(odd_docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_links_in_blocks_join_the_same_groups_as_all_pairs(spark):
+    words = made_up_texts(1, seed=3)[0].split()[:60]
+    texts = {i: " ".join([*words[:60 - i % 9 * 2], *[f"own{i % 12}x{k}" for k in range(i % 9 * 2)]]) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(56)} for i, t in texts.items()}
+    members = spark.createDataFrame([(7, i, i // 2, 56) for i in texts], "bucket bigint, node bigint, label bigint, n bigint")
+
+    def groups(pairs):
+        group = {i: i // 2 for i in texts}
+        for a, b in pairs:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {i: new if g == old else g for i, g in group.items()}
+        return group
+
+    alike = {(a, b) for a in texts for b in texts if a != b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    for block_sets in (7, 1000):
+        found = {(r.a, r.b) for r in near_dups.links_in_blocks(members, docs, "text", near_dups.Settings(), block_sets).collect()}
+        assert found <= alike and groups(found) == groups(alike) and len(set(groups(found).values())) > 1
+
+
 def test_language_model_scores_match_a_plain_model(odd_docs):
     docs = odd_docs.dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 4 == 0)
     texts = {r.doc_id: (bool(r.held_out), [*re.findall(WORD, lowered(r.text)), 0]) for r in docs.collect()}
