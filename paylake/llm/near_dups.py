@@ -11,8 +11,8 @@
 
 Pairs within a bucket are not listed. Each member is compared with the bucket's smallest one first, which
 joins groups of copies with one comparison each. Where members of a bucket are still in different groups, those
-outside the largest group try single members of it, the most similar sketch first. Only what finds no link that
-way is compared with the whole bucket, block by block.
+outside the largest group try single members of it, the most similar sketch first, as long as that links many.
+What is then still apart is compared with the whole bucket, block by block.
 
 Defined cases: a NULL text, or one without words, has an empty set and is linked with nothing. A text with
 fewer words than a shingle is one shingle. Rows that repeat a doc_id count as one document; a row without a
@@ -35,6 +35,7 @@ from paylake.operators.components import component_labels
 from paylake.session import checkpoint_root
 
 SKETCH_LONGS = 8
+BROADCAST_IDS = 1_000_000  # 16 MB
 
 
 @dataclass(frozen=True)
@@ -129,8 +130,13 @@ def signatures(docs: DataFrame, text: str = "text", s: Settings = Settings(), wo
     return hashed.mapInArrow(signed, f"doc_id {kind}, n_shingles bigint, set_key binary, bands array<bigint>, sketch array<bigint>")
 
 
-def shingle_sets(docs: DataFrame, text: str = "text", s: Settings = Settings()) -> DataFrame:
-    """(doc_id, shingles) with the full set of each document."""
+def shingle_sets(docs: DataFrame, text: str = "text", s: Settings = Settings(), wanted: DataFrame | None = None) -> DataFrame:
+    """(doc_id, shingles) with the full set of each document, or of those whose doc_id is in ``wanted``."""
+    if wanted is not None:
+        # Texts are far larger than ids: as long as the ids fit in a small broadcast, the texts stay where they are.
+        few = dict(wanted.dtypes)["doc_id"] == "bigint" and wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+        docs = docs.select("doc_id", text).join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_shingles(np.asarray(x.values).view(np.uint64), s.shingle).view(np.int64) for x in batch.column("words")]
@@ -152,8 +158,8 @@ def _alike(a: Column, b: Column, s: Settings) -> Column:
 def confirmed(pairs: DataFrame, docs: DataFrame, text: str, s: Settings) -> DataFrame:
     """The (a, b) pairs whose full shingle sets reach the threshold."""
     pairs = pairs.select("a", "b").distinct().checkpoint(eager=True)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = shingle_sets(docs.select("doc_id", text).join(wanted, "doc_id", "left_semi"), text, s)
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint(eager=True)
+    sets = shingle_sets(docs, text, s, wanted)
     left, right = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("a", "b"))
     shared = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("a_set", "b_set")))
     return shared.where(F.col("shared") * 100 >= (F.size("a_set") + F.size("b_set") - F.col("shared")) * s.percent).select("a", "b")
@@ -197,7 +203,7 @@ def links_in_blocks(members: DataFrame, docs: DataFrame, text: str, s: Settings,
     members = members.checkpoint(eager=True)
     blocks = members.groupBy("bucket").agg(
         F.greatest(F.ceil(F.count("*") / block_sets), F.ceil(F.sum("n") / block_shingles)).cast("int").alias("blocks"))
-    sets = shingle_sets(docs.select("doc_id", text).join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), text, s)
+    sets = shingle_sets(docs, text, s, members.select(F.col("node").alias("doc_id")).distinct().checkpoint(eager=True))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (members.join(blocks, "bucket").withColumn("block", block)
              .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -226,7 +232,7 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -
     signed = signatures(docs, text, s).checkpoint(eager=True)
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-        F.struct(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).alias("about"))
+        F.struct(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).alias("about")).checkpoint(eager=True)
     banded = classes.select("node", F.explode("bands").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub != top").select("bucket", "hub")
     members = banded.join(hubs, "bucket").checkpoint(eager=True)
@@ -239,7 +245,7 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -
     to_hub = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = confirmed(plausible(to_hub), docs, text, s).checkpoint(eager=True)
 
-    def still_open(groups: DataFrame) -> DataFrame:
+    def still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
         """Members of the buckets that hold several groups, with their group and the bucket's largest one."""
         grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
         sizes = grouped.groupBy("bucket", "label").agg(F.count("*").alias("size"))
@@ -248,19 +254,19 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -
             "bucket", "node", "label", "main", "about").checkpoint(eager=True)
 
     # Members outside their bucket's largest group try one of its members: of all their buckets, the one with the
-    # most similar sketch. That goes on, with other members, as long as it finds links.
-    attempt = 0
+    # most similar sketch. That goes on, with other members, while it links at least a tenth of them.
+    attempt, open_members = 0, members
     while True:
-        open_members = still_open(component_labels(links, "a", "b"))
+        open_members = still_open(open_members.select("bucket", "node"), component_labels(links, "a", "b"))
         guides = open_members.where("label = main").groupBy("bucket").agg(
             F.min_by(F.struct("node", "about"), F.xxhash64("node", F.lit(attempt))).alias("guide"))
         tried = open_members.where("label != main").join(guides, "bucket").where(_alike(F.col("about"), F.col("guide.about"), s))
         best = tried.groupBy(F.col("node").alias("a")).agg(
             F.min_by("guide.node", F.struct(_differing_bits(F.col("about"), F.col("guide.about")), "guide.node")).alias("b"))
         found = confirmed(best, docs, text, s).checkpoint(eager=True)
-        if found.isEmpty():
-            break
         links, attempt = links.unionByName(found), attempt + 1
+        if found.count() * 10 <= open_members.where("label != main").select("node").distinct().count():
+            break
 
     # What is still apart is compared with all of its buckets, in blocks.
     this, other = open_members.alias("this"), open_members.select("bucket", "label", "about").alias("other")
