@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from paylake.functions import epoch_micros, utc_date
 from paylake.operators.asof import with_usd_rate
 from paylake.operators.asof_history import as_of
+from paylake.operators.references import with_parent_known
 
 MICROS = 1_000_000
 
@@ -85,36 +88,38 @@ def possible_double_charges(stage_events: DataFrame, window_seconds: int = 300)
     )
 
 
-def orphan_event_report(staged: dict[str, DataFrame], lifecycle: DataFrame) -> DataFrame:
-    """Per foreign key, child rows with a key and how many point at nothing."""
-    relations = [
-        ("accounts", "customer_id", staged["customers"], "customer_id"),
-        ("cards", "account_id", staged["accounts"], "account_id"),
-        ("payment_events", "customer_id", staged["customers"], "customer_id"),
-        ("payment_events", "account_id", staged["accounts"], "account_id"),
-        ("payment_events", "card_id", staged["cards"], "card_id"),
-        ("payment_events", "merchant_id", staged["merchants"], "merchant_id"),
-        ("chargebacks", "payment_id", lifecycle, "payment_id"),
-        ("risk_events", "payment_id", lifecycle, "payment_id"),
-    ]
-    parts = []
-    for model, column, parent, parent_key in relations:
-        child = staged[model]
-        keys = parent.select(F.col(parent_key).alias("_parent")).distinct()
-        counted = (
-            child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_parent"), "left")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_parent").isNull(), 1)).alias("orphans"))
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "rows", "orphans")
-        )
-        parts.append(counted)
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.withColumn(
-        "orphan_share",
-        F.when(F.col("rows") != 0, F.col("orphans").cast("double") / F.col("rows").cast("double")),
-    )
+# Staged model, foreign key and what it points at. A payment is known once an event names it.
+RELATIONS = (
+    ("accounts", "customer_id", "customers"), ("cards", "account_id", "accounts"),
+    ("payment_events", "customer_id", "customers"), ("payment_events", "account_id", "accounts"),
+    ("payment_events", "card_id", "cards"), ("payment_events", "merchant_id", "merchants"),
+    ("chargebacks", "payment_id", "payments"), ("risk_events", "payment_id", "payments"),
+)
+PARENT_KEYS = {"customers": ("customers", "customer_id"), "accounts": ("accounts", "account_id"), "cards": ("cards", "card_id"),
+               "merchants": ("merchants", "merchant_id"), "payments": ("payment_events", "payment_id")}
+
+
+def orphan_event_report(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Per foreign key, child rows with a key and how many point at nothing. Each staged model is read once."""
+    def held(model: str) -> DataFrame:
+        """(model, column_name, target, value): the model's foreign keys, and its own keys without a column_name."""
+        entry = lambda column, name, target: F.struct(
+            name.cast("string").alias("column_name"), F.lit(target).alias("target"), F.col(column).alias("value"))
+        entries = [entry(column, F.lit(column), target) for child, column, target in RELATIONS if child == model]
+        entries += [entry(column, F.lit(None), target) for target, (parent, column) in PARENT_KEYS.items() if parent == model]
+        return staged[model].select(F.lit(model).alias("model"), F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+
+    models = sorted({child for child, _, _ in RELATIONS} | {parent for parent, _ in PARENT_KEYS.values()})
+    counted = reduce(DataFrame.unionByName, [held(model) for model in models]).groupBy(
+        "model", "column_name", "target", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = with_parent_known(counted, F.col("column_name").isNull()).where(F.col("column_name").isNotNull()).groupBy(
+        "model", "column_name").agg(F.sum("n").alias("rows"), F.sum(F.when(~F.col("known"), F.col("n"))).alias("orphans"))
+    relations = counted.sparkSession.createDataFrame([r[:2] for r in RELATIONS], "model string, column_name string")
+    none = F.lit(0).cast("bigint")
+    # Eight relations: a bounded, tiny side.
+    return F.broadcast(relations).join(found, ["model", "column_name"], "left").select(
+        "model", "column_name", F.coalesce("rows", none).alias("rows"), F.coalesce("orphans", none).alias("orphans"),
+        (F.coalesce("orphans", none) / F.col("rows")).alias("orphan_share"))
 
 
 def fx_rate_coverage(usd_events: DataFrame, stage_fx: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ relationships along the declared foreign keys: 46 tests over the eight models.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paylake import feeds
+from paylake.operators.references import with_parent_known
 
 NOT_NULL, UNIQUE, ACCEPTED, RELATIONSHIPS = "not_null", "unique", "accepted_values", "relationships"
 VIOLATION_SCHEMA = StructType([
@@ -39,56 +41,40 @@ def declared_tests() -> list[tuple[str, str, str]]:
     return tests
 
 
-def _value_checks(spec: feeds.FeedSpec, staged: DataFrame) -> DataFrame:
-    """One narrow row per (row, applicable check): the key for the unique test, and each
-    NULL or out-of-domain value for not_null and accepted_values."""
-    def entry(column: str, check: str, value) -> F.Column:
+def _checked_values(spec: feeds.FeedSpec, staged: DataFrame) -> DataFrame:
+    """One narrow row per (row, applicable check): the key for the unique test, each NULL or out-of-domain
+    value for not_null and accepted_values, and each foreign key with the model it points at (``target``)."""
+    def entry(column: str, check: str, value: Column, target: str = spec.name) -> Column:
         return F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-                        value.cast("string").alias("value"))
+                        F.lit(target).alias("target"), value.cast("string").alias("value"))
 
     entries = [F.when(F.col(spec.key).isNotNull(), entry(spec.key, UNIQUE, F.col(spec.key)))]
     for c in (spec.key, *spec.not_null):
         entries.append(F.when(F.col(c).isNull(), entry(c, NOT_NULL, F.lit(None))))
     for c, domain in spec.accepted.items():
         entries.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(domain)), entry(c, ACCEPTED, F.col(c))))
+    for c, parent in spec.relationships:
+        entries.append(F.when(F.col(c).isNotNull(), entry(c, RELATIONSHIPS, F.col(c), parent)))
     return staged.select(F.lit(spec.name).alias("model"),
                          F.explode(F.array_compact(F.array(*entries))).alias("v")).select("model", "v.*")
 
 
-def _foreign_keys(spec: feeds.FeedSpec, staged: DataFrame) -> list[DataFrame]:
-    return [staged.where(F.col(column).isNotNull()).select(
-        F.lit(spec.name).alias("model"), F.lit(column).alias("column_name"), F.lit(parent).alias("_parent_model"),
-        F.col(column).cast("string").alias("value")) for column, parent in spec.relationships]
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def quality_violation_rows(staged: Mapping[str, DataFrame]) -> DataFrame:
     """One row per failing test and offending value, with the number of staged rows carrying it.
 
-    All value checks of the eight models go through one aggregation, and all
-    relationship checks through one anti join against the union of parent keys, so
-    the suite adds two shuffles to the staged models however many tests it runs.
+    Every staged model is read once. All checks go through one aggregation, and the keys counted for
+    the unique test also tell which foreign keys have a parent, so the suite adds two shuffles to the
+    staged models however many tests it runs.
     """
-    values = _union([_value_checks(spec, staged[spec.name]) for spec in feeds.FEEDS.values()])
-    counted = values.groupBy("model", "column_name", "check_name", "value").agg(
+    values = reduce(DataFrame.unionByName, [_checked_values(spec, staged[spec.name]) for spec in feeds.FEEDS.values()])
+    counted = values.groupBy("model", "column_name", "check_name", "target", "value").agg(
         F.count(F.lit(1)).alias("occurrences"))
-    value_failures = counted.where((F.col("check_name") != F.lit(UNIQUE)) | (F.col("occurrences") > 1))
-    children = _union([fk for spec in feeds.FEEDS.values() for fk in _foreign_keys(spec, staged[spec.name])])
-    parent_models = sorted({parent for spec in feeds.FEEDS.values() for _, parent in spec.relationships})
-    parents = _union([staged[p].select(F.lit(p).alias("_p_model"), F.col(feeds.feed(p).key).cast("string").alias(
-        "_p_value")) for p in parent_models])
-    orphans = children.join(parents, (F.col("_parent_model") == F.col("_p_model"))
-                            & (F.col("value") == F.col("_p_value")), "left_anti")
-    orphan_failures = orphans.groupBy("model", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("occurrences")).select(
-        "model", "column_name", F.lit(RELATIONSHIPS).alias("check_name"), "value", "occurrences")
-    return value_failures.unionByName(orphan_failures)
+    check, parents = F.col("check_name"), {parent for spec in feeds.FEEDS.values() for _, parent in spec.relationships}
+    # Keys seen once matter only where foreign keys point at them.
+    needed = counted.where((check != UNIQUE) | (F.col("occurrences") > 1) | F.col("model").isin(sorted(parents)))
+    failed = F.when(check == UNIQUE, F.col("occurrences") > 1).when(check == RELATIONSHIPS, ~F.col("known")).otherwise(True)
+    return with_parent_known(needed, check == UNIQUE).where(failed).select(
+        "model", "column_name", "check_name", "value", "occurrences")
 
 
 def staging_quality_report(spark: SparkSession, violations: DataFrame) -> DataFrame:
@@ -111,7 +97,11 @@ def staging_quality_report(spark: SparkSession, violations: DataFrame) -> DataFr
 def enforce_quality_gate(report: DataFrame, path: str) -> DataFrame:
     """Write the report to a new path, then fail the run when any test failed."""
     report.write.mode("errorifexists").parquet(path)
-    written = report.sparkSession.read.parquet(path)
+    return require_passed(report.sparkSession.read.parquet(path))
+
+
+def require_passed(written: DataFrame) -> DataFrame:
+    """The stored report, or an error that names its failed tests."""
     failed = written.where(~F.col("passed")).select("model", "column_name", "check_name", "failures").collect()
     if failed:
         listed = ", ".join(f"{r.model}.{r.column_name} {r.check_name} ({r.failures})" for r in failed)

@@ -237,8 +237,7 @@ def possible_double_charges(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per foreign key, staged rows pointing at records that do not exist."""
-    m = Models(spark, root)
-    return investigations.orphan_event_report(m.staged_models, m.payment_lifecycle)
+    return investigations.orphan_event_report(Models(spark, root).staged_models)
 
 
 def fx_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -505,7 +504,7 @@ def publish_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and publish every model in dependency order; one row per model."""
+    """Rebuild and publish every model in dependency order, also if data tests fail; one row per model."""
     return rebuild.run_full_refresh(spark, root)
 
 

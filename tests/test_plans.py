@@ -56,3 +56,8 @@ def test_merchant_marts_scan_only_payments_and_rates(spark, small_dir):
         files = " ".join(job(spark, small_dir).inputFiles())
         assert "payment_events_raw" in files
         assert not any(f"{table}_raw" in files for table in ("customers", "accounts", "cards"))
+
+
+@pytest.mark.parametrize("name, feeds", [("staging_quality_report", 8), ("quality_violation_rows", 8), ("orphan_event_report", 7)])
+def test_data_tests_read_each_feed_once(spark, small_dir, name, feeds):
+    assert _plan(getattr(queries, name)(spark, small_dir)).count("FileScan parquet") == feeds
