@@ -50,8 +50,12 @@ def publish_models(spark: SparkSession, models: Models, warehouse: str) -> DataF
     return publish.catalog_listing(spark, ns)
 
 
-def full_refresh(spark: SparkSession, models: Models, warehouse: str) -> DataFrame:
-    """Rebuild staging, tests, dimensions, histories, facts, marts and ingestion reports."""
+def full_refresh(spark: SparkSession, models: Models, warehouse: str, allow_failed_tests: bool = False) -> DataFrame:
+    """Rebuild staging, tests, dimensions, histories, facts, marts and ingestion reports.
+
+    When a declared data test fails, the run stops after the report is published. With
+    ``allow_failed_tests`` it goes on, and the report tells what to look into.
+    """
     ns = publish.create_namespaces(spark, warehouse)
     results = []
 
@@ -64,8 +68,10 @@ def full_refresh(spark: SparkSession, models: Models, warehouse: str) -> DataFra
         models.staged_models[name] = step("stage", f"stg_{name}", STAGE_DOCS[name], models.staged(name))
     violations = step("observability", "quality_violation_rows", "Offending values of failing data tests.",
                       quality.quality_violation_rows(models.staged_models))
-    step("observability", "staging_quality_report", "The declared data tests and their verdicts.",
-         quality.staging_quality_report(spark, violations))
+    report = step("observability", "staging_quality_report", "The declared data tests and their verdicts.",
+                  quality.staging_quality_report(spark, violations))
+    if not allow_failed_tests:
+        quality.require_passed(report)
     _inject(models, "dim_customers", step("curated", "dim_customers", "Customer dimension.", models.dim_customers))
     _inject(models, "dim_accounts", step("curated", "dim_accounts", "Account dimension.", models.dim_accounts))
     _inject(models, "dim_cards", step("curated", "dim_cards", "Card dimension.", models.dim_cards))
@@ -114,7 +120,7 @@ def full_refresh(spark: SparkSession, models: Models, warehouse: str) -> DataFra
 
 def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     models = Models(spark, root)
-    return full_refresh(models.spark, models, work_dir(models.spark, "warehouse"))
+    return full_refresh(models.spark, models, work_dir(models.spark, "warehouse"), allow_failed_tests=True)
 
 
 def run_publish(spark: SparkSession, root: str) -> DataFrame:

@@ -196,6 +196,14 @@ def test_full_refresh_publishes_every_layer(spark, small_dir):
     assert summary["dim_customers"].rows == summary["stg_customers"].rows
 
 
+def test_full_refresh_stops_after_a_report_with_failures(spark, scratch, odd_dir):
+    from paylake.plans import rebuild
+
+    with pytest.raises(quality.QualityGateError):
+        rebuild.full_refresh(spark, Models(spark, odd_dir), os.path.join(scratch, "warehouse"))
+    assert spark.table("observability.staging_quality_report").where("not passed").count() > 0
+
+
 def test_cli_runs_a_job(spark, scratch, small_dir):
     from paylake import cli
 
