@@ -87,6 +87,25 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1] == 'some words token = "[secret]" more' and masked[0] == rows[0][1] and masked[99] is None
 
 
+def test_every_part_of_a_key_and_short_passwords_are_masked(spark):
+    # Tokens and passwords made up for the test.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'some words token = "{token(i)}" more' if i % 2 else f"plain {'internationalisation' * 2} word") for i in range(60)]
+    rows += [(i, f"password = pw{token(i)[:8]} then" if i % 2 else "the token: string and secret: patience") for i in range(60, 100)]
+    parts = [token(i) for i in range(200, 207)]
+    rows += [(100, f'token = "{parts[0]}.{parts[1]}.{parts[2]}" end'), (101, f'{{"token":"{parts[3]}","secret":"{parts[4]}"}}'),
+             (102, f"http://host/?token={parts[5]}&secret={parts[6]}"), (103, "the 4dmin1 has password: '4dmin1' here"),
+             (104, 'db password="x9$k\\E2!q7" end')]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("source", F.lit("s"))
+    found = secrets.scan_secrets(docs)
+    values = {r.value for r in found.collect()}
+    assert all(any(part in value for value in values) for part in parts) and set(parts[:5]) <= values
+    masked = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}
+    assert not [part for part in parts if any(part in text for text in masked.values())]
+    assert masked[61] == "password = [secret] then" and masked[60] == rows[60][1]
+    assert masked[103] == "the 4dmin1 has password: '[secret]' here" and masked[104] == 'db password="[secret]" end'
+
+
 def test_mix_takes_each_source_near_its_target(spark, odd_docs):
     rows = mixing.mix(odd_docs).collect()
     assert len(rows) == odd_docs.count() and max(r.copies for r in rows) <= 2
