@@ -1,6 +1,6 @@
 """Quality rules: a threshold table compiled into one projection.
 
-``THRESHOLDS`` is the whole policy. Each row names a measure, the range it must lie in,
+``THRESHOLDS`` is the policy. Each row names a measure, the range it must lie in,
 and what the measure is divided by. ``verdict`` turns the table into one expression, so
 changing the policy means changing rows, not code, and every rule is evaluated in the
 same pass over the text.
@@ -31,6 +31,10 @@ STOP_WORDS = (
     "el", "los", "las", "y", "en", "por", "para", "con", "del", "una",
 )
 
+# In a text of fewer lines, one repeated heading or closing line is a large share of the lines. Repeats
+# count against it only if they hold more than this share of the characters.
+FEW_LINES, DUP_CHARS = 10, 0.2
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -52,7 +56,7 @@ THRESHOLDS = (
     Threshold("word length", "word_chars", per="n_words", low=2, high=12),
     Threshold("symbols", "n_symbols", per="n_words", high=0.2),
     Threshold("stop words", "n_stop_words", per="n_words", low=0.02),
-    Threshold("repeated lines", "n_dup_lines", per="n_lines", high=0.3),
+    Threshold("repeated lines", "n_telling_dup_lines", per="n_lines", high=0.3),
     Threshold("bullet lines", "n_bullet_lines", per="n_lines", high=0.9),
 )
 
@@ -94,12 +98,16 @@ def measures(docs: DataFrame, text: str = "text", into: str = "measures", window
     body = full_text(F.col(text))
     # All ones below the first power of two above the word count.
     place_mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(F.size(tokens).cast("bigint")))) - 1
+    n_dup_lines = F.size(lines) - F.size(F.array_distinct(lines))
+    line_chars = F.length(F.array_join(lines, ""))
+    dup_chars = line_chars - F.length(F.array_join(F.array_distinct(lines), ""))
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.array_join(tokens, "")),
         "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)),
         "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_dup_lines": n_dup_lines,
+        "n_telling_dup_lines": F.when((F.size(lines) >= FEW_LINES) | (dup_chars > line_chars * DUP_CHARS), n_dup_lines).otherwise(0),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: F.ltrim(line).substr(1, 1).isin(*BULLETS))),
         "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(*STOP_WORDS))),
         "n_repeat_words": F.when(F.size(tokens) > window, _repeated_window_words(found, mask, window)).otherwise(0),

@@ -42,6 +42,14 @@ def test_quality_keeps_own_columns_and_drops_symbol_noise(spark, odd_docs):
     assert quality.keep_accepted(noisy).count() == 0
 
 
+def test_a_repeated_short_line_does_not_condemn_a_text_of_few_lines(spark):
+    body = made_up_texts(6)
+    texts = [f"A heading.\n{body[0]}\nA heading.", "\n".join([body[1], body[2][:300], body[2][:300]]), "\n".join([body[3], *["More."] * 9])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    failed = {r.doc_id: "repeated lines" in r.failures for r in quality.apply_rules(docs).collect()}
+    assert failed == {0: False, 1: True, 2: True}
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash_of_each_window(spark):
     text = made_up_texts(1)[0]
     row = spark.createDataFrame([(text,)], "text string").select(
