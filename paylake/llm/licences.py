@@ -1,7 +1,8 @@
 """Licence scan by sentence rules.
 
-A text is cut into sentences. Each sentence is normalised (lower case, letters and digits only)
-and looked up among known licence sentences, which gives it an identifier or none. The sequence
+A text is normalised to lower-case letters and digits, with marks where lines and sentences end. Known
+licence sentences are found in it from one mark to another, however their lines are wrapped and whatever
+comment signs stand before them. Each gets its identifier, any other line or sentence none. The sequence
 of identifiers of a document is then matched against ``RULES`` in their order: a rule names the
 identifiers that must follow one another, and what a rule has matched is not offered to later
 ones. Longer wordings therefore stand before the short notices that they contain.
@@ -12,6 +13,7 @@ that is stated twice is reported once, with the number of times.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -76,25 +78,30 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-notice",)),
 )
 
-# A sentence ends at a line break that opens a new line of text, or after . ! ? : before white space.
-SENTENCE_END = "(?<=[.!?:])[ \\t-\\r]+|\\n[ \\t-\\r]*"
+# A sentence ends after . ! ? : before white space, and before a list mark such as "a)". Blank lines end it too.
+STOP = "(?<=[.!?:])[ \\t-\\r]+"
+SENTENCE_END = f"(?:{STOP}|\\n|^)[^\\p{{L}}\\p{{N}}\\n]*(?:[0-9]{{1,2}}|[A-Za-z])\\)[ \\t]+|{STOP}"
 
 
 def normalised(sentence: Column) -> Column:
     return F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", "")
 
 
+def wrapped(wording: str) -> str:
+    """A pattern for a normalised sentence that may have a line break between any two words."""
+    parts = re.split(r"([\W_]+)", wording.lower().strip(" .:"))
+    return "".join(("\\n*" if re.search(r"[.!?:]\s", part) else "\\n?") if i % 2 else part for i, part in enumerate(parts))
+
+
 def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the known licence sentences of a text, in order; "" where other sentences stand between."""
     names = F.array(F.lit(""), *[F.lit(name) for name in sentences])
     known = F.array(*[F.xxhash64(normalised(F.lit(wording))) for wording in sentences.values()])
-    lengths = sorted({len(wording) for wording in sentences.values()})
-    return F.array_compact(F.transform(
-        F.split(full_text(text), SENTENCE_END),
-        # List marks such as "1." are no sentences; those far shorter or longer than any known one need no lookup.
-        lambda s: F.when(F.length(s) < 4, F.lit(None)).when(
-            F.length(s).between(lengths[0] // 2, lengths[-1] * 2),
-            F.get(names, F.array_position(known, F.xxhash64(normalised(s))).cast("int"))).otherwise("")))
+    # Longest first: a notice may be the first line of a longer wording. List marks such as "1." are no sentences.
+    wordings = "|".join(wrapped(wording) for wording in sorted(sentences.values(), key=len, reverse=True))
+    marked = F.regexp_replace(F.lower(F.regexp_replace(full_text(text), SENTENCE_END, "\n\n")), "[^\\p{L}\\p{N}\\n]+", "")
+    return F.transform(F.regexp_extract_all(marked, F.lit(f"(?m)^(?:{wordings})$|^[^\\n]{{3,}}$"), F.lit(0)),
+                       lambda s: F.get(names, F.array_position(known, F.xxhash64(F.replace(s, F.lit("\n"), F.lit("")))).cast("int")))
 
 
 def scan_licences(docs: DataFrame, text: str = "text", rules=RULES, sentences: dict[str, str] = SENTENCES,

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import math
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,21 @@ def test_licence_rules_match_ordered_sentences(spark):
     assert all(any(cue in wording.lower() for cue in licences.CUES) for wording in licences.SENTENCES.values())
 
 
+def test_licences_are_found_in_wrapped_texts(spark):
+    def lines(names, width, mark="", start=""):
+        return "\n".join(mark + line for name in names for line in [*textwrap.wrap(start + licences.SENTENCES[name], width), ""])
+
+    bsd = ("bsd-grant", "bsd-source", "bsd-binary")
+    head = "MIT License\nCopyright (c) 2020 Somebody\n"
+    texts = {1: head + lines(("mit-grant", "mit-condition"), 75), 2: lines(bsd, 70, " * "), 3: lines(bsd, 72, "# ", "1. "),
+             4: lines(("gpl-grant", "gpl-warranty"), 72), 5: lines(("apache-header", "apache-copy"), 46, "// ") + "http://host",
+             6: "A tool\nReleased under the MIT License\nby somebody", 7: lines(bsd, 70, "", "a) ").replace("\n", "\r\n")}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: [tuple(x) for x in r.licences] for r in licences.scan_licences(docs).collect()}
+    assert found == {i: [(name, 1)] for i, name in enumerate(
+        ("MIT", "BSD-2-Clause", "BSD-2-Clause", "GPL-3.0-or-later", "Apache-2.0", "MIT", "BSD-2-Clause"), 1)}
+
+
 def test_secrets_are_found_and_masked(spark):
     # Tokens made up for the test.
     token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
