@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake import feeds
-from paylake.plans import facts, marts, observability, publish, quality
+from paylake.plans import facts, investigations, marts, observability, payments, publish, quality
 from paylake.plans.models import Models
 from paylake.session import work_dir
 
@@ -25,6 +25,65 @@ STAGE_DOCS = {
     "fx_rates": "FX quotes (quote units per USD), latest valid delivery per fx_rate_id.",
 }
 
+# Reports that no other model reads: name, description, and how they follow from the models published before.
+CURATED_REPORTS = (
+    ("daily_payment_totals", "Daily event count, amount and fees per currency and status.",
+     lambda m: payments.daily_payment_totals(m.stage_payment_events)),
+    ("payment_amounts_usd", "Event amounts and fees in USD.", lambda m: m.payment_amounts_usd),
+    ("enriched_payment_events", "Events with current customer, account, card and merchant attributes.",
+     lambda m: m.enriched_payment_events),
+    ("card_velocity_alerts", "Events of unusually busy cards.", lambda m: marts.card_velocity_alerts(m.mart_fraud_features)),
+    ("merchant_chargeback_ratio", "Settled events, chargebacks and their ratio per merchant.",
+     lambda m: marts.merchant_chargeback_ratio(m.stage_payment_events, m.stage_chargebacks)),
+    ("top_merchants_by_volume", "Each month's top merchants.", lambda m: marts.top_merchants_by_volume(m.measured_events)),
+    ("fee_take_rate_by_tier", "Fee take rate by pricing tier and category.",
+     lambda m: marts.fee_take_rate_by_tier(m.measured_events, m.stage_merchants)),
+    ("merchant_volume_anomalies", "Merchant days far above their trailing mean.",
+     lambda m: marts.merchant_volume_anomalies(m.measured_events)),
+    ("customer_360", "One profile row per customer.",
+     lambda m: marts.customer_360(m.stage_customers, m.stage_accounts, m.stage_cards, m.measured_events, m.stage_chargebacks)),
+    ("account_product_mix", "Accounts, cards and volume by product and status.",
+     lambda m: marts.account_product_mix(m.stage_accounts, m.stage_cards, m.measured_events)),
+    ("cross_border_volume", "Settled cross-border volume per corridor.",
+     lambda m: marts.cross_border_volume(m.measured_events, m.stage_customers)),
+    ("payment_status_funnel", "Payments reaching each later status.", lambda m: marts.payment_status_funnel(m.payment_lifecycle)),
+    ("risk_decision_outcomes", "Settled and disputed payments per risk decision.",
+     lambda m: marts.risk_decision_outcomes(m.stage_risk_events, m.payment_lifecycle, m.stage_chargebacks)),
+    ("chargeback_outcomes_by_reason", "Disputes and their outcome per reason and month.",
+     lambda m: marts.chargeback_outcomes_by_reason(m.fct_chargebacks)),
+    ("settlement_latency_by_merchant", "Time to settlement per merchant and week.",
+     lambda m: marts.settlement_latency_by_merchant(m.fct_settlements, m.measured_events)),
+    ("payments_on_inactive_cards", "Events while the card or account was not active.",
+     lambda m: investigations.payments_on_inactive_cards(m.stage_payment_events, m.card_history, m.account_history)),
+    ("unapproved_kyc_activity", "Events of customers without KYC approval at that time.",
+     lambda m: investigations.unapproved_kyc_activity(m.usd_events, m.customer_history)),
+    ("possible_double_charges", "Authorisation pairs that look like one purchase.",
+     lambda m: investigations.possible_double_charges(m.stage_payment_events)),
+    ("fx_rate_coverage", "FX rate availability and age per currency and day.",
+     lambda m: investigations.fx_rate_coverage(m.usd_events, m.stage_fx_rates)),
+    ("risk_band_migration", "Monthly moves between risk bands.", lambda m: investigations.risk_band_migration(m.customer_history)),
+    ("dormant_cards", "Active cards without recent events.",
+     lambda m: investigations.dormant_cards(m.stage_cards, m.stage_payment_events)),
+    ("payment_event_revisions", "Events delivered in several versions.",
+     lambda m: investigations.payment_event_revisions(m.versions("payment_events"))),
+    ("approx_distinct_cards_per_merchant_day", "Approximate distinct cards per merchant and day.",
+     lambda m: investigations.approx_distinct_cards_per_merchant_day(m.stage_payment_events)),
+    ("amount_quantiles_by_currency", "Approximate amount percentiles per currency.",
+     lambda m: investigations.amount_quantiles_by_currency(m.stage_payment_events)),
+    ("device_sessions", "Device activity split by 30-minute gaps.", lambda m: investigations.device_sessions(m.stage_risk_events)),
+    ("shared_device_rings", "Cards connected through shared devices.",
+     lambda m: investigations.shared_device_rings(m.stage_risk_events, m.stage_payment_events)),
+)
+HEALTH_REPORTS = (
+    ("orphan_event_report", "Staged rows that point at missing records.", lambda m, raw: investigations.orphan_event_report(m.staged_models)),
+    ("business_rule_violations", "Staged records that break business rules.",
+     lambda m, raw: quality.business_rule_violations(m.staged_models)),
+    ("late_arrival_profile", "Deliveries per feed and days of lag.", lambda m, raw: observability.late_arrival_profile(raw)),
+    ("arrival_lag_quantiles", "Delivery lag percentiles per feed.", lambda m, raw: observability.arrival_lag_quantiles(raw)),
+    ("feed_freshness", "Freshness grade of each feed.", lambda m, raw: observability.feed_freshness(m.spark, m.lake.envelopes)),
+    ("quarantined_rows", "Raw rows that staging rejects.", lambda m, raw: observability.quarantine_rejected_rows(raw)),
+)
+
 
 def _inject(models: Models, name: str, table: DataFrame) -> DataFrame:
     """Make later models read the published table instead of recomputing it."""
@@ -92,20 +151,27 @@ def full_refresh(spark: SparkSession, models: Models, warehouse: str, allow_fail
                                                                models.dim_accounts, models.dim_cards,
                                                                models.dim_merchants).columns),
         ["event_date"]))
-    step("curated", "fct_settlements", "Settlement fact.", models.fct_settlements)
+    _inject(models, "fct_settlements", step("curated", "fct_settlements", "Settlement fact.", models.fct_settlements))
     _inject(models, "fct_chargebacks", step("curated", "fct_chargebacks", "Chargeback fact.",
                                             models.fct_chargebacks))
     step("curated", "mart_daily_portfolio", "Daily portfolio mart.",
          marts.mart_daily_portfolio(models.fct_payment_events, models.fct_chargebacks))
-    step("curated", "mart_fraud_features", "Per-event fraud features and label.", models.mart_fraud_features)
+    _inject(models, "mart_fraud_features", step("curated", "mart_fraud_features", "Per-event fraud features and label.",
+                                                models.mart_fraud_features))
     step("curated", "merchant_monthly_statement", "Monthly merchant statement.",
          marts.merchant_monthly_statement(models.facts_with_ids, models.fct_chargebacks))
+    for name, description, build in CURATED_REPORTS:
+        step("curated", name, description, build(models))
     raw = observability.all_envelopes(models.lake.envelopes)
+    for name, description, build in HEALTH_REPORTS:
+        step("observability", name, description, build(models, raw))
     counts = step("observability", "lake_batch_counts", "Row counts per stored batch.",
                   observability.lake_batch_counts(raw))
     if models.lake.exists("ingest_run_audit"):
         ledger = step("observability", "manifest_ledger_current", "Current ledger row per batch.",
                       observability.manifest_ledger_current(models.lake.table("ingest_run_audit"), raw))
+        step("observability", "reconcile_manifest_expectations", "Expected against observed counts per batch.",
+             observability.reconcile_manifest_expectations(ledger))
         step("observability", "mart_ingest_latency", "Load durations and throughput per feed and day.",
              observability.mart_ingest_latency(ledger))
         step("observability", "run_audit_summary", "Load attempts per batch.",

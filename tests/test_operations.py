@@ -194,6 +194,10 @@ def test_full_refresh_publishes_every_layer(spark, small_dir):
     assert summary["fct_payment_events"].rows == summary["stg_payment_events"].rows
     assert summary["staging_quality_report"].rows == 46
     assert summary["dim_customers"].rows == summary["stg_customers"].rows
+    for name in ("customer_360", "device_sessions", "top_merchants_by_volume", "feed_freshness", "account_product_mix"):
+        assert summary[name].rows == getattr(queries, name)(spark, small_dir).count()
+    assert {"enriched_payment_events", "merchant_volume_anomalies", "merchant_chargeback_ratio", "fee_take_rate_by_tier",
+            "cross_border_volume", "quarantined_rows", "reconcile_manifest_expectations"} <= set(summary)
 
 
 def test_full_refresh_stops_after_a_report_with_failures(spark, scratch, odd_dir):
