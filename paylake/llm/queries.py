@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import bpe, fingerprints, language_model, licences, mixing, near_dups, quality, secrets, token_counts, toxicity
+from paylake.llm import bpe, fill_in_middle, fingerprints, language_model, licences, mixing, near_dups, quality, secrets, token_counts, toxicity
 from paylake.session import prepare
 
 
@@ -84,3 +84,11 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under a word model learned from nine tenths of them."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return language_model.score_texts(docs.withColumn("held_out", _remainder(10) == 0))
+
+
+def middles_moved(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the text restored from that, as digests."""
+    moved = fill_in_middle.rearrange(table(spark, root, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(moved.withColumn("output_sha256", F.sha2("output", 256)))
+    return restored.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                           F.sha2("restored", 256).alias("restored_sha256"))
