@@ -60,7 +60,7 @@ class Settings:
         return math.ceil(bits * (1 - math.exp(-4 * self.samples * (1 - low) / bits)) / 2 + math.sqrt(bits) / 2)
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+def shingles_of(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct 64-bit hashes of all runs of ``size`` words, sorted; all words as one run if there are fewer."""
     if not len(words):
         return np.empty(0, np.uint64)
@@ -113,7 +113,7 @@ def signatures(docs: DataFrame, text: str = "text", s: Settings = Settings(), wo
             at = 0
             while at < len(words):  # whole texts, about ``words_at_once`` words together
                 to = max(at + 1, int(np.searchsorted(ends, ends[at] + words_at_once, side="right")) - 1)
-                sets = [_shingles(hashes[ends[i]: ends[i + 1]], s.shingle) for i in range(at, to)]
+                sets = [shingles_of(hashes[ends[i]: ends[i + 1]], s.shingle) for i in range(at, to)]
                 full = [x for x in sets if len(x)]
                 samples = _samples(full, s) if full else np.empty((0, s.samples), np.uint32)
                 kept = np.array([len(x) > 0 for x in sets])
@@ -139,7 +139,7 @@ def shingle_sets(docs: DataFrame, text: str = "text", s: Settings = Settings(),
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [_shingles(np.asarray(x.values).view(np.uint64), s.shingle).view(np.int64) for x in batch.column("words")]
+            sets = [shingles_of(np.asarray(x.values).view(np.uint64), s.shingle).view(np.int64) for x in batch.column("words")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
     hashed = docs.select("doc_id", word_hashes(ascii_lower(F.col(text))).alias("words"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import bpe, fill_in_middle, fingerprints, language_model, licences, mixing, near_dups, quality, secrets, token_counts, toxicity
+from paylake.llm import bpe, fill_in_middle, fingerprints, language_model, licences, mixing, near_dups, ngram_join, quality, secrets, token_counts, toxicity
 from paylake.session import prepare
 
 
@@ -92,3 +92,8 @@ def middles_moved(spark: SparkSession, root: str) -> DataFrame:
     restored = fill_in_middle.restore(moved.withColumn("output_sha256", F.sha2("output", 256)))
     return restored.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
                            F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document under an exact join of word n-gram sets."""
+    return ngram_join.find_groups(table(spark, root, "documents"))
