@@ -1,21 +1,21 @@
-"""Scores texts with a word model kept as a weighted backoff automaton.
+"""Scores texts with a three-word model kept as a weighted backoff automaton.
 
-States are words. From a state, an arc leads to every word that followed it in training, and a failure
-arc leads to the root, which knows every single word. One pass from left to right takes the arc to the
-next word if there is one, or else the failure arc, and adds up the weights; the word just read is the
-next state. A text starts in the state that its predecessor's end would leave.
+A state is a context: the last two words, the last one, or none (the root). An arc leads on from a context for every
+word that followed it in training; a failure arc leads to the next shorter context. Reading a text from left to right,
+the automaton takes the arc of the next word, or failure arcs until a state has one, and adds up the logarithms of their
+weights. It goes on from the longest context that training knows. A text starts behind the end of another one.
 
-    arc h -> w       (1 - backoff) * count(h w) / count(h) + backoff * root(w)
-    failure arc      backoff
-    root(w)          (1 - unseen) * count(w) / N, or ``unseen`` for words that training never saw
+    arc h -> w       (count(h w) + prior * p(w after the shorter context)) / (count(h) + prior)
+    failure arc      prior / (count(h) + prior)
+    root -> w        (1 - unseen) * count(w) / N, or ``unseen`` for words that training never saw
 
 ``unseen`` is the share of words that occur once, the usual estimate for new words. Unknown words are one
 class, so the probabilities of all words and that class add up to 1 in every state.
 
 The automaton covers all training text and grows with it, so no machine holds all of it. Documents are
-taken in blocks. A block asks for the counts of its own words and word pairs, shards of the count table
-answer, and the block's part of the automaton then scores its documents. Counts are summed within a block
-before they travel, so frequent pairs cost no more than rare ones.
+taken in blocks. A block asks for the counts of its own n-grams, shards of the count table answer, and the
+block's part of the automaton then scores its documents. Counts are summed within a block before they
+travel, so frequent n-grams cost no more than rare ones.
 
 Defined cases: a NULL or empty text is just an end. A word that only held-out documents use is unknown.
 Without training documents, every word is unknown and has probability 1.
@@ -35,25 +35,31 @@ from pyspark.sql import functions as F
 from paylake.llm.text import ascii_lower, word_hashes
 from paylake.session import checkpoint_root
 
+ORDER = 3
 END = np.uint64(0x5851F42D4C957F2D)
-BACKOFF = 0.7
+PRIOR = 4.0
 BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 2_000_000
 
 
-def _word_keys(words: np.ndarray) -> np.ndarray:
-    return words | np.uint64(1)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Unsigned integers in compressed form; small or similar ones take little room."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _pair_keys(words: np.ndarray) -> np.ndarray:
-    """Keys of (state, word) at each place; the first text of a block starts behind an end too."""
-    before = np.concatenate([[END], words[:-1]])
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15) ^ words) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed ^ mixed >> np.uint64(32)) & ~np.uint64(1)
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    content = packed.as_py()
+    size = int.from_bytes(content[:8], "little")
+    planes = np.frombuffer(pa.decompress(content[8:], decompressed_size=size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(block number, its rows, words with an end behind each text, tokens per text)."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (block, ids, held_out, lengths, vocabulary, words): texts of about ``BLOCK_WORDS`` words together.
+
+    ``words`` has their places in the block's vocabulary, with an end behind each text.
+    """
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         column, at = batch.column("words"), 0
@@ -61,101 +67,130 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
         while at < len(batch):
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_WORDS, side="right")) - 1)
             lengths = np.diff(ends[at: to + 1])
-            words = np.insert(hashes[ends[at]: ends[to]], np.cumsum(lengths), END)
-            yield number, batch.slice(at, to - at), words, lengths + 1
+            vocabulary, place = np.unique(np.insert(hashes[ends[at]: ends[to]], np.cumsum(lengths), END), return_inverse=True)
+            rows = batch.slice(at, to - at)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
+                pa.array([rows.column("held_out").to_pylist()], pa.list_(pa.bool_())), pa.array([(lengths + 1).tolist()], pa.list_(pa.int64())),
+                pa.array([vocabulary.tobytes()], pa.binary()), pa.array([_pack(place)], pa.binary())],
+                names=["block", "ids", "held_out", "lengths", "vocabulary", "words"])
             number, at = number + 1, to
 
 
+def _ngrams(vocabulary: pa.BinaryScalar, words: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a block in order, and for each length the number of the one that ends at each word.
+
+    The lowest bits of an n-gram's key are its length. The first text of a block starts behind an end, too.
+    """
+    words = np.frombuffer(vocabulary.as_buffer(), np.uint64)[_unpack(words).astype(np.int64)]
+    keys, mixed = [], np.zeros(len(words), np.uint64)
+    for back in range(ORDER):
+        earlier = np.concatenate([np.full(min(back, len(words)), END), words[:max(len(words) - back, 0)]])
+        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) ^ earlier) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(32)
+        keys.append(mixed & ~np.uint64(3) | np.uint64(back + 1))
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, place.reshape(ORDER, -1)
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)[:-1]])
+
+
 def _questions(shards: int):
-    """Rows (block, shard, keys, counts): the distinct keys of a block with their training counts."""
+    """Rows (block, shard, keys, counts): the distinct n-grams of a block with their training counts."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows, words, lengths in _blocks(batches):
-            trained = np.repeat(~np.asarray(rows.column("held_out").to_numpy(zero_copy_only=False), dtype=bool), lengths)
-            keys, place = np.unique(np.concatenate([_word_keys(words), _pair_keys(words)]), return_inverse=True)
-            counts = np.bincount(place, weights=np.concatenate([trained, trained])).astype(np.uint32)
-            shift = np.uint64(64 - int(math.log2(shards)))
-            cuts = np.concatenate([np.searchsorted(keys >> shift, np.arange(shards, dtype=np.uint64)), [len(keys)]])
-            # The shard stands for a key's highest bits, so six bytes are enough for the rest.
-            packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-            used = [i for i in range(shards) if cuts[i] < cuts[i + 1]]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int32()),
-                pa.array([packed[cuts[i]: cuts[i + 1]].tobytes() for i in used], pa.binary()),
-                pa.array([counts[cuts[i]: cuts[i + 1]].tobytes() for i in used], pa.binary())], names=["block", "shard", "keys", "counts"])
+        for batch in batches:
+            for row in range(len(batch)):
+                block = {name: batch.column(name)[row] for name in batch.schema.names}
+                keys, place = _ngrams(block["vocabulary"], block["words"])
+                lengths = np.asarray(block["lengths"].values)
+                trained = np.tile(np.repeat(~np.array(block["held_out"].as_py(), dtype=bool), lengths), (ORDER, 1))
+                trained[2:, _starts(lengths)] = False  # a text's first word has one end before it, not the text before that
+                counts = np.bincount(place.ravel(), weights=trained.ravel(), minlength=len(keys)).astype(np.uint64)
+                cuts = np.append(np.searchsorted(keys >> np.uint64(64 - int(math.log2(shards))), np.arange(shards, dtype=np.uint64)), len(keys))
+                used = [i for i in range(shards) if cuts[i] < cuts[i + 1]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block["block"].as_py()] * len(used), pa.int64()), pa.array(used, pa.int32()),
+                    pa.array([_pack(np.diff(keys[cuts[i]: cuts[i + 1]], prepend=np.uint64(0))) for i in used], pa.binary()),
+                    pa.array([_pack(counts[cuts[i]: cuts[i + 1]]) for i in used], pa.binary())], names=["block", "shard", "keys", "counts"])
     return ask
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """The corpus-wide counts of the keys that each block asked a shard for, and the shard's totals."""
-    parts = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, 6) for k in table.column("keys")]
-    whole = np.zeros((sum(map(len, parts)), 8), np.uint8)
-    whole[:, :6] = np.concatenate(parts)
-    keys, place = np.unique(whole.view("<u8").ravel(), return_inverse=True)
-    own = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("counts")])
-    totals = np.bincount(place, weights=own).astype(np.int64)
-    cuts = np.cumsum([len(p) for p in parts])[:-1]
-    words = totals[(keys & np.uint64(1)) == 1]
+    """The corpus-wide counts of the n-grams that each block asked a shard for, and the shard's totals."""
+    parts = [np.cumsum(_unpack(keys), dtype=np.uint64) for keys in table.column("keys")]
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.bincount(place, weights=np.concatenate([_unpack(c) for c in table.column("counts")])).astype(np.uint64)
+    words = totals[(keys & np.uint64(3)) == 1]
     stats = [int(words.sum()), int((words > 0).sum()), int((words == 1).sum())]
-    n = len(parts)
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
     return pa.table({"block": table.column("block"), "shard": table.column("shard"),
-                     "totals": pa.array([t.tobytes() for t in np.split(totals[place], cuts)], pa.binary()),
-                     **{name: pa.array([value] + [0] * (n - 1), pa.int64()) for name, value in zip(("tokens", "types", "single"), stats)}})
-
+                     "totals": pa.array([_pack(t) for t in np.split(totals[place], cuts)], pa.binary()),
+                     **{name: pa.array([value] + [0] * (len(parts) - 1), pa.int64()) for name, value in zip(("tokens", "types", "single"), stats)}})
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (block, ids, held_out, lengths, vocabulary, words): a block's texts as places in its own vocabulary."""
-    for block, rows, words, lengths in _blocks(batches):
-        vocabulary, place = np.unique(words, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([block], pa.int64()), pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
-            pa.array([rows.column("held_out").to_pylist()], pa.list_(pa.bool_())), pa.array([lengths.tolist()], pa.list_(pa.int64())),
-            pa.array([vocabulary.tobytes()], pa.binary()), pa.array([place.astype(np.int32).tobytes()], pa.binary())],
-            names=["block", "ids", "held_out", "lengths", "vocabulary", "words"])
 
+def _traversed(counts: np.ndarray, contexts: np.ndarray, root: np.ndarray, prior: float) -> np.ndarray:
+    """The log10 weight that the automaton adds at each word.
 
-def _scores(tokens: int, types: int, single: int, backoff: float):
+    ``counts[k]`` says how often training saw the word after the k words before it, ``contexts[k]`` how often it saw these.
+    The state before a word is the longest context with a count. All texts are read at once: each pass takes the arcs that
+    the states of one length have, and the failure arcs of the others to the next shorter state.
+    """
+    arcs = [root]
+    for count, context in zip(counts[1:], contexts[1:]):
+        arcs.append(np.where(context > 0, (count + prior * arcs[-1]) / (context + prior), arcs[-1]))
+    added, reading = np.zeros(len(root)), np.ones(len(root), bool)
+    for length in range(ORDER - 1, 0, -1):
+        here = reading & (contexts[length] > 0)
+        taken = here & (counts[length] > 0)
+        added[taken] += np.log10(arcs[length][taken])
+        added[here & ~taken] += np.log10(prior / (contexts[length][here & ~taken] + prior))
+        reading &= ~taken
+    added[reading] += np.log10(root[reading])
+    return added
+
+
+def _scores(tokens: int, types: int, single: int, prior: float):
     unseen = (single + 1) / (tokens + 1) if tokens else 1.0
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: documents.column(name)[0] for name in documents.column_names}
         lengths = np.asarray(row["lengths"].values)
-        words = np.frombuffer(row["vocabulary"].as_buffer(), np.uint64)[np.frombuffer(row["words"].as_buffer(), np.int32)]
-        answers = answers.sort_by("shard")
-        totals = np.concatenate([np.frombuffer(t.as_buffer(), np.int64) for t in answers.column("totals")])
-        keys, place = np.unique(np.concatenate([_word_keys(words), _pair_keys(words)]), return_inverse=True)
-        if len(keys) != len(totals):
-            raise RuntimeError("a block of documents changed between two reads of the input")
-        count, pair = np.split(totals[place].astype(float), 2)
-        # Whether the state before each word has arcs at all: ends count once for each training text.
-        ends = count[lengths[0] - 1]
-        state = np.concatenate([[ends], count[:-1]])
-        root = np.where(count > 0, (1 - unseen) * count / max(tokens, 1), unseen)
-        arcs = np.where(state > 0, (1 - backoff) * pair / np.maximum(state, 1) + backoff * root, root)
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        base = np.log10((count + 0.1) / (tokens + 0.1 * (types + 1)))
+        _, place = _ngrams(row["vocabulary"], row["words"])
+        totals = np.concatenate([_unpack(t) for t in answers.sort_by("shard").column("totals")])
+        counts, starts = totals[place].astype(float), _starts(lengths)
+        # A context of k words is the k-gram that ends at the word before; texts start behind an end.
+        contexts = np.roll(np.concatenate([counts[:1], counts[:-1]]), 1, axis=1)
+        contexts[1, starts] = counts[0, lengths[0] - 1]
+        contexts[2:, starts] = 0
+        root = np.where(counts[0] > 0, (1 - unseen) * counts[0] / max(tokens, 1), unseen)
+        base = np.log10((counts[0] + 0.1) / (tokens + 0.1 * (types + 1)))
         return pa.table({
             "doc_id": row["ids"].values, "held_out": row["held_out"].values, "n_tokens": pa.array(lengths, pa.int64()),
-            "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64), starts), pa.int64()),
+            "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts), pa.int64()),
             "train_tokens": pa.array([tokens] * len(lengths), pa.int64()),
-            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(arcs), starts)})
+            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(_traversed(counts, contexts, root, prior), starts)})
     return score
 
 
-def score_texts(docs: DataFrame, held_out: str = "held_out", text: str = "text", backoff: float = BACKOFF) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str = "held_out", text: str = "text", prior: float = PRIOR) -> DataFrame:
     """Learn from the rows that are not held out and score all.
 
     Returns doc_id, held_out, n_tokens (with the end), n_known, train_tokens, base_score (single words with
-    0.1 added to each count) and score, the automaton's log10 probability of the text.
+    0.1 added to each count) and score, the automaton's log10 probability of the text. ``prior`` is how many
+    observations the shorter context counts for: the higher, the more it has a say in rare contexts.
     """
     checkpoint_root(docs.sparkSession)
     hashed = docs.select("doc_id", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), word_hashes(ascii_lower(F.col(text))).alias("words"))
     kind = dict(docs.dtypes)["doc_id"]
-    size = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    shards = 2 ** max(3, math.ceil(math.log2(size / 4 / SHARD_WORDS + 1)))
-    asked = hashed.mapInArrow(_questions(shards), "block bigint, shard int, keys binary, counts binary")
+    blocks = hashed.mapInArrow(_blocks, f"block bigint, ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, words binary")
+    blocks = blocks.checkpoint(eager=True)  # the texts are read once
+    words = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
+    shards = 2 ** max(3, math.ceil(math.log2(words / SHARD_WORDS + 1)))
+    asked = blocks.mapInArrow(_questions(shards), "block bigint, shard int, keys binary, counts binary")
     answers = asked.groupBy("shard").applyInArrow(
         _answer, "block bigint, shard int, totals binary, tokens bigint, types bigint, single bigint").checkpoint(eager=True)
     known = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "single")]).first()
-    texts = hashed.mapInArrow(_documents, f"block bigint, ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, words binary")
-    return texts.groupBy("block").cogroup(answers.select("block", "shard", "totals").groupBy("block")).applyInArrow(
-        _scores(*known, backoff), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    return blocks.groupBy("block").cogroup(answers.select("block", "shard", "totals").groupBy("block")).applyInArrow(
+        _scores(*known, prior), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -35,7 +35,7 @@ from paylake.operators.components import component_labels
 from paylake.session import checkpoint_root
 
 SKETCH_LONGS = 8
-BROADCAST_IDS = 1_000_000  # 16 MB
+BROADCAST_IDS = 1_000_000  # 16 bytes each at most
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def shingle_sets(docs: DataFrame, text: str = "text", s: Settings = Settings(),
     """(doc_id, shingles) with the full set of each document, or of those whose doc_id is in ``wanted``."""
     if wanted is not None:
         # Texts are far larger than ids: as long as the ids fit in a small broadcast, the texts stay where they are.
-        few = dict(wanted.dtypes)["doc_id"] == "bigint" and wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+        few = dict(wanted.dtypes)["doc_id"] in ("bigint", "binary") and wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
         docs = docs.select("doc_id", text).join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,8 +281,19 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = Settings()) -
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def _sortable(number: Column) -> Column:
+    """Eight bytes in the order of the numbers; NULL comes last."""
+    return F.coalesce(F.unhex(F.lpad(F.hex(number.cast("bigint").bitwiseXOR(F.lit(-2**63))), 16, "0")), F.unhex(F.lit("FF" * 8)))
+
+
 def keep_one_of_each(docs: DataFrame, text: str = "text", s: Settings = Settings()) -> DataFrame:
-    """One row of each near-duplicate group, and every row without a doc_id."""
-    kept = find_groups(docs, text, s).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.where("doc_id is null"))
+    """One row of each near-duplicate group: the one with the smallest doc_id, a number.
+
+    Rows are told apart by all of their columns. Different texts that share a doc_id, or have none, are different
+    documents here, and of rows that are equal throughout one stays.
+    """
+    row = F.concat(_sortable(F.col("doc_id")), _sortable(F.xxhash64(*docs.columns)))
+    rows = docs.select("*", row.alias("__row"))
+    groups = find_groups(rows.select(F.col("__row").alias("doc_id"), F.col(text).alias("text")), "text", s)
+    kept = groups.where("kept").select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)

@@ -54,8 +54,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a third of the documents takes no part in training."""
     docs = table(spark, root, "documents").select("doc_id", "text", "lang")
     labels = table(spark, root, "labels").select("doc_id", "toxic")
-    learned = docs.where(_remainder(3) != 1).join(labels, "doc_id")
-    model = toxicity.fit(learned)
+    # The sample has a fixed size, so its ids can go to the texts.
+    sample = toxicity.sampled(labels.where(_remainder(3) != 1))
+    model = toxicity.fit(docs.join(F.broadcast(sample), "doc_id"))
     scored = toxicity.score(docs.withColumn("held_out", _remainder(3) == 1), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
                          toxicity.flagged(F.col("score"), F.col("lang"), model).alias("flagged"))

@@ -38,7 +38,9 @@ ASSIGNMENT = CREDENTIAL_NAME + "[A-Za-z0-9_.-]*[\"']?\\s*[=:]+>?\\s*[\"']?"
 ASSIGNED = f"{ASSIGNMENT}((?<=\")[^\\s\"]{{4,}}|(?<=')[^\\s']{{4,}}|(?<![\"'])[^\\s\"'=:&,;<>(){{}}\\[\\]][^\\s\"'&,;<>(){{}}\\[\\]]{{3,}})(?=\\S*$)"
 # Type names, keywords and prose after a colon: "token: string".
 PLAIN_WORD = "^([A-Z]?[a-z]+|[A-Z]+)[.!?]*$"
-HARMLESS_NAME = "(?i)(sha|md5|commit|checksum|digest|uuid|example|sample|dummy|placeholder)"
+# Names of values that are no secrets, as a whole part of the name that the value itself has ("sha256=", not "shared_key=").
+HARMLESS_NAME = ("(?<![A-Za-z])(?i:sha|md5|commit|checksum|digest|uuid|example|sample|dummy|placeholder)(?![a-z])"
+                 "[A-Za-z0-9_.-]*[\"']?\\s*[=:]*>?\\s*[\"']?(?=\\S*$)")
 TEST_PATH = "(?i)(test|example|fixture|docs?/|mock)"
 FEATURES = ("length", "digits", "capitals", "vowels", "variety", "transitions", "coverage", "credential_near",
             "harmless_near", "assigned", "quoted", "test_path")

@@ -195,6 +195,12 @@ def calibrate(model: Model, texts: list[np.ndarray], labels: np.ndarray, languag
     return model
 
 
+def sampled(labels: DataFrame, label: str = "toxic", s: Settings = Settings()) -> DataFrame:
+    """At most ``s.sample`` rows of each label, chosen by a hash of the doc_id, so that only their texts need to be fetched."""
+    taken = [labels.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.sample) for value in (0, 1)]
+    return taken[0].unionByName(taken[1])
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", language: str = "lang", s: Settings = Settings()) -> Model | None:
     """Train on at most ``s.sample`` texts of each label. None if a label has no texts."""
     ready = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(text, label, language)

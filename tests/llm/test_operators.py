@@ -111,6 +111,15 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1] == 'some words token = "[secret]" more' and masked[0] == rows[0][1] and masked[99] is None
 
 
+def test_values_named_after_parts_of_harmless_words_are_secrets(spark):
+    # Tokens made up for the test.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    names = ["token", "shared_secret", "SharedAccessKey", "mail@example.com token"]
+    rows = [(i, f"text {names[i % 4]} = {token(i)} end" if i % 2 or i % 3 else f"checksum sha256: {token(i)} end", "s") for i in range(120)]
+    found = {r.doc_id: r.is_secret for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert found == {i: bool(i % 2 or i % 3) for i in range(120)}
+
+
 def test_every_part_of_a_key_and_short_passwords_are_masked(spark):
     # Tokens and passwords made up for the test.
     token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
@@ -194,6 +203,13 @@ def test_near_duplicate_groups_match_all_pairs(odd_docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    texts = made_up_texts(4)
+    rows = [(1, texts[0], "a"), (1, texts[1], "a"), (1, texts[2], "b"), (1, texts[2], "b"), (2, texts[2], "c"), (None, texts[3], "a"), (None, texts[0], "a"), (-5, texts[1], "b")]
+    kept = near_dups.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, texts[0], "a"), (-5, texts[1], "b"), (1, texts[2], "b"), (None, texts[3], "a")], key=str)
+
+
 def test_links_in_blocks_join_the_same_groups_as_all_pairs(spark):
     words = made_up_texts(1, seed=3)[0].split()[:60]
     texts = {i: " ".join([*words[:60 - i % 9 * 2], *[f"own{i % 12}x{k}" for k in range(i % 9 * 2)]]) for i in range(60)}
@@ -217,19 +233,29 @@ def test_links_in_blocks_join_the_same_groups_as_all_pairs(spark):
 def test_language_model_scores_match_a_plain_model(odd_docs):
     docs = odd_docs.dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 4 == 0)
     texts = {r.doc_id: (bool(r.held_out), [*re.findall(WORD, lowered(r.text)), 0]) for r in docs.collect()}
-    single, pairs = collections.Counter(), collections.Counter()
+    grams = collections.Counter()  # a text starts behind an end, written as 0
+
+    def contexts(t):
+        return [tuple([0, *t][max(0, i - 1):i + 1]) for i in range(len(t))]
+
     for held_out, t in texts.values():
         if not held_out:
-            single.update(t)
-            pairs.update(zip([0, *t], t))
+            grams.update((w,) for w in t)
+            grams.update((h[-1], w) for h, w in zip(contexts(t), t))
+            grams.update((*h, w) for h, w in zip(contexts(t), t) if len(h) == 2)
+    single = {g: c for g, c in grams.items() if len(g) == 1}
     total = sum(single.values())
     unseen = (sum(c == 1 for c in single.values()) + 1) / (total + 1)
-    root = lambda w: (1 - unseen) * single[w] / total if single[w] else unseen
+
+    def chance(h, w):
+        if not h:
+            return (1 - unseen) * grams[w,] / total if grams[w,] else unseen
+        return (grams[*h, w] + 4 * chance(h[1:], w)) / (grams[h] + 4) if grams[h] else chance(h[1:], w)
+
     for r in language_model.score_texts(docs).collect():
         t = texts[r.doc_id][1]
-        score = sum(math.log10(0.3 * pairs[h, w] / single[h] + 0.7 * root(w) if single[h] else root(w)) for h, w in zip([0, *t], t))
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(single[w] > 0 for w in t), total)
-        assert r.score == pytest.approx(score)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(grams[w,] > 0 for w in t), total)
+        assert r.score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(contexts(t), t)))
 
 
 def test_toxicity_separates_held_out_texts(spark, odd_docs):
