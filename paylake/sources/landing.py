@@ -83,8 +83,12 @@ def envelope_lines(lines: DataFrame, loaded_at: str | dt.datetime) -> DataFrame:
     ).where(F.length("_text") > 0)
     fields = ["event_ts", "updated_at", "arrived_at", "payload_hash"]
     # JSON functions stop after the first value of a line. A line that holds more than one record, or text
-    # behind it, is no record: as the content of an array it has another length than 1, or none.
-    whole = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+    # behind it, is no record: as the content of an array it has another length than 1, or none. A number behind
+    # the line must count as well, or the line closes the array itself.
+    def length_with(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit(end)))
+
+    whole = (length_with("]") == 1) & (length_with(",0]") == 2)
     parsed = prepared.withColumn("_record", F.when(whole, F.col("_text"))).select(
         "*",
         F.json_object_keys("_record").alias("_keys"),

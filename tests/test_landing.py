@@ -105,11 +105,12 @@ def test_chunk_cap_splits_files(spark, scratch):
 
 def test_joined_records_and_trailing_text_are_quarantined_whole(spark):
     record = '{"customer_id": "CUST_1", "updated_at": "2026-10-01T00:00:00Z"}'
-    lines = [record, record + record, record + " trailing", "\t", "\r", "  "]
+    closing = record + "] " + record
+    lines = [record, record + record, record + " trailing", closing, "\t", "\r", "  "]
     frame = spark.createDataFrame([("landing/customers/b9.ndjson", x) for x in lines], "file_name string, line string")
     rows = {r.raw_payload: r.load_status for r in landing.envelope_lines(frame, LOADED).collect()}
-    assert len(rows) == 3
-    assert rows[record + record] == rows[record + " trailing"] == "QUARANTINED"
+    assert len(rows) == 4
+    assert rows[record + record] == rows[record + " trailing"] == rows[closing] == "QUARANTINED"
 
 
 def test_an_empty_redelivery_empties_its_batch(spark, scratch):

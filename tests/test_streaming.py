@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,10 @@ def test_totals_stream_restarts_to_batch_result(spark, scratch, odd_dir):
     assert _same(result, queries.daily_payment_totals(spark, odd_dir))
 
 
-def test_dedup_stream_matches_batch(spark, scratch, odd_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_dedup_stream_matches_batch(spark, scratch, odd_dir, newest_first):
     parts = _split(spark, f"{odd_dir}/payment_events_raw.parquet", os.path.join(scratch, "parts"), 3,
-                   [F.col("arrived_at")])
+                   [F.col("arrived_at").desc() if newest_first else F.col("arrived_at")])
     source = os.path.join(scratch, "source")
     os.makedirs(source)
     sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
@@ -136,6 +138,9 @@ def test_dedup_horizon_keeps_late_first_delivery(spark, scratch):
     batches = [
         [delivery("h-new", "2026-10-10T00:00:00+00:00"), delivery("h-new", "2026-10-10T00:00:00+00:00")],
         [delivery("h-late", "2026-10-06T01:00:00+00:00"), delivery("h-new", "2026-10-10T00:00:00+00:00")],
+        [delivery("h-old", "2026-10-01T00:00:00+00:00"), delivery("h-old", "2026-10-01T00:00:00+00:00"), delivery("h-odd", "soon")],
+        [delivery("h-next", "2026-10-20T00:00:00+00:00"), delivery("h-odd", "soon"), delivery("h-old", "2026-10-01T00:00:00+00:00")],
+        [delivery("h-last", "2026-10-10T00:00:00+00:00"), delivery("h-new", "2026-10-10T00:00:00+00:00"), delivery("h-odd", "soon")],
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, f"p{i}"))
@@ -143,4 +148,4 @@ def test_dedup_horizon_keeps_late_first_delivery(spark, scratch):
         _move_in([os.path.join(scratch, f"p{i}")], source)
         result = dedup.dedup_stream(spark, source, sink, checkpoint, horizon="4 days", files_per_trigger=1)
     kept = sorted(r.payload_hash for r in result.collect())
-    assert kept == ["h-late", "h-new"]
+    assert kept == ["h-last", "h-late", "h-new", "h-next", "h-odd", "h-old"]
