@@ -130,15 +130,19 @@ class PrefixTree:
             row, rank = np.repeat(who, length), self.ranks[place]
             hits = np.concatenate([[0], np.cumsum(held[row, rank + 1] - held[row, rank])])
             shared = shared + hits[ends] - hits[ends - length]
-            behind = np.where(self.end[node] > 0, self.ranks[np.maximum(self.first[node] + length - 1, 0)] + 1, 0) if len(self.ranks) else 0
+            behind = np.where(self.end[node] > 0, np.append(self.ranks, 0)[self.first[node] + length - 1] + 1, 0)
             most = shared + np.minimum(self.to_come[node], held[who, -1] - held[who, behind])
             open_ = (most * (100 + percent) >= percent * (sizes[who] + self.smallest[node])) & (group[node] != groups[who])
             leaf = open_ & (self.children[node] == 0)
             found.append((who[leaf], self.order[self.low[node[leaf]]]))
             who, node, shared = (x[open_ & ~leaf] for x in (who, node, shared))
+            left = held[who, -1] - held[who, behind[open_ & ~leaf]]
             fan = self.children[node]
             node = np.repeat(self.child[node] - np.cumsum(fan) + fan, fan) + np.arange(fan.sum())
-            who, shared = np.repeat(who, fan), np.repeat(shared, fan)
+            who, shared, left = (np.repeat(x, fan) for x in (who, shared, left))
+            most = shared + np.minimum(self.length[node] + self.to_come[node], left)
+            worth = (most * (100 + percent) >= percent * (sizes[who] + self.smallest[node])) & (group[node] != groups[who])
+            who, node, shared = who[worth], node[worth], shared[worth]
         return tuple(np.concatenate(side) for side in zip(*found))
 
 
@@ -237,7 +241,10 @@ def links_between(members: DataFrame, sets: DataFrame, s: Settings, block_sets:
     stored = in_blocks(everyone, "block", "other", "blocks", "other_blocks").withColumns({"stored": F.lit(True), "looked_up": F.lit(False)})
     looked_up = in_blocks(everyone.where("label != main"), "other", "block", "other_blocks", "blocks").withColumns(
         {"stored": F.lit(False), "looked_up": F.lit(True)})
-    return links.unionByName(_compared(stored.unionByName(looked_up), sets, ["area", "block", "other"], s))
+    # A set that is stored and looked up in one task travels once.
+    roles = stored.unionByName(looked_up).groupBy("area", "block", "other", "node", "label").agg(
+        F.max("stored").alias("stored"), F.max("looked_up").alias("looked_up"))
+    return links.unionByName(_compared(roles, sets, ["area", "block", "other"], s))
 
 
 def find_groups(docs: DataFrame, text: str = "text", s: Settings = ALIKE) -> DataFrame:
