@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from paylake import feeds
 from paylake.feeds import BIGINT, DATE, TEXT, TIME, FeedSpec
 from paylake.functions import json_fields, normalize_status, parse_utc, safe_bigint, safe_date, safe_decimal
+from paylake.functions.casts import safe_bigint_sql, safe_date_sql, safe_decimal_sql
+from paylake.functions.times import parse_utc_sql
 from paylake.operators.latest import descending, latest_per_key
 
 
@@ -82,6 +84,39 @@ def stage(envelope: DataFrame, spec: FeedSpec) -> DataFrame:
     return latest_per_key(versions, [spec.key], descending(spec.order_columns))
 
 
+def _typed_sql(spec_field) -> str:
+    """SQL text of :func:`_typed` for a payload field."""
+    raw = f"_j_{spec_field.name}"
+    if spec_field.kind == TIME:
+        parsed = parse_utc_sql(raw)
+        return f"coalesce({parsed}, _envelope_event_ts)" if spec_field.fallback_to_envelope else parsed
+    return {TEXT: lambda: f"`{raw}`", BIGINT: lambda: safe_bigint_sql(raw), DATE: lambda: safe_date_sql(raw)}.get(
+        spec_field.kind, lambda: safe_decimal_sql(raw, spec_field.precision, spec_field.scale))()
+
+
+def staging_query(spec: FeedSpec, source: str) -> str:
+    """Spark SQL that gives the rows of :func:`stage` from a table of envelope rows with ``file_name``.
+
+    A catalog view needs SQL text, so that later sessions can read it without this library.
+    """
+    names = [spec.key, *[f.name for f in spec.fields]]
+    fields = ", ".join(f"'{name}'" for name in names)
+    times = ", ".join(f"{parse_utc_sql(c)} AS {alias}" for c, alias in (
+        ("event_ts", "_envelope_event_ts"), ("arrived_at", "_arrived_at"), ("loaded_at", "_loaded_at")))
+    typed = ", ".join([f"`_j_{spec.key}` AS {spec.key}", *[f"{_typed_sql(f)} AS {f.name}" for f in spec.fields],
+                       "_arrived_at AS arrived_at", "_loaded_at AS loaded_at", *(["_envelope_event_ts AS event_ts"] if spec.is_entity else [])])
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in spec.order_columns)
+    return f"""
+SELECT {", ".join(spec.staged_columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY {order}) AS _pick FROM (
+    SELECT ingestion_batch_id, source_endpoint, payload_hash, file_name, {typed} FROM (
+      SELECT ingestion_batch_id, source_endpoint, payload_hash, file_name, {times},
+        json_tuple(raw_payload, {fields}) AS ({", ".join(f"`_j_{name}`" for name in names)})
+      FROM {source} WHERE NOT (is_malformed <=> true) AND upper(coalesce(load_status, 'LOADED')) = 'LOADED'))
+  WHERE {spec.key} IS NOT NULL)
+WHERE _pick = 1"""
+
+
 # Reference SQL (DuckDB) for the staged models, written independently of the plan above
 # and used by the tests to check it. Each reads the raw table as a view named <feed>_raw.
 _SQL_TIME = (

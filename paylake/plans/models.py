@@ -33,8 +33,8 @@ class _LazyStaged(dict):
 
 
 class Models:
-    def __init__(self, spark: SparkSession, root: str):
-        self.lake = Lake(spark, root)
+    def __init__(self, spark: SparkSession, root: str, lake: Lake | None = None):
+        self.lake = lake or Lake(spark, root)
         self.spark = self.lake.spark
 
     # Staging -------------------------------------------------------------------------

@@ -1,6 +1,6 @@
 """Publishing models into the raw, stage, curated and observability namespaces.
 
-Staging models become tables in ``stage``, dimensions, facts and marts documented
+Staging models become views in ``stage``, dimensions, facts and marts documented
 tables in ``curated`` (facts partitioned by date), and operational reports tables in
 ``observability``. Namespaces live under a folder the caller chooses, so published
 tables survive the session and can be read by any later job.
@@ -13,6 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake import feeds
+from paylake.operators.staging import staging_query
+from paylake.sources.lake import Lake
+from paylake.sources.raw import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, PARTITION_COLUMNS, is_partitioned
+
 NAMESPACES = ("raw", "stage", "curated", "observability")
 
 
@@ -40,10 +45,40 @@ def publish(df: DataFrame, namespace: str, name: str, description: str,
     return spark.table(table)
 
 
+def publish_view(spark: SparkSession, namespace: str, name: str, description: str, query: str) -> DataFrame:
+    """Define a documented view that outlives the session, or define it anew."""
+    text = description.replace("'", "")
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} TBLPROPERTIES ('comment' = '{text}') AS {query}")
+    return spark.table(f"{namespace}.{name}")
+
+
 def register_raw(spark: SparkSession, namespace: str, name: str, path: str) -> None:
     """Expose a raw feed's stored files as an external table of the raw namespace."""
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-    spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENVELOPE_SCHEMA.fields)
+    folders = f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})" if is_partitioned(spark, path) else ""
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")  # external: the files stay
+    spark.sql(f"CREATE TABLE {namespace}.{name} ({columns}) USING parquet {folders} LOCATION '{path}'")
+    if folders:
+        spark.sql(f"MSCK REPAIR TABLE {namespace}.{name}")
+
+
+def publish_staging(spark: SparkSession, namespaces: dict[str, str], lake: Lake, descriptions: dict[str, str]) -> None:
+    """Expose the raw feeds, and over them every staging model as a view ``stg_<feed>``.
+
+    A view reads all of a feed's files at the time it is queried. Batches that landed beside a stored lake replace the
+    stored ones.
+    """
+    raw = namespaces["raw"]
+    for name, description in descriptions.items():
+        table, parts = feeds.feed(name).raw_table, []
+        for suffix, path, replaced in lake.stored_parts(name):
+            register_raw(spark, raw, table + suffix, path)
+            hidden = ", ".join(f"'{batch}'" for batch in replaced)
+            kept = f" WHERE coalesce(ingestion_batch_id NOT IN ({hidden}), true)" if replaced else ""
+            parts.append(f"SELECT {', '.join(ENVELOPE_COLUMNS)}, _metadata.file_path AS file_name FROM {raw}.{table}{suffix}{kept}")
+        nothing = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}' for f in ENVELOPE_SCHEMA.fields)}, '' AS file_name WHERE false"
+        source = " UNION ALL ".join(parts) or nothing
+        publish_view(spark, namespaces["stage"], f"stg_{name}", description, staging_query(feeds.feed(name), f"({source})"))
 
 
 def catalog_listing(spark: SparkSession, namespaces: dict[str, str]) -> DataFrame:

@@ -7,12 +7,14 @@ no plan grows with the depth of the model graph.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake import feeds
 from paylake.plans import facts, investigations, marts, observability, payments, publish, quality
 from paylake.plans.models import Models
-from paylake.session import work_dir
+from paylake.session import checkpoint_root, work_dir
 
 STAGE_DOCS = {
     "customers": "Current customer attributes, latest valid delivery per customer_id.",
@@ -91,21 +93,46 @@ def _inject(models: Models, name: str, table: DataFrame) -> DataFrame:
     return table
 
 
+def publish_curated(models: Models, step: Callable[..., DataFrame]) -> None:
+    """Publish dimensions, histories, facts and marts through ``step(layer, name, description, df, partitions)``.
+
+    Each model reads the published tables of those before it.
+    """
+    for name, description in (("dim_customers", "Customer dimension with surrogate key and KYC flag."), ("dim_accounts", "Account dimension."),
+                              ("dim_cards", "Card dimension."), ("dim_merchants", "Merchant dimension with surrogate key.")):
+        _inject(models, name, step("curated", name, description, getattr(models, name)))
+    for entity in ("customer", "account", "card", "merchant"):
+        name = f"{entity}_history"
+        _inject(models, name, step("curated", name, f"Type 2 history of {entity} attributes.", getattr(models, name)))
+    _inject(models, "payment_lifecycle", step("curated", "payment_lifecycle", "One row per payment.", models.payment_lifecycle))
+    _inject(models, "usd_events", step("curated", "int_payment_events_usd", "Staged events with USD amounts.", models.usd_events))
+    _inject(models, "facts_with_ids", step("curated", "int_payment_events", "Payment event fact with natural ids.", models.facts_with_ids))
+    fact_columns = facts.fct_payment_events(models.usd_events, models.dim_customers, models.dim_accounts, models.dim_cards, models.dim_merchants).columns
+    _inject(models, "fct_payment_events", step("curated", "fct_payment_events", "Payment event fact.",
+                                               models.facts_with_ids.select(*fact_columns), ["event_date"]))
+    _inject(models, "fct_settlements", step("curated", "fct_settlements", "Settlement fact.", models.fct_settlements))
+    _inject(models, "fct_chargebacks", step("curated", "fct_chargebacks", "Chargeback fact.", models.fct_chargebacks))
+    step("curated", "mart_daily_portfolio", "Daily activity, USD volume by status, refund and chargeback ratios.",
+         marts.mart_daily_portfolio(models.fct_payment_events, models.fct_chargebacks))
+    _inject(models, "mart_fraud_features", step("curated", "mart_fraud_features", "Per-event fraud features and label.",
+                                                models.mart_fraud_features))
+    step("curated", "merchant_monthly_statement", "Monthly merchant statement.",
+         marts.merchant_monthly_statement(models.facts_with_ids, models.fct_chargebacks))
+
+
+def publish_staged(models: Models, ns: dict[str, str]) -> None:
+    """Publish staging as views. The models of this run read a checkpoint, so that each feed is staged once."""
+    publish.publish_staging(models.spark, ns, models.lake, STAGE_DOCS)
+    checkpoint_root(models.spark)
+    for name in feeds.FEED_NAMES:
+        models.staged_models[name] = models.staged(name).checkpoint(eager=True)
+
+
 def publish_models(spark: SparkSession, models: Models, warehouse: str) -> DataFrame:
-    """Create the namespaces, expose raw feeds, publish staging models and document marts."""
+    """Create the namespaces, expose raw feeds, and publish staging as views and every mart as a documented table."""
     ns = publish.create_namespaces(spark, warehouse)
-    for name in feeds.FEED_NAMES:
-        path = models.lake.path(feeds.feed(name).raw_table)
-        if models.lake.exists(feeds.feed(name).raw_table):
-            publish.register_raw(spark, ns["raw"], feeds.feed(name).raw_table, path)
-    for name in feeds.FEED_NAMES:
-        models.staged_models[name] = publish.publish(models.staged(name), ns["stage"], f"stg_{name}", STAGE_DOCS[name])
-    _inject(models, "dim_customers", publish.publish(models.dim_customers, ns["curated"], "dim_customers",
-                                                     "Customer dimension with surrogate key and KYC flag."))
-    _inject(models, "dim_merchants", publish.publish(models.dim_merchants, ns["curated"], "dim_merchants",
-                                                     "Merchant dimension with surrogate key."))
-    publish.publish(marts.mart_daily_portfolio(models.fct_payment_events, models.fct_chargebacks), ns["curated"],
-                    "mart_daily_portfolio", "Daily activity, USD volume by status, refund and chargeback ratios.")
+    publish_staged(models, ns)
+    publish_curated(models, lambda layer, *model: publish.publish(model[2], ns[layer], model[0], model[1], *model[3:]))
     return publish.catalog_listing(spark, ns)
 
 
@@ -123,43 +150,15 @@ def full_refresh(spark: SparkSession, models: Models, warehouse: str, allow_fail
         results.append((layer, name, table.count()))
         return table
 
-    for name in feeds.FEED_NAMES:
-        models.staged_models[name] = step("stage", f"stg_{name}", STAGE_DOCS[name], models.staged(name))
+    publish_staged(models, ns)
+    results += [("stage", f"stg_{name}", models.staged(name).count()) for name in feeds.FEED_NAMES]
     violations = step("observability", "quality_violation_rows", "Offending values of failing data tests.",
                       quality.quality_violation_rows(models.staged_models))
     report = step("observability", "staging_quality_report", "The declared data tests and their verdicts.",
                   quality.staging_quality_report(spark, violations))
     if not allow_failed_tests:
         quality.require_passed(report)
-    _inject(models, "dim_customers", step("curated", "dim_customers", "Customer dimension.", models.dim_customers))
-    _inject(models, "dim_accounts", step("curated", "dim_accounts", "Account dimension.", models.dim_accounts))
-    _inject(models, "dim_cards", step("curated", "dim_cards", "Card dimension.", models.dim_cards))
-    _inject(models, "dim_merchants", step("curated", "dim_merchants", "Merchant dimension.", models.dim_merchants))
-    for entity in ("customer", "account", "card", "merchant"):
-        name = f"{entity}_history"
-        _inject(models, name, step("curated", name, f"Type 2 history of {entity} attributes.",
-                                   getattr(models, name)))
-    _inject(models, "payment_lifecycle", step("curated", "payment_lifecycle", "One row per payment.",
-                                              models.payment_lifecycle))
-    _inject(models, "usd_events", step("curated", "int_payment_events_usd", "Staged events with USD amounts.",
-                                       models.usd_events))
-    _inject(models, "facts_with_ids", step("curated", "int_payment_events", "Payment event fact with natural ids.",
-                                           models.facts_with_ids))
-    _inject(models, "fct_payment_events", step(
-        "curated", "fct_payment_events", "Payment event fact.",
-        models.facts_with_ids.select(*facts.fct_payment_events(models.usd_events, models.dim_customers,
-                                                               models.dim_accounts, models.dim_cards,
-                                                               models.dim_merchants).columns),
-        ["event_date"]))
-    _inject(models, "fct_settlements", step("curated", "fct_settlements", "Settlement fact.", models.fct_settlements))
-    _inject(models, "fct_chargebacks", step("curated", "fct_chargebacks", "Chargeback fact.",
-                                            models.fct_chargebacks))
-    step("curated", "mart_daily_portfolio", "Daily portfolio mart.",
-         marts.mart_daily_portfolio(models.fct_payment_events, models.fct_chargebacks))
-    _inject(models, "mart_fraud_features", step("curated", "mart_fraud_features", "Per-event fraud features and label.",
-                                                models.mart_fraud_features))
-    step("curated", "merchant_monthly_statement", "Monthly merchant statement.",
-         marts.merchant_monthly_statement(models.facts_with_ids, models.fct_chargebacks))
+    publish_curated(models, step)
     for name, description, build in CURATED_REPORTS:
         step("curated", name, description, build(models))
     raw = observability.all_envelopes(models.lake.envelopes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import feeds
-from paylake.plans import investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, risk_model
+from paylake.plans import cycle, investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, risk_model
 from paylake.plans.models import Models
 from paylake.sources.lake import Lake
 from paylake.session import work_dir
@@ -420,6 +420,12 @@ def batch_file_stats(spark: SparkSession, root: str) -> DataFrame:
     return landing.batch_file_stats(lake.spark, target)
 
 
+def ingest_and_transform(spark: SparkSession, root: str) -> DataFrame:
+    """Land all waiting deliveries, keep the ledgers, test and publish the models; returns the daily portfolio mart."""
+    home = work_dir(spark, "cycle")
+    return cycle.run(spark, root, home, prefix="cycle_")
+
+
 # Replay and incremental refresh ------------------------------------------------------------
 def replay_queued_batches(spark: SparkSession, root: str) -> DataFrame:
     """DONE rows for open replay requests whose batch was redelivered."""

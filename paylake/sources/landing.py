@@ -212,6 +212,12 @@ def write_batches(spark: SparkSession, envelope: DataFrame, lake_root: str, max_
     return replaced
 
 
+def landed_batches(spark: SparkSession, lake_root: str, feed_name: str) -> list[str]:
+    """Every batch of a feed that has landed, by its manifest; empty ones included."""
+    folders = _list_dirs(spark, f"{lake_root.rstrip('/')}/_manifests/_feed={feed_name}")
+    return sorted(name.removeprefix("_batch=") for name in folders if name.startswith("_batch="))
+
+
 def read_lake_feed(spark: SparkSession, lake_root: str, feed_name: str) -> DataFrame:
     """Stored envelope rows of one feed of a partitioned lake (empty when never loaded)."""
     root = feed_root(lake_root, feed_name)

@@ -55,6 +55,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a feed is stored in batch folders, as the landing job writes it."""
+    return path_exists(spark, path) and any("ingestion_batch_id=" in file for file in spark.read.schema(ENVELOPE_SCHEMA).parquet(path).inputFiles()[:1])
+
+
 def read_envelope(spark: SparkSession, path: str) -> DataFrame:
     """Raw envelope rows with the source file path as ``file_name``.
 
