@@ -40,6 +40,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 PRIOR = 4.0
 BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 2_000_000
+SHARD_KEY_BITS = 40
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -67,28 +68,48 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while at < len(batch):
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_WORDS, side="right")) - 1)
             lengths = np.diff(ends[at: to + 1])
-            vocabulary, place = np.unique(np.insert(hashes[ends[at]: ends[to]], np.cumsum(lengths), END), return_inverse=True)
+            vocabulary, place, uses = np.unique(np.insert(hashes[ends[at]: ends[to]], np.cumsum(lengths), END),
+                                                return_inverse=True, return_counts=True)
+            order = np.argsort(-uses, kind="stable")  # frequent words get low numbers, which pack well
+            number_of = np.empty(len(order), np.int64)
+            number_of[order] = np.arange(len(order))
             rows = batch.slice(at, to - at)
             yield pa.RecordBatch.from_arrays([
                 pa.array([number], pa.int64()), pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
                 pa.array([rows.column("held_out").to_pylist()], pa.list_(pa.bool_())), pa.array([(lengths + 1).tolist()], pa.list_(pa.int64())),
-                pa.array([vocabulary.tobytes()], pa.binary()), pa.array([_pack(place)], pa.binary())],
+                pa.array([vocabulary[order].tobytes()], pa.binary()), pa.array([_pack(number_of[place])], pa.binary())],
                 names=["block", "ids", "held_out", "lengths", "vocabulary", "words"])
             number, at = number + 1, to
 
 
-def _ngrams(vocabulary: pa.BinaryScalar, words: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+def _trained_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (word, times): how often the training texts of a block use each word."""
+    for batch in batches:
+        for row in range(len(batch)):
+            trained = np.repeat(~np.array(batch.column("held_out")[row].as_py(), dtype=bool), np.asarray(batch.column("lengths")[row].values))
+            vocabulary = np.frombuffer(batch.column("vocabulary")[row].as_buffer(), np.int64)
+            times = np.bincount(_unpack(batch.column("words")[row]).astype(np.int64)[trained], minlength=len(vocabulary))
+            yield pa.RecordBatch.from_arrays([pa.array(vocabulary[times > 0]), pa.array(times[times > 0])], names=["word", "times"])
+
+
+def _ngrams(vocabulary: pa.BinaryScalar, words: pa.BinaryScalar, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a block in order, and for each length the number of the one that ends at each word.
 
-    The lowest bits of an n-gram's key are its length. The first text of a block starts behind an end, too.
+    A key has the shard in its highest bits, then two bits for the length, then the rest of a hash. Of longer n-grams,
+    ``SHARD_KEY_BITS`` of the rest are kept: a shard holds a few million of them at every size of the corpus, so one in
+    100,000 at most shares its key. The first text of a block starts behind an end, too.
     """
+    rest = np.uint64(62 - shard_bits)
+    kept = np.uint64(max(62 - shard_bits - SHARD_KEY_BITS, 0))
     words = np.frombuffer(vocabulary.as_buffer(), np.uint64)[_unpack(words).astype(np.int64)]
     keys, mixed = [], np.zeros(len(words), np.uint64)
     for back in range(ORDER):
         earlier = np.concatenate([np.full(min(back, len(words)), END), words[:max(len(words) - back, 0)]])
         mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) ^ earlier) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(32)
-        keys.append(mixed & ~np.uint64(3) | np.uint64(back + 1))
+        low = mixed & (np.uint64(1) << rest) - np.uint64(1)
+        low = low if back == 0 else low >> kept << kept
+        keys.append(mixed >> np.uint64(64 - shard_bits) << np.uint64(64 - shard_bits) | np.uint64(back) << rest | low)
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, place.reshape(ORDER, -1)
 
@@ -97,19 +118,20 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)[:-1]])
 
 
-def _questions(shards: int):
+def _questions(shard_bits: int):
     """Rows (block, shard, keys, counts): the distinct n-grams of a block with their training counts."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 block = {name: batch.column(name)[row] for name in batch.schema.names}
-                keys, place = _ngrams(block["vocabulary"], block["words"])
+                keys, place = _ngrams(block["vocabulary"], block["words"], shard_bits)
                 lengths = np.asarray(block["lengths"].values)
                 trained = np.tile(np.repeat(~np.array(block["held_out"].as_py(), dtype=bool), lengths), (ORDER, 1))
                 trained[2:, _starts(lengths)] = False  # a text's first word has one end before it, not the text before that
                 counts = np.bincount(place.ravel(), weights=trained.ravel(), minlength=len(keys)).astype(np.uint64)
-                cuts = np.append(np.searchsorted(keys >> np.uint64(64 - int(math.log2(shards))), np.arange(shards, dtype=np.uint64)), len(keys))
-                used = [i for i in range(shards) if cuts[i] < cuts[i + 1]]
+                shards = keys >> np.uint64(64 - shard_bits)
+                cuts = np.append(np.searchsorted(shards, np.arange(2 ** shard_bits, dtype=np.uint64)), len(keys))
+                used = [i for i in range(2 ** shard_bits) if cuts[i] < cuts[i + 1]]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block["block"].as_py()] * len(used), pa.int64()), pa.array(used, pa.int32()),
                     pa.array([_pack(np.diff(keys[cuts[i]: cuts[i + 1]], prepend=np.uint64(0))) for i in used], pa.binary()),
@@ -118,16 +140,13 @@ def _questions(shards: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """The corpus-wide counts of the n-grams that each block asked a shard for, and the shard's totals."""
+    """The corpus-wide counts of the n-grams that each block asked a shard for."""
     parts = [np.cumsum(_unpack(keys), dtype=np.uint64) for keys in table.column("keys")]
     keys, place = np.unique(np.concatenate(parts), return_inverse=True)
     totals = np.bincount(place, weights=np.concatenate([_unpack(c) for c in table.column("counts")])).astype(np.uint64)
-    words = totals[(keys & np.uint64(3)) == 1]
-    stats = [int(words.sum()), int((words > 0).sum()), int((words == 1).sum())]
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     return pa.table({"block": table.column("block"), "shard": table.column("shard"),
-                     "totals": pa.array([_pack(t) for t in np.split(totals[place], cuts)], pa.binary()),
-                     **{name: pa.array([value] + [0] * (len(parts) - 1), pa.int64()) for name, value in zip(("tokens", "types", "single"), stats)}})
+                     "totals": pa.array([_pack(t) for t in np.split(totals[place], cuts)], pa.binary())})
 
 
 def _traversed(counts: np.ndarray, contexts: np.ndarray, root: np.ndarray, prior: float) -> np.ndarray:
@@ -151,13 +170,13 @@ def _traversed(counts: np.ndarray, contexts: np.ndarray, root: np.ndarray, prior
     return added
 
 
-def _scores(tokens: int, types: int, single: int, prior: float):
+def _scores(tokens: int, types: int, single: int, prior: float, shard_bits: int):
     unseen = (single + 1) / (tokens + 1) if tokens else 1.0
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: documents.column(name)[0] for name in documents.column_names}
         lengths = np.asarray(row["lengths"].values)
-        _, place = _ngrams(row["vocabulary"], row["words"])
+        _, place = _ngrams(row["vocabulary"], row["words"], shard_bits)
         totals = np.concatenate([_unpack(t) for t in answers.sort_by("shard").column("totals")])
         counts, starts = totals[place].astype(float), _starts(lengths)
         # A context of k words is the k-gram that ends at the word before; texts start behind an end.
@@ -186,11 +205,11 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", text: str = "text",
     kind = dict(docs.dtypes)["doc_id"]
     blocks = hashed.mapInArrow(_blocks, f"block bigint, ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, words binary")
     blocks = blocks.checkpoint(eager=True)  # the texts are read once
+    trained = blocks.mapInArrow(_trained_words, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
+    known = trained.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*"), F.count(F.when(F.col("times") == 1, 1))).first()
     words = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
-    shards = 2 ** max(3, math.ceil(math.log2(words / SHARD_WORDS + 1)))
-    asked = blocks.mapInArrow(_questions(shards), "block bigint, shard int, keys binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(
-        _answer, "block bigint, shard int, totals binary, tokens bigint, types bigint, single bigint").checkpoint(eager=True)
-    known = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "single")]).first()
-    return blocks.groupBy("block").cogroup(answers.select("block", "shard", "totals").groupBy("block")).applyInArrow(
-        _scores(*known, prior), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    shard_bits = max(3, math.ceil(math.log2(words / SHARD_WORDS + 1)))
+    answers = blocks.mapInArrow(_questions(shard_bits), "block bigint, shard int, keys binary, counts binary").groupBy("shard").applyInArrow(
+        _answer, "block bigint, shard int, totals binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _scores(*known, prior, shard_bits), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
