@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import feeds
@@ -56,6 +56,34 @@ def merge_staged(current: DataFrame, accepted: DataFrame) -> DataFrame:
     return latest_per_key(current.unionByName(accepted), [spec.key], descending(spec.order_columns))
 
 
+def replace_dates(spark: SparkSession, table_path: str, rows: DataFrame, dates: list[str]) -> None:
+    """Store ``rows`` as the whole content of these event dates.
+
+    They are written aside and swapped in date by date. What was there moves into the hidden ``_replaced/<run>`` folder.
+    """
+    table, run = table_path.rstrip("/"), uuid.uuid4().hex
+    staging = f"{table}/_staging_{run}"
+    rows.write.partitionBy("event_date").parquet(staging)
+    for day in dates:
+        target, written = f"{table}/event_date={day}", f"{staging}/event_date={day}"
+        if path_exists(spark, target):
+            landing._rename(spark, target, f"{table}/_replaced/{run}/event_date={day}")
+        if path_exists(spark, written):
+            landing._rename(spark, written, target)
+    landing._delete(spark, staging)
+
+
+def event_date() -> Column:
+    """The folder that a staged event is stored in."""
+    return F.coalesce(utc_date("event_ts").cast("string"), F.lit("unknown"))
+
+
+def stored_events(spark: SparkSession, table_path: str) -> DataFrame:
+    """The staged events of a table stored by event date."""
+    stored = spark.read.option("basePath", table_path).parquet(table_path)
+    return stored.withColumn("event_date", F.col("event_date").cast("string"))
+
+
 def refresh_stored(spark: SparkSession, table_path: str, accepted: DataFrame) -> list[str]:
     """Merge accepted rows into a staged table stored by event_date, rewriting only the
     dates the merge touches: dates of the new winners and of the versions they replace.
@@ -67,13 +95,8 @@ def refresh_stored(spark: SparkSession, table_path: str, accepted: DataFrame) ->
     """
     spec = feeds.PAYMENT_EVENTS
     key = spec.key
-    dated = F.coalesce(utc_date("event_ts").cast("string"), F.lit("unknown"))
-    if path_exists(spark, table_path):
-        stored = spark.read.option("basePath", table_path).parquet(table_path)
-        stored = stored.withColumn("event_date", F.col("event_date").cast("string"))
-    else:
-        stored = None
-    incoming = accepted.withColumn("event_date", dated)
+    stored = stored_events(spark, table_path) if path_exists(spark, table_path) else None
+    incoming = accepted.withColumn("event_date", event_date())
     if stored is None:
         winners = latest_per_key(incoming, [key], descending(spec.order_columns))
         winners.write.partitionBy("event_date").parquet(table_path)
@@ -84,16 +107,5 @@ def refresh_stored(spark: SparkSession, table_path: str, accepted: DataFrame) ->
     touched = [r.event_date for r in old.select("event_date").union(winners.select("event_date")).distinct().collect()]
     kept = stored.where(F.col("event_date").isin(touched)).join(keys, F.col(key) == F.col("_k"), "left_anti")
     rewritten = kept.unionByName(winners.where(F.col("event_date").isin(touched)))
-    run = uuid.uuid4().hex
-    staging = f"{table_path.rstrip('/')}/_staging_{run}"
-    replaced = f"{table_path.rstrip('/')}/_replaced/{run}"
-    rewritten.write.partitionBy("event_date").parquet(staging)
-    for day in touched:
-        target = f"{table_path.rstrip('/')}/event_date={day}"
-        landing_dir = f"{staging}/event_date={day}"
-        if path_exists(spark, target):
-            landing._rename(spark, target, f"{replaced}/event_date={day}")
-        if path_exists(spark, landing_dir):
-            landing._rename(spark, landing_dir, target)
-    landing._delete(spark, staging)
+    replace_dates(spark, table_path, rewritten, touched)
     return touched

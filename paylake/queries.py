@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import feeds
-from paylake.plans import cycle, investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, risk_model
+from paylake.plans import backfill, cycle, drift, investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, restatements, risk_model
 from paylake.plans.models import Models
-from paylake.sources.lake import Lake
+from paylake.sources.lake import GrowingLake, Lake
 from paylake.session import work_dir
 from paylake.sources import landing
 from paylake.sources.raw import path_exists, scan_raw
@@ -353,6 +353,12 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     return observability.feed_freshness(lake.spark, lake.envelopes)
 
 
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types that each feed really delivers, missing expected fields included."""
+    lake = Lake(spark, root)
+    return drift.schema_drift_report(lake.spark, lake.envelopes)
+
+
 def run_audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Load attempts per batch: retries, failures, timing and final state."""
     return observability.run_audit_summary(Lake(spark, root).table("ingest_run_audit"))
@@ -433,13 +439,33 @@ def replay_queued_batches(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_queued_batches(lake.table("replay_queue"), lake.table("incoming_lines"))
 
 
+def _refreshed_events(m: Models, table: str) -> DataFrame:
+    """Store the staged events, merge the newest batch within its grace, and return the rows set aside."""
+    lines = refresh.new_payment_lines(m.lake.table("incoming_lines"), m.lake.envelope("payment_events"))
+    accepted, set_aside = refresh.split_by_grace(refresh.landed_versions(lines, DEFAULT_LOADED_AT), "2026-10-31T00:00:00Z", 3)
+    refresh.refresh_stored(m.spark, table, m.stage_payment_events)
+    refresh.refresh_stored(m.spark, table, accepted)
+    return set_aside
+
+
 def incremental_payment_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Staged payment events after merging the newest delivered batch within its grace."""
     m = Models(spark, root)
-    lines = refresh.new_payment_lines(m.lake.table("incoming_lines"), m.lake.envelope("payment_events"))
-    accepted, _ = refresh.split_by_grace(refresh.landed_versions(lines, DEFAULT_LOADED_AT),
-                                         "2026-10-31T00:00:00Z", 3)
-    return refresh.merge_staged(m.stage_payment_events, accepted)
+    table = f"{work_dir(m.spark, 'refresh')}/payment_events"
+    _refreshed_events(m, table)
+    return refresh.stored_events(m.spark, table).select(m.stage_payment_events.columns)
+
+
+def late_payment_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payment events that change once the rows older than the refresh's grace are replayed."""
+    m = Models(spark, root)
+    home = work_dir(m.spark, "backfill")
+    set_aside = _refreshed_events(m, f"{home}/payment_events")
+    lines = m.lake.table("incoming_lines")
+    payments_only = lines.where(landing.delivery_feed(F.col("file_name")) == "payment_events")
+    landing.land(m.spark, payments_only, f"{home}/raw", DEFAULT_LOADED_AT)
+    rebuilt = Models(m.spark, root, GrowingLake(m.spark, root, f"{home}/raw")).stage_payment_events.checkpoint(eager=True)
+    return backfill.backfill(m.spark, f"{home}/payment_events", f"{home}/replay_queue", set_aside, rebuilt, "2026-11-02T00:00:00Z")
 
 
 def shared_device_rings(spark: SparkSession, root: str) -> DataFrame:
@@ -523,3 +549,8 @@ def settlement_latency_by_merchant(spark: SparkSession, root: str) -> DataFrame:
     """Median and 95th percentile seconds from authorisation to settlement per merchant and week."""
     m = Models(spark, root)
     return marts.settlement_latency_by_merchant(m.fct_settlements, m.measured_events)
+
+
+def settled_volume_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each day's settled volume changed after it was first reported."""
+    return restatements.settled_volume_restatements(Models(spark, root).versions("payment_events"))
