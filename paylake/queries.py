@@ -14,9 +14,10 @@ from paylake import feeds
 from paylake.plans import backfill, cycle, drift, investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, restatements, risk_model
 from paylake.plans.models import Models
 from paylake.sources.lake import GrowingLake, Lake
-from paylake.session import work_dir
+from paylake.session import checkpoint_root, work_dir
 from paylake.sources import landing
 from paylake.sources.raw import path_exists, scan_raw
+from paylake.streaming import declines as stream_declines
 from paylake.streaming import dedup as stream_dedup
 from paylake.streaming import totals as stream_totals
 from paylake.streaming import upsert as stream_upsert
@@ -439,10 +440,10 @@ def replay_queued_batches(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_queued_batches(lake.table("replay_queue"), lake.table("incoming_lines"))
 
 
-def _refreshed_events(m: Models, table: str) -> DataFrame:
+def _refreshed_events(m: Models, table: str, grace_days: int = 3) -> DataFrame:
     """Store the staged events, merge the newest batch within its grace, and return the rows set aside."""
     lines = refresh.new_payment_lines(m.lake.table("incoming_lines"), m.lake.envelope("payment_events"))
-    accepted, set_aside = refresh.split_by_grace(refresh.landed_versions(lines, DEFAULT_LOADED_AT), "2026-10-31T00:00:00Z", 3)
+    accepted, set_aside = refresh.split_by_grace(refresh.landed_versions(lines, DEFAULT_LOADED_AT), "2026-10-31T00:00:00Z", grace_days)
     refresh.refresh_stored(m.spark, table, m.stage_payment_events)
     refresh.refresh_stored(m.spark, table, accepted)
     return set_aside
@@ -529,6 +530,14 @@ def stream_card_velocity(spark: SparkSession, root: str) -> DataFrame:
                                            f"{base}/features", f"{base}/checkpoint", files_per_trigger=1)
 
 
+def stream_declined_authorizations(spark: SparkSession, root: str) -> DataFrame:
+    """Payments authorised although a risk check had declined them, kept up to date while both feeds stream in."""
+    lake = Lake(spark, root)
+    checkpoint_root(lake.spark)
+    return stream_declines.decline_stream(lake.spark, lake.path("payment_events_raw"), lake.path("risk_events_raw"),
+                                          work_dir(lake.spark, "stream-declines"), files_per_trigger=1)
+
+
 # Publishing --------------------------------------------------------------------------------
 def publish_models(spark: SparkSession, root: str) -> DataFrame:
     """Create the namespaces, publish staging models and a documented mart; list them."""

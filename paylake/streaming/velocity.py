@@ -1,11 +1,11 @@
 """Card velocity features maintained from a stream of payment event deliveries.
 
 Every micro-batch appends its parsed versions to a version log (one epoch folder
-per micro-batch, so replays overwrite themselves) and recomputes the features of
-the cards it touched, including a card an event was moved away from, over the
-current staged state of those cards only. A late event therefore also updates the
-features of its card's later events. Readers take, per payment_event_id, the row
-of the newest epoch.
+per micro-batch, so replays overwrite themselves). An event that is new, late or
+revised changes its own features, those of its card's events in the 24 hours after it,
+and the time since the previous event of the next one. The same holds for the place it
+was moved away from. Only these rows are written again. Readers take, per
+payment_event_id, the row of the newest epoch.
 """
 
 from __future__ import annotations
@@ -15,33 +15,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylake import feeds
+from paylake.functions import epoch_micros
 from paylake.operators.latest import descending, latest_per_key
 from paylake.operators.staging import parse_versions
-from paylake.operators.velocity import with_card_velocity
+from paylake.operators.velocity import MICROS_PER_DAY, with_card_velocity
 from paylake.streaming.common import read_envelope_stream, run_until_done, write_epoch
 
 FEATURES = ["payment_event_id", "card_id", "event_ts", "card_events_1h", "card_events_24h", "seconds_since_prev"]
 
 
+def changed_features(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The features that the ``new`` versions change, given the versions ``stored`` before."""
+    order = descending(feeds.PAYMENT_EVENTS.order_columns)
+    ids = new.select("payment_event_id").distinct()
+    winners = latest_per_key(stored.join(ids, "payment_event_id", "left_semi").withColumn("_new", F.lit(False)).unionByName(
+        new.withColumn("_new", F.lit(True))), ["payment_event_id"], order)
+    replacing = winners.where("_new").select("payment_event_id", "card_id", "event_ts")
+    replaced = latest_per_key(stored.join(replacing, "payment_event_id", "left_semi"), ["payment_event_id"], order)
+    # Where events appear or disappear on a card's time line.
+    places = replacing.select("card_id", "event_ts").unionByName(replaced.select("card_id", "event_ts")).where(
+        "card_id IS NOT NULL AND event_ts IS NOT NULL").distinct()
+
+    cards = places.select("card_id").distinct()
+    on_cards = stored.unionByName(new).join(stored.unionByName(new).join(cards, "card_id", "left_semi").select("payment_event_id").distinct(),
+                                            "payment_event_id", "left_semi")
+    current = latest_per_key(on_cards, ["payment_event_id"], order).join(cards, "card_id", "left_semi")
+    earlier = Window.partitionBy("card_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    line = current.select("payment_event_id", "card_id", "event_ts", F.lit(False).alias("_place")).unionByName(
+        places.select(F.lit(None).cast("string").alias("payment_event_id"), "card_id", "event_ts", F.lit(True).alias("_place"))).withColumn(
+            "_t", epoch_micros("event_ts"))
+    reached = line.select("payment_event_id", "_place", "_t", F.max(F.when(F.col("_place"), F.col("_t"))).over(earlier).alias("_last"),
+                          F.max(F.when(~F.col("_place"), F.col("_t"))).over(earlier).alias("_previous")).where(
+        ~F.col("_place") & ((F.col("_t") - F.col("_last") <= MICROS_PER_DAY) | (F.col("_last") >= F.coalesce("_previous", "_last"))))
+    changed = reached.select("payment_event_id").unionByName(replacing.select("payment_event_id")).distinct()
+
+    without_place = replacing.where("card_id IS NULL OR event_ts IS NULL").select(*FEATURES[:3])
+    located = current.where("event_ts IS NOT NULL").select(*FEATURES[:3])
+    features = with_card_velocity(located.unionByName(without_place), "card_id", "event_ts", None, FEATURES[:3])
+    return features.join(changed, "payment_event_id", "left_semi").select(*FEATURES)
+
+
 def start_velocity(spark: SparkSession, source: str, log_path: str, features_path: str, checkpoint: str,
                    files_per_trigger: int | None = None) -> StreamingQuery:
     spec = feeds.PAYMENT_EVENTS
-    order = descending(spec.order_columns)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         versions = parse_versions(batch, spec).select("payment_event_id", "card_id", *spec.order_columns)
         write_epoch(versions, log_path, epoch_id)
-        log = session.read.parquet(log_path).drop("epoch")
-        ids = session.read.parquet(f"{log_path}/epoch={epoch_id}").select("payment_event_id").distinct()
-        touched_cards = log.join(ids, "payment_event_id", "left_semi").where(
-            F.col("card_id").isNotNull()).select(F.col("card_id").alias("_card")).distinct()
-        current = latest_per_key(log, ["payment_event_id"], order)
-        affected = current.join(touched_cards, F.col("card_id") == F.col("_card"), "left").join(
-            ids.withColumnRenamed("payment_event_id", "_id"), F.col("payment_event_id") == F.col("_id"), "left"
-        ).where(F.col("_card").isNotNull() | F.col("_id").isNotNull())
-        features = with_card_velocity(affected, "card_id", "event_ts", None, ["payment_event_id", "card_id", "event_ts"])
-        write_epoch(features.select(*FEATURES), features_path, epoch_id)
+        # A micro-batch that is replayed must not see later ones.
+        log = session.read.parquet(log_path).where(F.col("epoch") <= epoch_id)
+        features = changed_features(log.where(F.col("epoch") < epoch_id).drop("epoch"), log.where(F.col("epoch") == epoch_id).drop("epoch"))
+        write_epoch(features, features_path, epoch_id)
 
     stream = read_envelope_stream(spark, source, files_per_trigger)
     return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

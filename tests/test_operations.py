@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake import feeds, queries
-from paylake.plans import ledgers, quality, refresh, replay, risk_model
+from paylake.plans import backfill, ledgers, quality, refresh, replay, risk_model
 from paylake.plans.models import Models
 from paylake.sources import landing
+from paylake.sources.lake import GrowingLake
 
 
 def test_ledger_schema_evolution_in_place(spark, scratch, odd_dir):
@@ -84,6 +85,34 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch, odd_dir):
     assert sorted(rerun) == sorted(touched) and spark.read.parquet(table).count() == merged.count()
 
 
+def test_backfill_brings_stored_events_in_line_with_a_rebuild(spark, scratch, odd_dir):
+    m = Models(spark, odd_dir)
+    table, queue = os.path.join(scratch, "events"), os.path.join(scratch, "queue")
+    set_aside = queries._refreshed_events(m, table, grace_days=0).checkpoint()
+    lines = m.lake.table("incoming_lines").where("file_name LIKE '%/payment_events/%'")
+    landing.land(spark, lines, f"{scratch}/raw", "2026-11-01T06:00:00Z")
+    rebuilt = Models(spark, odd_dir, GrowingLake(spark, odd_dir, f"{scratch}/raw")).stage_payment_events.checkpoint()
+    before = {r.payment_event_id: r for r in spark.read.parquet(table).collect()}
+    after = {r.payment_event_id: r for r in rebuilt.collect()}
+    day = lambda row: row and row.event_ts and row.event_ts.date()
+    expected = {}
+    for key in before.keys() | after.keys():
+        old, new = before.get(key), after.get(key)
+        if not (old and new and all(old[c] == new[c] for c in backfill.BUSINESS)):
+            change = "added" if not old else "removed" if not new else "changed"
+            expected[key] = (change, day(old), day(new), old and old.amount_minor, new and new.amount_minor)
+
+    changes = backfill.backfill(spark, table, queue, set_aside, rebuilt, "2026-11-02T00:00:00Z").collect()
+    assert {r[0]: tuple(r[1:]) for r in changes} == expected and len(changes) == len(expected) > 0
+    columns = [c for c in rebuilt.columns if c != "file_name"]
+    stored = spark.read.parquet(table)
+    assert stored.select(columns).exceptAll(rebuilt.select(columns)).count() == rebuilt.select(columns).exceptAll(stored.select(columns)).count() == 0
+    requests = spark.read.parquet(queue).groupBy("replay_status").count().collect()
+    assert {r["count"] for r in requests} == {set_aside.select("ingestion_batch_id").distinct().count()} and len(requests) == 2
+    assert backfill.backfill(spark, table, queue, set_aside, rebuilt, "2026-11-02T00:00:00Z").count() == 0
+    assert spark.read.parquet(queue).count() == sum(r["count"] for r in requests)
+
+
 def test_quality_report_and_gate(spark, scratch, odd_dir):
     report = queries.staging_quality_report(spark, odd_dir)
     rows = report.collect()

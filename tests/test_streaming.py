@@ -3,6 +3,8 @@ and a stop and restart in the middle."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylake import queries
 from paylake.sources import landing
-from paylake.streaming import dedup, land, totals, upsert, velocity
+from paylake.streaming import declines, dedup, land, totals, upsert, velocity
 
 
 def _split(spark, table_path, out_dir, parts, order):
@@ -149,3 +151,67 @@ def test_dedup_horizon_keeps_late_first_delivery(spark, scratch):
         result = dedup.dedup_stream(spark, source, sink, checkpoint, horizon="4 days", files_per_trigger=1)
     kept = sorted(r.payload_hash for r in result.collect())
     assert kept == ["h-last", "h-late", "h-new", "h-next", "h-odd", "h-old"]
+
+
+def test_only_features_that_an_event_can_change_are_written_again(spark):
+    # Events of two cards made up for the test; all versions arrive in order of ``version``.
+    def version(event, card, time, number):
+        return (event, card, dt.datetime.fromisoformat(time), dt.datetime(2026, 10, 1, number), None, f"h{number}", "b1")
+
+    schema = "payment_event_id string, card_id string, event_ts timestamp, arrived_at timestamp, loaded_at timestamp, payload_hash string, ingestion_batch_id string"
+    stored = spark.createDataFrame([version("a", "c1", "2026-09-01T10:00", 1), version("b", "c1", "2026-09-02T09:00", 1), version("c", "c1", "2026-09-05T09:00", 1),
+                                    version("d", "c1", "2026-09-08T09:00", 1), version("x", "c2", "2026-09-01T10:00", 1), version("y", "c2", "2026-09-03T10:00", 1)], schema)
+
+    def changed(*rows):
+        return {r.payment_event_id: (r.card_id, r.card_events_24h, r.seconds_since_prev) for r in velocity.changed_features(
+            stored, spark.createDataFrame(rows, schema)).collect()}
+
+    late = changed(version("e", "c1", "2026-09-01T12:00", 2))
+    assert late == {"e": ("c1", 1, 7200), "b": ("c1", 2, 75600)}
+    assert changed(version("f", "c1", "2026-09-06T09:00", 2)) == {"f": ("c1", 1, 86400), "d": ("c1", 0, 172800)}
+    moved = changed(version("c", "c2", "2026-09-05T10:00", 2))
+    assert moved == {"c": ("c2", 0, 172800), "d": ("c1", 0, 518400)}
+    assert changed(version("c", None, "2026-09-05T10:00", 2)) == {"c": (None, None, None), "d": ("c1", 0, 518400)}
+    assert changed(version("c", "c1", "2026-09-04T10:00", 0)) == {}
+
+
+@pytest.mark.parametrize("risks_first", [False, True])
+def test_decline_alerts_match_batch_whichever_feed_comes_first(spark, scratch, odd_dir, risks_first):
+    payments, risks = os.path.join(scratch, "payments"), os.path.join(scratch, "risks")
+    order = [F.col("payload_hash")]
+    parts = {folder: _split(spark, f"{odd_dir}/{table}.parquet", os.path.join(scratch, table), 2, order)
+             for folder, table in ((payments, "payment_events_raw"), (risks, "risk_events_raw"))}
+    for folder in parts:
+        os.makedirs(folder)
+    first, second = (risks, payments) if risks_first else (payments, risks)
+    _move_in(parts[first], first)
+    _move_in(parts[second][:1], second)
+    declines.decline_stream(spark, payments, risks, f"{scratch}/home", files_per_trigger=1)
+    _move_in(parts[second][1:], second)
+    result = declines.decline_stream(spark, payments, risks, f"{scratch}/home", files_per_trigger=1)
+    expected = declines.declined_authorizations(queries.stage_payment_events(spark, odd_dir), queries.stage_risk_events(spark, odd_dir))
+    assert _same(result, expected, declines.ALERT_COLUMNS)
+
+
+def test_a_revised_check_withdraws_its_alert(spark, scratch):
+    from paylake.sources.raw import ENVELOPE_SCHEMA
+
+    # Made-up deliveries of one payment and one risk check.
+    def row(feed, hour, **payload):
+        at = f"2026-10-01T{hour:02}:00:00Z"
+        return ("b1", feed, at, at, f"{feed}{hour}", "LOADED", False, json.dumps(payload | {"event_ts": at}), at, "2026-10-01", "00")
+
+    def deliver(number, folder, *rows):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/p{number}")
+        os.makedirs(folder, exist_ok=True)
+        _move_in([f"{scratch}/p{number}"], folder)
+
+    payments, risks, home = (os.path.join(scratch, name) for name in ("payments", "risks", "home"))
+    deliver(1, payments, row("payment_events", 5, payment_event_id="e1", payment_id="p1", payment_status="authorized"))
+    deliver(2, risks, row("risk_events", 3, risk_event_id="r1", payment_id="p1", decision="decline"))
+    alert = declines.decline_stream(spark, payments, risks, home).collect()
+    assert [(a.payment_event_id, a.risk_event_id, a.declines, a.seconds_after_decline) for a in alert] == [("e1", "r1", 1, 7200)]
+    deliver(3, risks, row("risk_events", 4, risk_event_id="r1", payment_id="p2", decision="decline"))
+    assert declines.decline_stream(spark, payments, risks, home).count() == 0
+    deliver(4, payments, row("payment_events", 6, payment_event_id="e1", payment_id="p2", payment_status="authorized"))
+    assert [(a.payment_id, a.seconds_after_decline) for a in declines.decline_stream(spark, payments, risks, home).collect()] == [("p2", 7200)]
