@@ -42,7 +42,7 @@ CELLS = 16_000_000  # lookups at once times shingles of the tree
 
 def _surplus(size: int) -> int:
     """How many shingles partners of at least this size have in common in their prefixes, beyond what a prefix needs."""
-    return (size + 9) // 10
+    return (size + 19) // 20
 
 
 def _needed(size: int, percent: int) -> int:
@@ -66,18 +66,20 @@ def set_prefixes(docs: DataFrame, text: str, s: Settings) -> DataFrame:
     return hashed.mapInArrow(prefixes, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles bigint, set_key binary, prefix array<bigint>")
 
 
-def neighbourhoods(classes: DataFrame, s: Settings) -> DataFrame:
-    """(node, area, n) for the sets of (node, n, prefix) that may have a partner; partners have the same area."""
-    held = classes.select("node", "n", F.explode("prefix").alias("shingle"))
+def neighbourhoods(classes: DataFrame, sizes: DataFrame, s: Settings) -> DataFrame:
+    """(node, area, n) for the sets of (node, prefix) that may have a partner; partners have the same area.
+
+    ``sizes`` has the size n of each node's set.
+    """
+    held = classes.select("node", F.explode("prefix").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = held.join(holders, "shingle")
+    shared = held.join(holders, "shingle").join(sizes, "node")
     # Partners have this many shingles in common here; without the most frequent ones, one less, at least one is left.
-    common = F.floor((F.floor((F.col("n") * s.percent + 99) / 100) + 9) / 10)
+    common = F.floor((F.floor((F.col("n") * s.percent + 99) / 100) + 19) / 20)
     rarest = shared.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS nth").where(
-        F.col("nth") >= common).select("node", "n", "shingle").checkpoint(eager=True)
+        F.col("nth") >= common).select("node", "shingle").checkpoint(eager=True)
     hubs = rarest.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     areas = component_labels(rarest.join(hubs, "shingle").where("node != hub"), "node", "hub")
-    sizes = rarest.select("node", "n").distinct()
     return areas.join(sizes, "node").select("node", F.col("label").alias("area"), "n")
 
 
@@ -250,10 +252,12 @@ def links_between(members: DataFrame, sets: DataFrame, s: Settings, block_sets:
 def find_groups(docs: DataFrame, text: str = "text", s: Settings = ALIKE) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row; the smallest doc_id that links reach is the group's id."""
     checkpoint_root(docs.sparkSession)
-    signed = set_prefixes(docs, text, s).checkpoint(eager=True)
+    signed = set_prefixes(docs, text, s).withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")).checkpoint(eager=True)
-    members = neighbourhoods(classes, s).checkpoint(eager=True)
+        F.min(F.struct("doc_id", "row")).alias("first"), F.first("n_shingles").alias("n")).select(
+            "set_key", F.col("first.doc_id").alias("node"), "first.row", "n").checkpoint(eager=True)
+    prefixes = classes.select("row", "node").join(signed.select("row", "prefix"), "row")
+    members = neighbourhoods(prefixes, classes.groupBy("node").agg(F.min("n").alias("n")), s).checkpoint(eager=True)
     sets = shingle_sets(docs, text, s, members.select(F.col("node").alias("doc_id"))).dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("node"), "shingles").checkpoint(eager=True)
     groups = component_labels(links_between(members, sets, s), "a", "b")
