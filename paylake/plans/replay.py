@@ -48,7 +48,8 @@ def replay_batches(spark: SparkSession, lake_root: str, lines: DataFrame, queue_
     quarantine rows get a REPLAYED version, and the DONE rows are appended to the
     queue. A second run finds no open request and changes nothing.
     """
-    done = replay_queued_batches(read_ledger(spark, queue_path), lines, as_of)
+    # Once these rows are in the queue, the requests are no longer open.
+    done = replay_queued_batches(read_ledger(spark, queue_path), lines, as_of).checkpoint(eager=True)
     served = [(r.source_endpoint, r.ingestion_batch_id) for r in
               done.select("source_endpoint", "ingestion_batch_id").distinct().collect()]
     if not served:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import feeds
-from paylake.plans import backfill, cycle, drift, investigations, ledgers, marts, observability, payments, quality, rebuild, refresh, replay, restatements, risk_model
+from paylake.plans import backfill, cycle, drift, investigations, ledgers, marts, observability, payments, quality, rebuild, reconciliation, refresh, replay, restatements, risk_model
+from paylake.operators.staging import stage
 from paylake.plans.models import Models
 from paylake.sources.lake import GrowingLake, Lake
 from paylake.session import checkpoint_root, work_dir
 from paylake.sources import landing
-from paylake.sources.raw import path_exists, scan_raw
+from paylake.sources.raw import path_exists, read_envelope, scan_raw
 from paylake.streaming import declines as stream_declines
 from paylake.streaming import dedup as stream_dedup
 from paylake.streaming import totals as stream_totals
@@ -390,20 +391,34 @@ def mart_replay_volume(spark: SparkSession, root: str) -> DataFrame:
     return observability.mart_replay_volume(lake.table("replay_queue"), observability.lake_batch_counts(_raw(lake)))
 
 
+def _ledger_copy(lake: Lake, name: str) -> str:
+    """A copy of a stored ledger that a job may append to."""
+    path = f"{work_dir(lake.spark, 'ledgers')}/{name}"
+    lake.table(name).write.parquet(path)
+    return path
+
+
 def replay_queue_update(spark: SparkSession, root: str) -> DataFrame:
-    """Replay requests to append for failed or stuck batches without an open replay."""
+    """Queue a replay for failed or stuck batches without an open one; returns the appended requests."""
     lake = Lake(spark, root)
-    return observability.replay_queue_update(lake.table("ingest_run_audit"), lake.table("replay_queue"))
+    path = _ledger_copy(lake, "replay_queue")
+    rows = observability.replay_queue_update(lake.table("ingest_run_audit"), lake.table("replay_queue"))
+    return ledgers.append_new(lake.spark, path, rows, "replay_id").join(rows.select("replay_id"), "replay_id", "left_semi").select(rows.columns)
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine ledger rows for every raw row staging rejects."""
-    return observability.quarantine_rejected_rows(_raw(Lake(spark, root)))
+    """Append every raw row that staging rejects to a quarantine ledger, and return the ledger."""
+    lake = Lake(spark, root)
+    rows = observability.quarantine_rejected_rows(_raw(lake))
+    return ledgers.append_new(lake.spark, f"{work_dir(lake.spark, 'ledgers')}/quarantine", rows, "quarantine_id").select(rows.columns)
 
 
 def ledger_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     """The run audit ledger after appending retry rows that carry a new retry_of column."""
-    return ledgers.ledger_with_retries(Lake(spark, root).table("ingest_run_audit"))
+    lake = Lake(spark, root)
+    retries = ledgers.retry_rows(lake.table("ingest_run_audit"))
+    stored = ledgers.append_evolving(lake.spark, _ledger_copy(lake, "ingest_run_audit"), retries, {"error_message": "n/a"})
+    return stored
 
 
 # Landing -----------------------------------------------------------------------------------
@@ -435,9 +450,13 @@ def ingest_and_transform(spark: SparkSession, root: str) -> DataFrame:
 
 # Replay and incremental refresh ------------------------------------------------------------
 def replay_queued_batches(spark: SparkSession, root: str) -> DataFrame:
-    """DONE rows for open replay requests whose batch was redelivered."""
+    """Replace the batches of open replay requests with their redelivered files; returns the DONE rows."""
     lake = Lake(spark, root)
-    return replay.replay_queued_batches(lake.table("replay_queue"), lake.table("incoming_lines"))
+    checkpoint_root(lake.spark)
+    home = work_dir(lake.spark, "replay")
+    ledgers.append_new(lake.spark, f"{home}/quarantine", observability.quarantine_rejected_rows(_raw(lake)), "quarantine_id")
+    return replay.replay_batches(lake.spark, f"{home}/raw", lake.table("incoming_lines"), _ledger_copy(lake, "replay_queue"),
+                                 f"{home}/quarantine", "2026-11-02T00:00:00Z", DEFAULT_LOADED_AT)
 
 
 def _refreshed_events(m: Models, table: str, grace_days: int = 3) -> DataFrame:
@@ -563,3 +582,25 @@ def settlement_latency_by_merchant(spark: SparkSession, root: str) -> DataFrame:
 def settled_volume_restatements(spark: SparkSession, root: str) -> DataFrame:
     """How each day's settled volume changed after it was first reported."""
     return restatements.settled_volume_restatements(Models(spark, root).versions("payment_events"))
+
+
+def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose authorised, captured, settled and refunded amounts do not agree."""
+    return reconciliation.settlement_reconciliation(Models(spark, root).stage_payment_events)
+
+
+def merchant_dispute_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Open disputes of each merchant against its settled volume of the last 90 days."""
+    m = Models(spark, root)
+    return reconciliation.merchant_dispute_exposure(m.fct_chargebacks, m.usd_events)
+
+
+def fx_quote_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """FX quotes of all providers that are off their day's median; stored, so that conversions can leave them out."""
+    lake = Lake(spark, root)
+    envelopes = lake.envelope("fx_rates")
+    if lake.exists("fx_backup_raw"):
+        envelopes = envelopes.unionByName(read_envelope(lake.spark, lake.path("fx_backup_raw")))
+    path = f"{work_dir(lake.spark, 'fx')}/quote_outliers"
+    reconciliation.fx_quote_outliers(stage(envelopes, feeds.FX_RATES)).write.parquet(path)
+    return lake.spark.read.parquet(path)

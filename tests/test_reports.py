@@ -8,7 +8,7 @@ import os
 import pytest
 
 from paylake import queries
-from paylake.plans import drift, restatements
+from paylake.plans import drift, reconciliation, restatements
 from paylake.sources.raw import ENVELOPE_SCHEMA
 from tests.helpers import assert_matches_sql
 
@@ -25,6 +25,11 @@ def test_schema_drift_report(spark, request, folder):
     assert_matches_sql(queries.schema_drift_report(spark, root), root, drift.SCHEMA_DRIFT_REPORT_SQL)
 
 
+@pytest.mark.parametrize("name", ["settlement_reconciliation", "merchant_dispute_exposure", "fx_quote_outliers"])
+def test_reconciliation(spark, odd_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, odd_dir), odd_dir, getattr(reconciliation, f"{name.upper()}_SQL"))
+
+
 def test_drift_of_odd_records(spark, scratch):
     # Payloads made up for the test.
     def row(hash_: str, payload: str, batch: str = "b1", malformed: bool | None = None):
