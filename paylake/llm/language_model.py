@@ -38,9 +38,9 @@ from paylake.session import checkpoint_root
 ORDER = 3
 END = np.uint64(0x5851F42D4C957F2D)
 PRIOR = 4.0
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 1_500_000
 SHARD_WORDS = 2_000_000
-SHARD_KEY_BITS = 40
+SHARD_KEY_BITS = 36
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -96,8 +96,8 @@ def _ngrams(vocabulary: pa.BinaryScalar, words: pa.BinaryScalar, shard_bits: int
     """The distinct n-grams of a block in order, and for each length the number of the one that ends at each word.
 
     A key has the shard in its highest bits, then two bits for the length, then the rest of a hash. Of longer n-grams,
-    ``SHARD_KEY_BITS`` of the rest are kept: a shard holds a few million of them at every size of the corpus, so one in
-    100,000 at most shares its key. The first text of a block starts behind an end, too.
+    ``SHARD_KEY_BITS`` of the rest are kept: a shard holds a few million of them at every size of the corpus, so about one
+    in 10,000 shares its key and is counted too often. Single words keep the whole hash. The first text of a block starts behind an end, too.
     """
     rest = np.uint64(62 - shard_bits)
     kept = np.uint64(max(62 - shard_bits - SHARD_KEY_BITS, 0))
