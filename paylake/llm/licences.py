@@ -51,11 +51,35 @@ SENTENCES = {
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission.",
+    "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                  "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                  "option) any later version.",
+    "gpl2-only-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                       "General Public License version 2 as published by the Free Software Foundation.",
+    "agpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                  "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                  "(at your option) any later version.",
+    "lgpl21-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                    "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                    "(at your option) any later version.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                 "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                   "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+                  "to alter it and redistribute it freely, subject to the following restrictions:",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
 }
 
+# Licences that files name by a tag line: "SPDX-License-Identifier: MIT".
+TAGGED = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+          "AGPL-3.0-or-later", "LGPL-2.1-or-later", "ISC", "MPL-2.0", "Zlib", "Unlicense")
+SENTENCES |= {f"tag-{name}": f"SPDX-License-Identifier: {name}" for name in TAGGED}
+
 # Every known sentence has one of these; a text with none of them is not cut into sentences.
 CUES = ("licen", "software", "copyright", "warrant", "redistribut")
 
@@ -76,6 +100,19 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
+    ("GPL-2.0-or-later", ("gpl2-grant", "gpl-warranty")),
+    ("GPL-2.0-or-later", ("gpl2-grant",)),
+    ("GPL-2.0-only", ("gpl2-only-grant", "gpl-warranty")),
+    ("GPL-2.0-only", ("gpl2-only-grant",)),
+    ("AGPL-3.0-or-later", ("agpl-grant", "gpl-warranty")),
+    ("AGPL-3.0-or-later", ("agpl-grant",)),
+    ("LGPL-2.1-or-later", ("lgpl21-grant",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-2",)),
+    ("MPL-2.0", ("mpl-header",)),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense",)),
+    *[(name, (f"tag-{name}",)) for name in TAGGED],
 )
 
 # A sentence ends after . ! ? : before white space, and before a list mark such as "a)". Blank lines end it too.

@@ -100,6 +100,15 @@ def test_licences_are_found_in_wrapped_texts(spark):
         ("MIT", "BSD-2-Clause", "BSD-2-Clause", "GPL-3.0-or-later", "Apache-2.0", "MIT", "BSD-2-Clause"), 1)}
 
 
+def test_every_known_licence_is_found_in_its_wrapped_wording(spark):
+    expected = dict(enumerate(licences.RULES))
+    texts = {i: "A tool.\n\n" + "\n".join(" * " + line for s in ids for line in [*textwrap.wrap(licences.SENTENCES[s], 64), ""]) + "\nThe end."
+             for i, (_, ids) in expected.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: [tuple(x) for x in r.licences] for r in licences.scan_licences(docs).collect()}
+    assert found == {i: [(name, 1)] for i, (name, _) in expected.items()}
+
+
 def test_secrets_are_found_and_masked(spark):
     # Tokens made up for the test.
     token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
