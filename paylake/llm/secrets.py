@@ -47,7 +47,10 @@ FEATURES = ("length", "digits", "capitals", "vowels", "variety", "transitions",
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """One row per candidate: key, ``position`` (word offset), ``value``, ``before`` and ``after`` (neighbouring words), path."""
+    """One row per candidate: key, ``position`` (word offset), ``value``, ``before`` and ``after`` (neighbouring words), path.
+
+    ``text_key`` is a hash of the text, which tells rows apart that share a key or have none.
+    """
     def found(tokens: Column, named: Column) -> Column:
         near = lambda i, k: F.coalesce(F.get(tokens, i + k), F.lit(""))
         before = lambda i: F.concat_ws(" ", near(i, -3), near(i, -2), near(i, -1))
@@ -64,8 +67,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     spans = let(F.struct(words(F.col(text)).alias("tokens"), F.col(text).rlike(CREDENTIAL_NAME).alias("named")),
                 lambda doc: F.when(F.size(doc.tokens) == 0, empty).otherwise(found(doc.tokens, doc.named)))
     values = F.concat("runs", F.filter("assigned_values", lambda value: ~F.array_contains("runs", value)))
-    return (docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(path), F.lit("")).alias("path"), F.inline(spans))
-            .select("doc_id", "path", "position", F.explode(values).alias("value"), "word", "before", "after"))
+    return (docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.coalesce(F.col(path), F.lit("")).alias("path"), F.inline(spans))
+            .select("doc_id", "text_key", "path", "position", F.explode(values).alias("value"), "word", "before", "after"))
 
 
 def is_run(value: Column) -> Column:
@@ -121,7 +124,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
         forest = RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=7).fit(assembler.transform(training))
         scored = forest.transform(assembler.transform(found)).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    return scored.select("doc_id", "position", "value", "before", "after", "path", "score", (F.col("score") >= threshold).alias("is_secret"))
+    return scored.select("doc_id", "text_key", "position", "value", "before", "after", "path", "score", (F.col("score") >= threshold).alias("is_secret"))
 
 
 def redact(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text: str = "text", mask: str = "[secret]") -> DataFrame:
@@ -130,7 +133,7 @@ def redact(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text: str
     A long run is replaced wherever it stands. Any other value may be a common word, so it is replaced
     only where it is assigned to a credential's name.
     """
-    masked = (findings.where("is_secret").groupBy(F.col("doc_id").alias("__key"))
+    masked = (findings.where("is_secret").groupBy(F.col("doc_id").alias("__key"), F.col("text_key").alias("__text_key"))
               .agg(F.collect_set(F.struct(F.length("value").alias("size"), "value")).alias("__values")))
     as_replacement = "$1" + mask.replace("\\", "\\\\").replace("$", "\\$")
 
@@ -142,6 +145,6 @@ def redact(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text: str
 
     # Longest first: a value may be part of another one.
     hidden = F.aggregate(F.sort_array("__values", asc=False), F.col(text), hide)
-    return (docs.join(masked, F.col(key).eqNullSafe(F.col("__key")), "left")
+    return (docs.join(masked, F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(text) == F.col("__text_key")), "left")
             .withColumn(text, F.when(F.col("__values").isNull(), F.col(text)).otherwise(hidden))
             .select(docs.columns))

@@ -113,10 +113,15 @@ def test_secrets_are_found_and_masked(spark):
     # Tokens made up for the test.
     token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     rows = [(i, f'some words token = "{token(i)}" more' if i % 2 else f"plain {'internationalisation' * 2} word", "s") for i in range(60)]
+    nameless = [(None, f'some words token = "{token(1)}" more', "s"), (None, f"the words {token(1)} stay", "s")]
     docs = spark.createDataFrame([*rows, (99, None, None), (98, "", "s")], "doc_id bigint, text string, source string")
     found = secrets.scan_secrets(docs)
     assert {r.value for r in found.where("is_secret").collect()} == {token(i) for i in range(1, 60, 2)}
     masked = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}
+    # Rows without an id are masked by their own findings.
+    without_id = spark.createDataFrame(nameless, docs.schema)
+    own = secrets.candidates(without_id.limit(1)).withColumn("is_secret", F.lit(True))
+    assert {r.text for r in secrets.redact(without_id, own).collect()} == {'some words token = "[secret]" more', nameless[1][1]}
     assert masked[1] == 'some words token = "[secret]" more' and masked[0] == rows[0][1] and masked[99] is None
 
 
