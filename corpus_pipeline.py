@@ -10,7 +10,8 @@ return the columns of ``documents``:
 5. encode: the texts become token ids
 
 ``run`` writes each stage to the shared work folder and reads it again, so a failure repeats one stage at
-most. Rows without a doc_id pass the near-duplicate stage; a NULL source is a source of its own.
+most. Rows are told apart by all of their columns, so that texts which share a doc_id, or have none, are documents of their
+own; a NULL source is a source of its own.
 """
 
 from __future__ import annotations

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import collections
+
 import pytest
 
 from paylake import queries
 from paylake.plans import observability
+from paylake.sources.lake import Lake
 from tests.helpers import assert_matches_sql
 
 DROP: dict[str, tuple[str, ...]] = {}
@@ -48,3 +51,16 @@ def test_numbered_copies_in_small_chunks(spark):
     assert sorted(o for o, _ in by_group["g"]) == list(range(1, 28))
     assert sorted(by_group["g"])[0] == (1, "a") and sorted(by_group["g"])[-1] == (27, "c")
     assert by_group["h"] == [(1, "a")]
+
+
+def test_lag_quantiles_have_the_right_rank(spark, odd_dir):
+    lags = collections.defaultdict(list)
+    for row in observability.deliveries(observability.all_envelopes(Lake(spark, odd_dir).envelopes)).where("lag_micros IS NOT NULL").collect():
+        lags[row.source_endpoint].append(row.lag_micros / 1_000_000)
+    rows = queries.arrival_lag_quantiles(spark, odd_dir).collect()
+    assert {r.source_endpoint: r.deliveries for r in rows} == {feed: len(values) for feed, values in lags.items()}
+    for r in rows:
+        values = lags[r.source_endpoint]
+        for share, found in ((0.5, r.p50_seconds), (0.95, r.p95_seconds), (0.99, r.p99_seconds)):
+            below, up_to = sum(v < found for v in values), sum(v <= found for v in values)
+            assert below - 1 <= share * len(values) <= up_to + 1
