@@ -8,10 +8,7 @@ tables survive the session and can be read by any later job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylake import feeds
 from paylake.operators.staging import staging_query
@@ -89,17 +86,3 @@ def catalog_listing(spark: SparkSession, namespaces: dict[str, str]) -> DataFram
             props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}.{table.name}").collect()}
             rows.append((ns, table.name, props.get("comment")))
     return spark.createDataFrame(rows, "namespace string, table_name string, description string")
-
-
-def build_in_order(steps: list[tuple[str, str, str, Callable[[], DataFrame], list[str] | None]],
-                   namespaces: dict[str, str]) -> DataFrame:
-    """Publish each (layer, name, description, build, partitions) step in order and
-    return (layer, model, rows) for every published model."""
-    results = []
-    spark = None
-    for layer, name, description, build, partitions in steps:
-        table = publish(build(), namespaces[layer], name, description, partitions)
-        spark = table.sparkSession
-        results.append((layer, name, table.count()))
-    return spark.createDataFrame(results, "layer string, model string, rows bigint").withColumn(
-        "status", F.lit("published"))
