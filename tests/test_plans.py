@@ -61,3 +61,9 @@ def test_merchant_marts_scan_only_payments_and_rates(spark, small_dir):
 @pytest.mark.parametrize("name, feeds", [("staging_quality_report", 8), ("quality_violation_rows", 8), ("orphan_event_report", 7)])
 def test_data_tests_read_each_feed_once(spark, small_dir, name, feeds):
     assert _plan(getattr(queries, name)(spark, small_dir)).count("FileScan parquet") == feeds
+
+
+def test_distinct_card_sketches_grow_with_their_cards(spark, small_dir):
+    plan = _plan(queries.approx_distinct_cards_per_merchant_day(spark, small_dir))
+    # A sketch of full size for each merchant and day would fill a task's memory.
+    assert "partial_hll_sketch_agg" in plan and "approx_count_distinct" not in plan
