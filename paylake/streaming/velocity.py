@@ -19,14 +19,16 @@ from paylake.functions import epoch_micros
 from paylake.operators.latest import descending, latest_per_key
 from paylake.operators.staging import parse_versions
 from paylake.operators.velocity import MICROS_PER_DAY, with_card_velocity
-from paylake.streaming.common import read_envelope_stream, run_until_done, write_epoch
+from paylake.streaming.common import earlier_epochs, read_envelope_stream, run_until_done, write_epoch
 
 FEATURES = ["payment_event_id", "card_id", "event_ts", "card_events_1h", "card_events_24h", "seconds_since_prev"]
 
 
-def changed_features(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The features that the ``new`` versions change, given the versions ``stored`` before."""
+def changed_features(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The features that the ``new`` versions change, given the versions ``stored`` before, if there are any."""
     order = descending(feeds.PAYMENT_EVENTS.order_columns)
+    if stored is None:
+        return with_card_velocity(latest_per_key(new, ["payment_event_id"], order), "card_id", "event_ts", None, FEATURES[:3]).select(*FEATURES)
     ids = new.select("payment_event_id").distinct()
     winners = latest_per_key(stored.join(ids, "payment_event_id", "left_semi").withColumn("_new", F.lit(False)).unionByName(
         new.withColumn("_new", F.lit(True))), ["payment_event_id"], order)
@@ -63,9 +65,7 @@ def start_velocity(spark: SparkSession, source: str, log_path: str, features_pat
         session = batch.sparkSession
         versions = parse_versions(batch, spec).select("payment_event_id", "card_id", *spec.order_columns)
         write_epoch(versions, log_path, epoch_id)
-        # A micro-batch that is replayed must not see later ones.
-        log = session.read.parquet(log_path).where(F.col("epoch") <= epoch_id)
-        features = changed_features(log.where(F.col("epoch") < epoch_id).drop("epoch"), log.where(F.col("epoch") == epoch_id).drop("epoch"))
+        features = changed_features(earlier_epochs(session, log_path, epoch_id), session.read.parquet(f"{log_path}/epoch={epoch_id}"))
         write_epoch(features, features_path, epoch_id)
 
     stream = read_envelope_stream(spark, source, files_per_trigger)

@@ -215,3 +215,22 @@ def test_a_revised_check_withdraws_its_alert(spark, scratch):
     assert declines.decline_stream(spark, payments, risks, home).count() == 0
     deliver(4, payments, row("payment_events", 6, payment_event_id="e1", payment_id="p2", payment_status="authorized"))
     assert [(a.payment_id, a.seconds_after_decline) for a in declines.decline_stream(spark, payments, risks, home).collect()] == [("p2", 7200)]
+
+
+def _micro_batches(spark, monkeypatch, scratch, odd_dir, job, tables):
+    """Run a streaming job over tables of three files each; returns how many micro-batches each of its outputs had."""
+    for table in tables:
+        spark.read.parquet(f"{odd_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/lake/{table}")
+    monkeypatch.setattr(queries, "work_dir", lambda spark, purpose: f"{scratch}/work/{purpose}")
+    result = job(spark, f"{scratch}/lake")
+    outputs = {}
+    for folder, names, _ in os.walk(f"{scratch}/work"):
+        if epochs := [name for name in names if name.startswith("epoch=")]:
+            outputs[os.path.relpath(folder, f"{scratch}/work")] = len(epochs)
+    return result, outputs
+
+
+def test_velocity_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratch, odd_dir):
+    result, outputs = _micro_batches(spark, monkeypatch, scratch, odd_dir, queries.stream_card_velocity, ["payment_events_raw"])
+    assert outputs == {"stream-velocity/log": 1, "stream-velocity/features": 1}
+    assert _same(result, queries.mart_fraud_features(spark, odd_dir), velocity.FEATURES)
