@@ -1,10 +1,10 @@
 """Daily payment totals kept current while payment events stream in.
 
 A revision replaces the earlier version of its event in the totals, and late rows
-update their own day however late they are. The job keeps, per payment_event_id,
-the deciding fields of its current winner in Spark's state store. When a newer
-version wins, it emits a retraction of the old version's group and an addition to
-the new one. Each micro-batch's deltas, summed per (day, currency, status), are
+update their own day however late they are. Every micro-batch stores the latest
+version that it holds of each payment event, and compares it with the version that
+counted before. Where the new one wins, it takes the old version off its group and
+adds the new one to its own. These deltas, summed per (day, currency, status), are
 written under the micro-batch's epoch, so replays overwrite themselves; the
 published totals are the sum of all deltas, a table that grows with days and
 groups, not with events.
@@ -12,97 +12,44 @@ groups, not with events.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paylake import feeds
-from paylake.functions import epoch_micros, utc_date
+from paylake.functions import utc_date
+from paylake.operators.latest import descending, latest_per_key
 from paylake.operators.staging import parse_versions
-from paylake.streaming.common import read_envelope_stream, run_until_done, write_epoch
-
-RANK_COLUMNS = ["r_event", "r_arrived", "r_loaded", "payload_hash", "ingestion_batch_id"]
-STATE_SCHEMA = (
-    "r_event long, r_arrived long, r_loaded long, payload_hash string, ingestion_batch_id string, "
-    "event_date date, currency_code string, payment_status string, amount_minor long, fee_minor long"
-)
-DELTA_SCHEMA = (
-    "event_date date, currency_code string, payment_status string, events long, amount_minor long, "
-    "amount_values long, fee_minor long, fee_values long"
-)
-VALUE_COLUMNS = ["event_date", "currency_code", "payment_status", "amount_minor", "fee_minor"]
-
-# The state function runs in Python workers; shipping this module by value means the
-# executors need pandas but not an installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-STATE_NAMES = [part.split()[0] for part in STATE_SCHEMA.split(", ")]
-DELTA_NAMES = [part.split()[0] for part in DELTA_SCHEMA.split(", ")]
-RANK_WIDTH = len(RANK_COLUMNS)
-# Positions of the long fields of the state (micro times and amounts); pandas may hand them over as floats.
-INTEGER_FIELDS = {i for i, part in enumerate(STATE_SCHEMA.split(", ")) if part.endswith(" long")}
-
-
-def _clean(v):
-    """pandas missing markers (None, NaN, NaT) to None."""
-    if v is None or v != v or v is pd.NaT:
-        return None
-    return v
-
-
-def _rank(values: tuple) -> tuple:
-    """Staging order: greatest first; NULL is lower than any value."""
-    return tuple((v is not None, v if v is not None else 0) for v in values)
-
-
-def _delta(row: tuple, sign: int) -> tuple:
-    """(event_date, currency, status, events, amount, amount values, fee, fee values) of a version."""
-    _, _, _, _, _, event_date, currency, status, amount, fee = row
-    return (event_date, currency, status, sign,
-            sign * int(amount) if amount is not None else 0, sign if amount is not None else 0,
-            sign * int(fee) if fee is not None else 0, sign if fee is not None else 0)
-
-
-def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the winning version of one payment event; emit deltas when a newer one wins."""
-    best, best_rank = None, None
-    for pdf in batches:
-        for raw in zip(*[pdf[c].tolist() for c in STATE_NAMES]):
-            row = tuple(int(v) if i in INTEGER_FIELDS and v is not None else v
-                        for i, v in enumerate(_clean(x) for x in raw))
-            rank = _rank(row[:RANK_WIDTH])
-            if best is None or rank > best_rank:
-                best, best_rank = row, rank
-    if best is None:
-        return
-    deltas = []
-    if state.exists:
-        previous = tuple(state.get)
-        if _rank(previous[:RANK_WIDTH]) >= best_rank:
-            return
-        deltas.append(_delta(previous, -1))
-    deltas.append(_delta(best, 1))
-    state.update(best)
-    yield pd.DataFrame(deltas, columns=DELTA_NAMES)
-
-
-def version_deltas(stream: DataFrame) -> DataFrame:
-    """Retractions and additions per payment event as newer versions win."""
-    versions = parse_versions(stream, feeds.PAYMENT_EVENTS).select(
-        "payment_event_id",
-        epoch_micros("event_ts").alias("r_event"), epoch_micros("arrived_at").alias("r_arrived"),
-        epoch_micros("loaded_at").alias("r_loaded"), "payload_hash", "ingestion_batch_id",
-        utc_date("event_ts").alias("event_date"), "currency_code", "payment_status", "amount_minor", "fee_minor",
-    )
-    return versions.groupBy("payment_event_id").applyInPandasWithState(
-        _keep_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+from paylake.streaming.common import earlier_epochs, read_envelope_stream, run_until_done, write_epoch
+
+KEY, ORDER = feeds.PAYMENT_EVENTS.key, feeds.PAYMENT_EVENTS.order_columns
+GROUP = ["event_date", "currency_code", "payment_status"]
+AMOUNTS = ["amount_minor", "fee_minor"]
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, [KEY], descending(ORDER))
+
+
+def _delta(version: Column, sign: int) -> Column:
+    """What a version adds to its group, or takes off it."""
+    counted = [F.lit(sign).cast("bigint").alias("events")]
+    for amount, values in zip(AMOUNTS, ("amount_values", "fee_values")):
+        counted += [(F.coalesce(version[amount], F.lit(0)) * sign).alias(amount), F.when(version[amount].isNull(), 0).otherwise(sign).cast("bigint").alias(values)]
+    return F.struct(*[version[c].alias(c) for c in GROUP], *counted)
+
+
+def version_deltas(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Retractions and additions where ``fresh`` versions, one per event, win over the ``stored`` ones."""
+    columns = F.struct(*GROUP, *AMOUNTS)
+    new = fresh.select(KEY, F.struct(*ORDER).alias("new_rank"), columns.alias("new"))
+    if stored is None:
+        return new.select(F.inline(F.array(_delta(F.col("new"), 1))))
+    old = _latest(stored.join(fresh.select(KEY), KEY, "left_semi")).select(KEY, F.struct(*ORDER).alias("old_rank"), columns.alias("old"))
+    # NULL is lower than any value, as in the staged order.
+    won = new.join(old, KEY, "left").where(F.col("old_rank").isNull() | (F.col("new_rank") > F.col("old_rank")))
+    return won.select(F.inline(F.when(F.col("old_rank").isNull(), F.array(_delta(F.col("new"), 1))).otherwise(
+        F.array(_delta(F.col("old"), -1), _delta(F.col("new"), 1)))))
 
 
 def published_totals(spark: SparkSession, deltas_path: str) -> DataFrame:
@@ -121,14 +68,19 @@ def published_totals(spark: SparkSession, deltas_path: str) -> DataFrame:
 
 def start_totals(spark: SparkSession, source: str, deltas_path: str, checkpoint: str,
                  files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count what has arrived since the last run, then stop. Versions are kept in a hidden folder beside the deltas."""
+    kept = f"{deltas_path.rstrip('/')}/_kept/versions"
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        summed = batch.groupBy("event_date", "currency_code", "payment_status").agg(
-            *[F.sum(c).alias(c) for c in ("events", "amount_minor", "amount_values", "fee_minor", "fee_values")])
-        write_epoch(summed, deltas_path, epoch_id)
+        session = batch.sparkSession
+        versions = parse_versions(batch, feeds.PAYMENT_EVENTS).withColumn("event_date", utc_date("event_ts"))
+        write_epoch(_latest(versions.select(KEY, *ORDER, *GROUP, *AMOUNTS)), kept, epoch_id)
+        deltas = version_deltas(session.read.parquet(f"{kept}/epoch={epoch_id}"), earlier_epochs(session, kept, epoch_id))
+        write_epoch(deltas.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in deltas.columns if c not in GROUP]), deltas_path, epoch_id)
 
     stream = read_envelope_stream(spark, source, files_per_trigger)
-    return (version_deltas(stream).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    return (stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def totals_stream(spark: SparkSession, source: str, deltas_path: str, checkpoint: str,

@@ -234,3 +234,9 @@ def test_velocity_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratc
     result, outputs = _micro_batches(spark, monkeypatch, scratch, odd_dir, queries.stream_card_velocity, ["payment_events_raw"])
     assert outputs == {"stream-velocity/log": 1, "stream-velocity/features": 1}
     assert _same(result, queries.mart_fraud_features(spark, odd_dir), velocity.FEATURES)
+
+
+def test_totals_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratch, odd_dir):
+    result, outputs = _micro_batches(spark, monkeypatch, scratch, odd_dir, queries.stream_daily_totals, ["payment_events_raw"])
+    assert outputs == {"stream-totals/out": 1, "stream-totals/out/_kept/versions": 1}
+    assert _same(result, queries.daily_payment_totals(spark, odd_dir))
