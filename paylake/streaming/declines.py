@@ -18,10 +18,12 @@ from paylake import feeds
 from paylake.functions import whole_seconds_between
 from paylake.operators.latest import descending, latest_per_key
 from paylake.operators.staging import parse_versions
-from paylake.sources.raw import path_exists
-from paylake.streaming.common import read_envelope_stream, run_until_done, write_epoch
+from paylake.streaming.common import earlier_epochs, read_envelope_stream, run_until_done, write_epoch
 
 EVENT_COLUMNS = ["payment_event_id", "payment_id", "card_id", "merchant_id", "currency_code", "amount_minor", "event_ts"]
+# What the logs keep of each version, besides the columns that order versions.
+LOGGED = {"payment_events": [*EVENT_COLUMNS, "payment_status"],
+          "risk_events": ["risk_event_id", "payment_id", "event_ts", "decision", "risk_reason", "risk_score"]}
 ALERT_COLUMNS = [*EVENT_COLUMNS, "risk_event_id", "risk_reason", "risk_score", "declines", "seconds_after_decline"]
 
 
@@ -49,9 +51,17 @@ def current_alerts(spark: SparkSession, home: str, before: int | None = None) ->
 def _publish(batch: DataFrame, home: str, epoch: int) -> None:
     """Log a micro-batch's versions and write the alerts that they change."""
     spark, touched, current = batch.sparkSession, [], {}
+    for name, columns in LOGGED.items():
+        versions = parse_versions(batch.where(F.col("source_endpoint") == name), feeds.feed(name))
+        write_epoch(versions.select(*dict.fromkeys([*columns, *feeds.feed(name).order_columns])), f"{home}/{name}", epoch)
+    if earlier_epochs(spark, f"{home}/alerts", epoch) is None:
+        # Nothing came before, so every payment is new.
+        events, checks = (latest_per_key(spark.read.parquet(f"{home}/{spec.name}/epoch={epoch}"), [spec.key], descending(spec.order_columns))
+                          for spec in (feeds.PAYMENT_EVENTS, feeds.RISK_EVENTS))
+        write_epoch(declined_authorizations(events, checks).select(*ALERT_COLUMNS, F.lit(False).alias("withdrawn")), f"{home}/alerts", epoch)
+        return
     for spec in (feeds.PAYMENT_EVENTS, feeds.RISK_EVENTS):
         path = f"{home}/{spec.name}"
-        write_epoch(parse_versions(batch.where(F.col("source_endpoint") == spec.name), spec), path, epoch)
         log = spark.read.parquet(path).where(F.col("epoch") <= epoch)
         ids = log.where(F.col("epoch") == epoch).select(spec.key).distinct()
         touched.append(log.join(ids, spec.key, "left_semi").select("payment_id"))
@@ -64,9 +74,6 @@ def _publish(batch: DataFrame, home: str, epoch: int) -> None:
         current[spec.name] = latest_per_key(log.join(ids, spec.key, "left_semi"), [spec.key], descending(spec.order_columns))
     alerts = declined_authorizations(current["payment_events"], current["risk_events"]).join(payments, "payment_id", "left_semi")
 
-    if not path_exists(spark, f"{home}/alerts"):
-        write_epoch(alerts.select(*ALERT_COLUMNS, F.lit(False).alias("withdrawn")), f"{home}/alerts", epoch)
-        return
     earlier = current_alerts(spark, home, before=epoch).join(payments, "payment_id", "left_semi").select(F.struct(*ALERT_COLUMNS).alias("old"))
     compared = alerts.select(F.struct(*ALERT_COLUMNS).alias("new")).join(
         earlier, F.col("new.payment_event_id") == F.col("old.payment_event_id"), "full").where(~F.col("new").eqNullSafe(F.col("old")))

@@ -240,3 +240,10 @@ def test_totals_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratch,
     result, outputs = _micro_batches(spark, monkeypatch, scratch, odd_dir, queries.stream_daily_totals, ["payment_events_raw"])
     assert outputs == {"stream-totals/out": 1, "stream-totals/out/_kept/versions": 1}
     assert _same(result, queries.daily_payment_totals(spark, odd_dir))
+
+
+def test_decline_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratch, odd_dir):
+    result, outputs = _micro_batches(spark, monkeypatch, scratch, odd_dir, queries.stream_declined_authorizations, ["payment_events_raw", "risk_events_raw"])
+    assert outputs == {f"stream-declines/{name}": 1 for name in ("payment_events", "risk_events", "alerts")}
+    expected = declines.declined_authorizations(queries.stage_payment_events(spark, odd_dir), queries.stage_risk_events(spark, odd_dir))
+    assert _same(result, expected, declines.ALERT_COLUMNS)
