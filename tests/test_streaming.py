@@ -247,3 +247,10 @@ def test_decline_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratch
     assert outputs == {f"stream-declines/{name}": 1 for name in ("payment_events", "risk_events", "alerts")}
     expected = declines.declined_authorizations(queries.stage_payment_events(spark, odd_dir), queries.stage_risk_events(spark, odd_dir))
     assert _same(result, expected, declines.ALERT_COLUMNS)
+
+
+def test_dedup_job_reads_all_waiting_files_at_once(spark, monkeypatch, scratch, odd_dir):
+    result, outputs = _micro_batches(spark, monkeypatch, scratch, odd_dir, queries.stream_dedup_deliveries, ["merchants_raw"])
+    # One micro-batch with rows, and the empty one in which the stream forgets what is past its horizon.
+    assert outputs == {"stream-dedup-merchants/out/rows": 2, "stream-dedup-merchants/out/newest": 2}
+    assert _same(result, queries.dedup_payload_hash(spark, odd_dir).where("source_endpoint = 'merchants'"))
