@@ -67,3 +67,10 @@ def test_distinct_card_sketches_grow_with_their_cards(spark, small_dir):
     plan = _plan(queries.approx_distinct_cards_per_merchant_day(spark, small_dir))
     # A sketch of full size for each merchant and day would fill a task's memory.
     assert "partial_hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_risk_model_stages_payments_only_for_its_features(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(queries.risk_model, "chargeback_risk_scores", lambda features, path: features)
+    features = queries.chargeback_risk_model(spark, small_dir)
+    assert "payment_id" in features.columns
+    assert _plan(features).count("FileScan parquet") == _plan(queries.mart_fraud_features(spark, small_dir)).count("FileScan parquet")
