@@ -12,6 +12,7 @@ from paylake import feeds
 from paylake.functions import utc_date
 from paylake.operators.latest import descending, latest_per_key
 from paylake.operators.staging import parse_versions
+from paylake.session import checkpoint_root
 from paylake.sources import landing
 from paylake.sources.raw import path_exists
 
@@ -56,6 +57,11 @@ def merge_staged(current: DataFrame, accepted: DataFrame) -> DataFrame:
     return latest_per_key(current.unionByName(accepted), [spec.key], descending(spec.order_columns))
 
 
+def _write_dates(rows: DataFrame, path: str) -> None:
+    """Write rows by event date. Those of one date come together, or every task would write a file for every date."""
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+
+
 def replace_dates(spark: SparkSession, table_path: str, rows: DataFrame, dates: list[str]) -> None:
     """Store ``rows`` as the whole content of these event dates.
 
@@ -63,7 +69,7 @@ def replace_dates(spark: SparkSession, table_path: str, rows: DataFrame, dates:
     """
     table, run = table_path.rstrip("/"), uuid.uuid4().hex
     staging = f"{table}/_staging_{run}"
-    rows.write.partitionBy("event_date").parquet(staging)
+    _write_dates(rows, staging)
     for day in dates:
         target, written = f"{table}/event_date={day}", f"{staging}/event_date={day}"
         if path_exists(spark, target):
@@ -99,11 +105,12 @@ def refresh_stored(spark: SparkSession, table_path: str, accepted: DataFrame) ->
     incoming = accepted.withColumn("event_date", event_date())
     if stored is None:
         winners = latest_per_key(incoming, [key], descending(spec.order_columns))
-        winners.write.partitionBy("event_date").parquet(table_path)
-        return [r.event_date for r in winners.select("event_date").distinct().collect()]
+        _write_dates(winners, table_path)
+        return [r.event_date for r in stored_events(spark, table_path).select("event_date").distinct().collect()]
+    checkpoint_root(spark)
     keys = incoming.select(F.col(key).alias("_k")).distinct()
     old = stored.join(keys, F.col(key) == F.col("_k"), "left_semi")
-    winners = latest_per_key(old.unionByName(incoming), [key], descending(spec.order_columns))
+    winners = latest_per_key(old.unionByName(incoming), [key], descending(spec.order_columns)).checkpoint(eager=True)
     touched = [r.event_date for r in old.select("event_date").union(winners.select("event_date")).distinct().collect()]
     kept = stored.where(F.col("event_date").isin(touched)).join(keys, F.col(key) == F.col("_k"), "left_anti")
     rewritten = kept.unionByName(winners.where(F.col("event_date").isin(touched)))

@@ -254,3 +254,14 @@ def test_cli_lists_jobs_and_rejects_unknown(capsys):
     assert "stage_payment_events:" in listed and "mart_daily_portfolio:" in listed
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", "root", "out"])
+
+
+def test_stored_dates_have_one_file_each_when_small(spark, scratch, small_dir):
+    import glob
+
+    from paylake.plans import refresh
+
+    events = queries.stage_payment_events(spark, small_dir)
+    dates = refresh.refresh_stored(spark, f"{scratch}/events", events)
+    assert len(dates) > 1
+    assert len(glob.glob(f"{scratch}/events/event_date=*/*.parquet")) == len(dates)
