@@ -34,6 +34,9 @@ def publish(df: DataFrame, namespace: str, name: str, description: str,
     read the published rows instead of recomputing their lineage."""
     spark = df.sparkSession
     table = f"{namespace}.{name}"
+    if partition_by:
+        # Otherwise every task writes a file into every folder.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
