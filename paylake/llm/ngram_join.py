@@ -13,7 +13,8 @@ A document is the set of its distinct word n-grams ("shingles"). Two documents l
    stores its full sets, common shingles first, in a prefix tree and looks up all of them at once, walking the tree
    from the root: what a lookup has in common with a path is counted once for all sets below. It leaves a subtree as
    soon as the shingles still to come cannot reach the threshold, and where all sets already are in its own group.
-4. A large neighbourhood is cut into blocks. Blocks are formed anew as long as this joins many groups; what is still
+4. A large neighbourhood is divided once more, by the rarest shingles of its full sets. What is still large, such as
+   very many near copies of one text, is cut into blocks. Blocks are formed anew as long as this joins many groups; what is still
    outside the largest group is then looked up in all blocks. Work for a large neighbourhood of sets that stay just
    below the threshold grows with the square of its size.
 
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.near_dups import Settings, shingle_sets, shingles_of
@@ -66,16 +67,14 @@ def set_prefixes(docs: DataFrame, text: str, s: Settings) -> DataFrame:
     return hashed.mapInArrow(prefixes, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles bigint, set_key binary, prefix array<bigint>")
 
 
-def neighbourhoods(classes: DataFrame, sizes: DataFrame, s: Settings) -> DataFrame:
-    """(node, area, n) for the sets of (node, prefix) that may have a partner; partners have the same area.
+def _connected(held: DataFrame, sizes: DataFrame, common: Column) -> DataFrame:
+    """(node, area, n): sets have one area if the rarest shingles of (node, shingle) connect them.
 
-    ``sizes`` has the size n of each node's set.
+    Partners have at least ``common`` of these shingles in common, a number that depends on a set's size n. Without the most
+    frequent ones, one less than that, at least one is left.
     """
-    held = classes.select("node", F.explode("prefix").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = held.join(holders, "shingle").join(sizes, "node")
-    # Partners have this many shingles in common here; without the most frequent ones, one less, at least one is left.
-    common = F.floor((F.floor((F.col("n") * s.percent + 99) / 100) + 19) / 20)
     rarest = shared.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS nth").where(
         F.col("nth") >= common).select("node", "shingle").checkpoint(eager=True)
     hubs = rarest.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
@@ -83,6 +82,34 @@ def neighbourhoods(classes: DataFrame, sizes: DataFrame, s: Settings) -> DataFra
     return areas.join(sizes, "node").select("node", F.col("label").alias("area"), "n")
 
 
+def neighbourhoods(classes: DataFrame, sizes: DataFrame, s: Settings) -> DataFrame:
+    """(node, area, n) for the sets of (node, prefix) that may have a partner; partners have the same area.
+
+    ``sizes`` has the size n of each node's set.
+    """
+    held = classes.select("node", F.explode("prefix").alias("shingle"))
+    return _connected(held, sizes, F.floor((F.floor((F.col("n") * s.percent + 99) / 100) + 19) / 20))
+
+
+def _blocks(block_sets: int, block_shingles: int) -> Column:
+    return F.greatest(F.ceil(F.count("*") / block_sets), F.ceil(F.sum("n") / block_shingles)).cast("int")
+
+
+def narrowed(members: DataFrame, sets: DataFrame, s: Settings, block_sets: int = BLOCK_SETS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """The (node, area, n) of ``members``, with areas of more than one block divided by their full sets.
+
+    A prefix may hold so much of a widespread passage that the passage connects texts which share nothing else. In the full
+    set, the passage is among the frequent shingles that partners do not need.
+    """
+    large = members.groupBy("area").agg(_blocks(block_sets, block_shingles).alias("blocks")).where("blocks > 1").select("area").checkpoint(eager=True)
+    if large.isEmpty():
+        return members
+    wide = members.join(large, "area", "left_semi").select("node", "n").checkpoint(eager=True)
+    held = sets.join(wide, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    needed = F.floor((F.col("n") * s.percent + 99) / 100)
+    return members.join(large, "area", "left_anti").select("node", "area", "n").unionByName(_connected(held, wide, needed)).checkpoint(eager=True)
+
+
 class PrefixTree:
     """Sets of ranks in a compact tree, in which one node holds what all sets below it have in common there.
 
@@ -203,7 +230,7 @@ def links_between(members: DataFrame, sets: DataFrame, s: Settings, block_sets:
 
     ``sets`` has (node, shingles).
     """
-    blocks = F.greatest(F.ceil(F.count("*") / block_sets), F.ceil(F.sum("n") / block_shingles)).cast("int")
+    blocks = _blocks(block_sets, block_shingles)
     areas = members.groupBy("area").agg(blocks.alias("blocks"))
     areas = areas.checkpoint(eager=True)
     open_members = members.join(areas, "area").withColumn("label", F.col("node")).checkpoint(eager=True)
@@ -260,7 +287,7 @@ def find_groups(docs: DataFrame, text: str = "text", s: Settings = ALIKE) -> Dat
     members = neighbourhoods(prefixes, classes.groupBy("node").agg(F.min("n").alias("n")), s).checkpoint(eager=True)
     sets = shingle_sets(docs, text, s, members.select(F.col("node").alias("doc_id"))).dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("node"), "shingles").checkpoint(eager=True)
-    groups = component_labels(links_between(members, sets, s), "a", "b")
+    groups = component_labels(links_between(narrowed(members, sets, s), sets, s), "a", "b")
     by_class = classes.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
     return signed.drop("prefix").join(by_class, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

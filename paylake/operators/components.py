@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from paylake.session import checkpoint_root
 
+FEWEST_TASKS = 16
+LINKS_PER_TASK = 100_000
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     smallest = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("root"))
     larger = both.where("low > high").join(smallest, "high")
-    return larger.select(F.col("low").alias("high"), F.col("root").alias("low")).distinct()
+    return larger.select(F.col("low").alias("high"), F.col("root").alias("low")).coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     smallest = links.groupBy("high").agg(F.min("low").alias("root"))
     others = links.join(smallest, "high").where("low != root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-    return others.unionByName(smallest.select("high", F.col("root").alias("low"))).distinct()
+    return others.unionByName(smallest.select("high", F.col("root").alias("low"))).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -43,7 +46,9 @@ def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
             return current.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(
                 current.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct())
         state = seen
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        # Few links need few tasks: every task of every exchange leaves files behind.
+        tasks = max(FEWEST_TASKS, seen[0] // LINKS_PER_TASK)
+        current = _small_star(_large_star(current.coalesce(tasks), tasks), tasks).checkpoint(eager=True)
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

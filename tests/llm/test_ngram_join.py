@@ -81,5 +81,17 @@ def test_large_neighbourhoods_are_compared_in_blocks(spark):
     assert group == {i: g for i, (_, g) in all_pairs(texts, 80).items()}
 
 
+def test_a_widespread_passage_does_not_connect_other_texts(spark):
+    rng = random.Random(6)
+    passage = [f"quoted{i}" for i in range(40)]
+    texts = {i: [*(f"own{i // 2}x{rng.randrange(10**6) if i % 2 and k == 99 else k}" for k in range(100)), *passage] for i in range(60)}
+    rows = spark.createDataFrame([(i, 7, t) for i, t in texts.items()], "node bigint, area bigint, words array<string>")
+    sets = rows.select("node", F.transform(F.sequence(F.lit(0), F.size("words") - 5), lambda i: F.xxhash64(F.slice("words", i + 1, 5))).alias("shingles"))
+    members = rows.join(sets, "node").select("node", "area", F.size("shingles").cast("bigint").alias("n"))
+    divided = {r.node: r.area for r in ngram_join.narrowed(members, sets, ngram_join.ALIKE, block_sets=20).collect()}
+    assert divided == {i: i - i % 2 for i in texts}
+    assert {r.area for r in ngram_join.narrowed(members, sets, ngram_join.ALIKE).collect()} == {7}  # small enough to be compared at once
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert ngram_join.find_groups(spark.createDataFrame([], SCHEMA)).count() == 0
