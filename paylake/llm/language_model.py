@@ -56,6 +56,15 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
+def _pack_steps(numbers: np.ndarray) -> bytes:
+    """Like ``_pack``, for numbers that mostly ascend: only the steps between them are kept."""
+    return _pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def _unpack_steps(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.uint64)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (block, ids, held_out, lengths, vocabulary, words): texts of about ``BLOCK_WORDS`` words together.
 
@@ -70,14 +79,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.diff(ends[at: to + 1])
             vocabulary, place, uses = np.unique(np.insert(hashes[ends[at]: ends[to]], np.cumsum(lengths), END),
                                                 return_inverse=True, return_counts=True)
-            order = np.argsort(-uses, kind="stable")  # frequent words get low numbers, which pack well
+            order = np.argsort(-uses, kind="stable")  # frequent words get low numbers, which pack well; equally frequent ones ascend
             number_of = np.empty(len(order), np.int64)
             number_of[order] = np.arange(len(order))
             rows = batch.slice(at, to - at)
             yield pa.RecordBatch.from_arrays([
                 pa.array([number], pa.int64()), pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
                 pa.array([rows.column("held_out").to_pylist()], pa.list_(pa.bool_())), pa.array([(lengths + 1).tolist()], pa.list_(pa.int64())),
-                pa.array([vocabulary[order].tobytes()], pa.binary()), pa.array([_pack(number_of[place])], pa.binary())],
+                pa.array([_pack_steps(vocabulary[order])], pa.binary()), pa.array([_pack(number_of[place])], pa.binary())],
                 names=["block", "ids", "held_out", "lengths", "vocabulary", "words"])
             number, at = number + 1, to
 
@@ -87,7 +96,7 @@ def _trained_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for row in range(len(batch)):
             trained = np.repeat(~np.array(batch.column("held_out")[row].as_py(), dtype=bool), np.asarray(batch.column("lengths")[row].values))
-            vocabulary = np.frombuffer(batch.column("vocabulary")[row].as_buffer(), np.int64)
+            vocabulary = _unpack_steps(batch.column("vocabulary")[row]).view(np.int64)
             times = np.bincount(_unpack(batch.column("words")[row]).astype(np.int64)[trained], minlength=len(vocabulary))
             yield pa.RecordBatch.from_arrays([pa.array(vocabulary[times > 0]), pa.array(times[times > 0])], names=["word", "times"])
 
@@ -101,14 +110,14 @@ def _ngrams(vocabulary: pa.BinaryScalar, words: pa.BinaryScalar, shard_bits: int
     """
     rest = np.uint64(62 - shard_bits)
     kept = np.uint64(max(62 - shard_bits - SHARD_KEY_BITS, 0))
-    words = np.frombuffer(vocabulary.as_buffer(), np.uint64)[_unpack(words).astype(np.int64)]
+    words = _unpack_steps(vocabulary)[_unpack(words).astype(np.int64)]
     keys, mixed = [], np.zeros(len(words), np.uint64)
     for back in range(ORDER):
         earlier = np.concatenate([np.full(min(back, len(words)), END), words[:max(len(words) - back, 0)]])
         mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) ^ earlier) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(32)
         low = mixed & (np.uint64(1) << rest) - np.uint64(1)
-        low = low if back == 0 else low >> kept << kept
+        low = low if back == 0 else low >> kept  # without low bits that are always 0, the steps between keys pack well
         keys.append(mixed >> np.uint64(64 - shard_bits) << np.uint64(64 - shard_bits) | np.uint64(back) << rest | low)
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, place.reshape(ORDER, -1)
@@ -134,14 +143,14 @@ def _questions(shard_bits: int):
                 used = [i for i in range(2 ** shard_bits) if cuts[i] < cuts[i + 1]]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block["block"].as_py()] * len(used), pa.int64()), pa.array(used, pa.int32()),
-                    pa.array([_pack(np.diff(keys[cuts[i]: cuts[i + 1]], prepend=np.uint64(0))) for i in used], pa.binary()),
+                    pa.array([_pack_steps(keys[cuts[i]: cuts[i + 1]]) for i in used], pa.binary()),
                     pa.array([_pack(counts[cuts[i]: cuts[i + 1]]) for i in used], pa.binary())], names=["block", "shard", "keys", "counts"])
     return ask
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """The corpus-wide counts of the n-grams that each block asked a shard for."""
-    parts = [np.cumsum(_unpack(keys), dtype=np.uint64) for keys in table.column("keys")]
+    parts = [_unpack_steps(keys) for keys in table.column("keys")]
     keys, place = np.unique(np.concatenate(parts), return_inverse=True)
     totals = np.bincount(place, weights=np.concatenate([_unpack(c) for c in table.column("counts")])).astype(np.uint64)
     cuts = np.cumsum([len(p) for p in parts])[:-1]

@@ -8,6 +8,8 @@ import math
 import re
 import textwrap
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -272,6 +274,14 @@ def test_language_model_scores_match_a_plain_model(odd_docs):
         assert r.score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(contexts(t), t)))
 
 
+def test_vocabularies_travel_in_fewer_bytes():
+    rng = np.random.default_rng(1)
+    words, uses = np.unique(rng.integers(0, 2**64, 50_000, np.uint64)), rng.geometric(0.6, 50_000)
+    vocabulary = words[np.argsort(-uses, kind="stable")]
+    packed = pa.scalar(language_model._pack_steps(vocabulary), pa.binary())
+    assert (language_model._unpack_steps(packed) == vocabulary).all() and len(packed.as_py()) < 0.9 * vocabulary.nbytes
+
+
 def test_toxicity_separates_held_out_texts(spark, odd_docs):
     texts = made_up_texts(400, seed=5)
     rows = [(i, t + (" nastyword indeed" if i % 4 == 0 else ""), int(i % 4 == 0), "en") for i, t in enumerate(texts)]
