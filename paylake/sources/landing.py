@@ -45,12 +45,17 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def _delivery_part(file_name: Column, group: int) -> Column:
+    # Searching a whole path tries every folder name, for each line again; only its last two parts count.
+    return F.regexp_extract(F.substring_index(file_name, "/", -2), DELIVERY_NAME, group)
+
+
 def delivery_feed(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, DELIVERY_NAME, 1)
+    return _delivery_part(file_name, 1)
 
 
 def delivery_batch(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, DELIVERY_NAME, 2)
+    return _delivery_part(file_name, 2)
 
 
 def valid_delivery(file_name: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,11 @@ def test_an_empty_redelivery_empties_its_batch(spark, scratch):
     assert {r.ingestion_batch_id for r in landing.read_lake_feed(spark, lake, "customers").collect()} == {"b2"}
     manifest = spark.read.json(f"{lake}/_manifests/_feed=customers/_batch=b1").first().asDict()
     assert not any(v for v in manifest.values() if isinstance(v, int))
+
+
+def test_long_folder_names_do_not_slow_down_every_line(spark):
+    name = f"/{'a' * 20_000}/customers/b1.ndjson"
+    lines = _lines(spark, [(name, i, "{}") for i in range(200)])
+    started = time.monotonic()
+    assert landing.delivered_batches(lines) == [("customers", "b1")]
+    assert time.monotonic() - started < 10
