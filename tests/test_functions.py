@@ -147,3 +147,15 @@ def test_stamp_lineage_and_late_flag(spark):
     assert (stamped["C2"].ingestion_batch_id, stamped["C2"].payload_hash) == ("given", "h2")
     late = {r.customer_id: r.is_late_arrival for r in flag_late(records, "2026-10-02T00:00:00Z").collect()}
     assert late == {"C1": True, "C2": False}
+
+
+def test_usd_minor_is_exact_for_amounts_of_any_size(spark):
+    from paylake.operators.asof import MAX_WHOLE_AMOUNT, usd_minor
+
+    amounts = [0, 1, -1, 5, MAX_WHOLE_AMOUNT, -MAX_WHOLE_AMOUNT, MAX_WHOLE_AMOUNT + 1, -MAX_WHOLE_AMOUNT - 1, 9 * 10**18]
+    rates = [Decimal("0.000001"), Decimal("0.8"), Decimal("2"), Decimal("999999999999.999999")]
+    df = spark.createDataFrame([(a, r) for a in amounts for r in rates], "a bigint, r decimal(18,6)")
+    for row in df.select("a", "r", usd_minor(F.col("a"), F.col("r")).alias("usd")).collect():
+        r = int(row.r * 1_000_000)
+        expected = (2 * abs(row.a) * 1_000_000 + r) // (2 * r)
+        assert row.usd == (None if expected >= 2**63 else -expected if row.a < 0 else expected)

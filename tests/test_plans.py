@@ -74,3 +74,7 @@ def test_risk_model_stages_payments_only_for_its_features(spark, small_dir, monk
     features = queries.chargeback_risk_model(spark, small_dir)
     assert "payment_id" in features.columns
     assert _plan(features).count("FileScan parquet") == _plan(queries.mart_fraud_features(spark, small_dir)).count("FileScan parquet")
+
+
+def test_fraud_features_compute_velocity_once(spark, small_dir):
+    assert _plan(queries.mart_fraud_features(spark, small_dir)).count("Generate inline") == 1
