@@ -84,7 +84,12 @@ def deliveries(raw: DataFrame) -> DataFrame:
 
 def late_arrival_profile(raw: DataFrame, grace_days: int = 3) -> DataFrame:
     """Per feed and whole days of lag: deliveries, and whether beyond the grace."""
-    lagged = deliveries(raw).where(F.col("lag_micros").isNotNull())
+    return lag_profile(deliveries(raw), grace_days)
+
+
+def lag_profile(delivered: DataFrame, grace_days: int = 3) -> DataFrame:
+    """:func:`late_arrival_profile` of given deliveries."""
+    lagged = delivered.where(F.col("lag_micros").isNotNull())
     days = F.floor(F.col("lag_micros") / F.lit(86_400 * MICROS)).cast("int")
     return lagged.groupBy("source_endpoint", days.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("deliveries")).withColumn("beyond_grace", F.col("lag_days") >= grace_days)
@@ -92,8 +97,13 @@ def late_arrival_profile(raw: DataFrame, grace_days: int = 3) -> DataFrame:
 
 def arrival_lag_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per feed: exact delivery count and approximate 50th, 95th and 99th percentile lag."""
+    return lag_quantiles(deliveries(raw), accuracy)
+
+
+def lag_quantiles(delivered: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """:func:`arrival_lag_quantiles` of given deliveries."""
     seconds = (F.col("lag_micros") / F.lit(MICROS)).cast("double")
-    grouped = deliveries(raw).where(F.col("lag_micros").isNotNull()).groupBy("source_endpoint").agg(
+    grouped = delivered.where(F.col("lag_micros").isNotNull()).groupBy("source_endpoint").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.percentile_approx(seconds, [0.5, 0.95, 0.99], accuracy).alias("_q"),
     )
@@ -180,6 +190,11 @@ def run_audit_summary(audit: DataFrame) -> DataFrame:
 
 def manifest_ledger_current(audit: DataFrame, raw: DataFrame) -> DataFrame:
     """One current ledger row per batch: its latest attempt joined with the lake's counts."""
+    return ledger_of_counts(audit, batch_counts_with_hash(raw))
+
+
+def ledger_of_counts(audit: DataFrame, counts: DataFrame) -> DataFrame:
+    """:func:`manifest_ledger_current` from given :func:`batch_counts_with_hash`."""
     attempts = distinct_attempts(audit)
     order = F.struct(*LATEST_ATTEMPT_ORDER)
     per_batch = attempts.groupBy("source_endpoint", "ingestion_batch_id").agg(
@@ -187,7 +202,6 @@ def manifest_ledger_current(audit: DataFrame, raw: DataFrame) -> DataFrame:
         F.max_by("row_count", F.when(F.col("status") == F.lit("SUCCESS"), order)).alias("requested_rows"),
         F.countDistinct("audit_id").alias("attempts"),
     )
-    counts = batch_counts_with_hash(raw)
     joined = per_batch.join(counts, ["source_endpoint", "ingestion_batch_id"], "full")
     return joined.select(
         "ingestion_batch_id", "source_endpoint", "requested_rows", "delivered_rows", "duplicate_rows", "late_rows",

@@ -78,3 +78,8 @@ def test_risk_model_stages_payments_only_for_its_features(spark, small_dir, monk
 
 def test_fraud_features_compute_velocity_once(spark, small_dir):
     assert _plan(queries.mart_fraud_features(spark, small_dir)).count("Generate inline") == 1
+
+
+def test_revisions_copy_only_revised_events(spark, small_dir):
+    plan = _plan(queries.payment_event_revisions(spark, small_dir))
+    assert "LeftSemi" in plan.split("Expand")[1]
