mart_daily_portfolio: count distinct ids in narrow rows, once per currency

Symptom: the daily portfolio spills to disk when tasks have little memory, in the step that counts distinct payments, customers and merchants.
Evidence: with a 1 GB heap, 4 cores and 579,000 delivered payment events, all 193 MB of spill came from that step and its merge. Every event was copied for each id and again for the daily totals, together with all sums.
Fix: an event gives one narrow row for each id and one for its status. Equal values are merged first; the daily totals then follow from the same rows, where an id counts under the first of its currencies only.
Effect: at 1 GB of input CPU 775 -> 701 s, shuffle 3.11 -> 2.66 GB, spill 0.10 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1210 -> 841 MB; at 6 GB of input CPU 3422 -> 3114 s, shuffle 19.49 -> 19.72 GB, spill 3.64 -> 0.01 GB, read 7.84 -> 7.84 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 1502 -> 864 MB; with hot keys, at 1 GB of input CPU 691 -> 691 s, shuffle 3.11 -> 2.66 GB, spill 0.10 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1210 -> 841 MB.

@@ -39,30 +39,54 @@ def _null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str]) ->
 
 
 # Portfolio -----------------------------------------------------------------------------------
+def _activity(facts: DataFrame) -> DataFrame:
+    """Events, distinct ids and USD volume by status, per date and currency and per date alone.
+
+    An event becomes one row for each of its ids and one for its status, so that equal values meet in narrow rows. The
+    daily totals follow from the same rows: there, an id counts only under the first of its currencies.
+    """
+    ids = {"payments": "payment_id", "customers": "customer_key", "merchants": "merchant_key"}
+    by_value = facts.withColumn("_status", F.col("payment_status")).unpivot(
+        ["event_date", "currency_code", "gross_usd_minor", "fee_usd_minor"], [*ids.values(), "_status"], "_column", "_value")
+    is_status = F.col("_column") == F.lit("_status")
+    values = by_value.groupBy("event_date", "currency_code", "_column", "_value").agg(
+        F.count(F.when(is_status, 1)).alias("_events"),
+        F.sum(F.when(is_status, F.col("gross_usd_minor"))).alias("_gross"),
+        F.sum(F.when(is_status, F.col("fee_usd_minor"))).alias("_fees"),
+    )
+    currencies = Window.partitionBy("event_date", "_column", "_value").orderBy("currency_code")
+    is_first = F.row_number().over(currencies) == 1
+
+    def of_status(status: str, column: str) -> Column:
+        return F.sum(F.when(is_status & (F.col("_value") == F.lit(status)), F.col(column)))
+
+    def of_id(column: str) -> Column:
+        return F.when(F.col("_column") == F.lit(column), F.col("_value"))
+
+    per_currency = values.withColumn("_first", is_first).groupBy("event_date", "currency_code").agg(
+        F.sum("_events").alias("events"),
+        *[F.count(of_id(column)).alias(name) for name, column in ids.items()],
+        *[F.count(F.when(F.col("_first"), of_id(column))).alias(f"_first_{name}") for name, column in ids.items()],
+        *[of_status(s, "_gross").alias(f"{s}_usd") for s in ("authorized", "captured", "settled", "refunded")],
+        F.sum("_fees").alias("fees_usd"),
+        *[of_status(s, "_events").alias(f"_{s}_events") for s in ("settled", "refunded")],
+    )
+    is_total = F.grouping("currency_code") == 1
+    return per_currency.groupingSets([["event_date", "currency_code"], ["event_date"]], "event_date", "currency_code").agg(
+        is_total.alias("is_total"),
+        *[F.when(is_total, F.sum(f"_first_{name}")).otherwise(F.sum(name)).alias(name) for name in ids],
+        *[_sum0(F.col(c)).alias(c) for c in ("events", "authorized_usd", "captured_usd", "settled_usd", "refunded_usd",
+                                             "fees_usd", "_settled_events", "_refunded_events")],
+    )
+
+
 def mart_daily_portfolio(facts: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Per date and currency plus a daily total: activity, USD volume by status, ratios.
 
-    Both inputs are rolled up once with grouping sets (date, currency) and (date); the
-    two small results meet in a null-safe full join that keeps chargeback-only dates.
+    Events and disputes are each summed per date and currency and per date; the two small
+    results meet in a null-safe full join that keeps chargeback-only dates.
     """
-    events = (
-        facts.rollup("event_date", "currency_code")
-        .agg(
-            F.grouping_id().alias("_g"),
-            F.count(F.lit(1)).alias("events"),
-            F.countDistinct("payment_id").alias("payments"),
-            F.countDistinct("customer_key").alias("customers"),
-            F.countDistinct("merchant_key").alias("merchants"),
-            *[_sum0(F.when(_status_is(s), F.col("gross_usd_minor"))).alias(f"{s}_usd")
-              for s in ("authorized", "captured", "settled", "refunded")],
-            _sum0(F.col("fee_usd_minor")).alias("fees_usd"),
-            F.count(F.when(_status_is("settled"), 1)).alias("_settled_events"),
-            F.count(F.when(_status_is("refunded"), 1)).alias("_refunded_events"),
-        )
-        .where(F.col("_g") < 2)
-        .withColumn("is_total", F.col("_g") == 1)
-        .drop("_g")
-    )
+    events = _activity(facts)
     disputes = (
         chargebacks.rollup("event_date", "currency_code")
         .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("chargebacks"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from paylake import queries
@@ -22,6 +24,27 @@ def test_daily_portfolio_totals_reconcile(spark, odd_dir):
     assert joined.where("`sum(events)` <> events OR `sum(settled_usd)` <> settled_usd").count() == 0
 
 
+def test_daily_portfolio_counts_an_id_once_per_currency_and_once_per_day(spark):
+    day = dt.date(2026, 10, 1)
+    event = "payment_id string, customer_key string, merchant_key string, payment_status string, currency_code string, event_date date, gross_usd_minor bigint, fee_usd_minor bigint"
+    # Made-up events: ids that change their currency, a repeated row, and rows without ids, status, currency, amount or date.
+    facts = spark.createDataFrame([
+        ("p1", "c1", "m1", "authorized", "EUR", day, 100, 1), ("p1", "c1", "m1", "settled", "EUR", day, 100, 2),
+        ("p1", "c1", "m1", "settled", "EUR", day, 100, 2), ("p1", "c2", "m1", "refunded", "GBP", day, 50, None),
+        ("p2", "c2", "m1", "odd", None, day, 7, 1), (None, None, None, None, None, day, 9, 1),
+        (None, "c1", "", "captured", "GBP", day, None, 1), ("p1", "c1", "m2", "settled", "EUR", None, 30, 3),
+    ], event)
+    disputes = spark.createDataFrame([(day, "EUR"), (day, None), (dt.date(2026, 10, 2), "EUR")], "event_date date, currency_code string")
+    got = {(r.event_date and r.event_date.day, r.currency_code, r.is_total): r[3:13] for r in marts.mart_daily_portfolio(facts, disputes).collect()}
+    # events, payments, customers, merchants, authorized, captured, settled, refunded, fees, chargebacks
+    assert got == {
+        (1, "EUR", False): (3, 1, 1, 1, 100, 0, 200, 0, 5, 1), (1, "GBP", False): (2, 1, 2, 2, 0, 0, 0, 50, 1, 0),
+        (1, None, False): (2, 1, 1, 1, 0, 0, 0, 0, 2, 1), (1, None, True): (7, 2, 2, 2, 100, 0, 200, 50, 8, 2),
+        (None, "EUR", False): (1, 1, 1, 1, 0, 0, 30, 0, 3, 0), (None, None, True): (1, 1, 1, 1, 0, 0, 30, 0, 3, 0),
+        (2, "EUR", False): (0, 0, 0, 0, 0, 0, 0, 0, 0, 1), (2, None, True): (0, 0, 0, 0, 0, 0, 0, 0, 0, 1),
+    }
+
+
 def test_settlement_latency_percentiles_are_present_values(spark, odd_dir):
     from paylake.plans.facts import FACTS_SQL
     from tests.helpers import duck

@@ -83,3 +83,8 @@ def test_fraud_features_compute_velocity_once(spark, small_dir):
 def test_revisions_copy_only_revised_events(spark, small_dir):
     plan = _plan(queries.payment_event_revisions(spark, small_dir))
     assert "LeftSemi" in plan.split("Expand")[1]
+
+
+def test_daily_portfolio_holds_each_id_once(spark, small_dir):
+    # Counting distinct ids side by side copies every event for each id and once more for the daily totals.
+    assert "gid#" not in _plan(queries.mart_daily_portfolio(spark, small_dir))
