@@ -79,12 +79,13 @@ def run(spark: SparkSession, root: str, home: str, loaded_at: str = "2026-11-02T
     lines = lake.table("incoming_lines")
     replaced = landing.land(lake.spark, lines, lake.landed, loaded_at)
 
-    attempts = landing_attempts(lines, landing.read_lake(lake.spark, lake.landed), loaded_at)
+    names = lines.select("file_name").distinct().checkpoint(eager=True)
+    attempts = landing_attempts(names, landing.read_lake(lake.spark, lake.landed), loaded_at)
     append_new(lake.spark, f"{home}/ledgers/ingest_run_audit", attempts, "audit_id")
     update_quarantine(lake.spark, f"{home}/ledgers/quarantine", observability.quarantine_rejected_rows(
         observability.all_envelopes(lake.envelopes), loaded_at), replaced)
     queue = f"{home}/ledgers/replay_queue"
-    served = replay.replay_queued_batches(_ledger(lake, home, "replay_queue"), lines, loaded_at)
+    served = replay.replay_queued_batches(_ledger(lake, home, "replay_queue"), names, loaded_at)
     append_evolving(lake.spark, queue, served.checkpoint(eager=True))
     missing = observability.replay_queue_update(_ledger(lake, home, "ingest_run_audit"), _ledger(lake, home, "replay_queue"), loaded_at)
     append_evolving(lake.spark, queue, missing.checkpoint(eager=True))

@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,18 +257,21 @@ def land(spark: SparkSession, lines: DataFrame, lake_root: str, loaded_at: str |
          max_rows_per_file: int = MAX_ROWS_PER_FILE) -> list[tuple[str, str]]:
     """Land delivered lines: envelope, write and swap batches, then write their manifests.
 
-    Manifests are counted from the same envelope plan that was written, so the many
-    small hour files of a batch are not listed and read again.
+    Each line is parsed once and kept on disk until its manifest is written. Manifests are counted
+    from there, so the many small hour files of a batch are not listed and read again.
     """
     from paylake.plans.observability import lake_batch_counts
 
-    envelope = envelope_lines(lines, loaded_at)
-    replaced = write_batches(spark, envelope, lake_root, max_rows_per_file, delivered_batches(lines))
-    if replaced:
-        counts = lake_batch_counts(envelope)
-        batches = spark.createDataFrame(replaced, "source_endpoint string, ingestion_batch_id string")
-        # A batch that is empty now gets a manifest of zeros.
-        write_manifests(batches.join(counts, ["source_endpoint", "ingestion_batch_id"], "left").na.fill(0).select(counts.columns), lake_root)
+    envelope = envelope_lines(lines, loaded_at).persist(StorageLevel.DISK_ONLY)
+    try:
+        replaced = write_batches(spark, envelope, lake_root, max_rows_per_file, delivered_batches(lines))
+        if replaced:
+            counts = lake_batch_counts(envelope)
+            batches = spark.createDataFrame(replaced, "source_endpoint string, ingestion_batch_id string")
+            # A batch that is empty now gets a manifest of zeros.
+            write_manifests(batches.join(counts, ["source_endpoint", "ingestion_batch_id"], "left").na.fill(0).select(counts.columns), lake_root)
+    finally:
+        envelope.unpersist()
     return replaced
 
 

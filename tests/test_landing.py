@@ -130,3 +130,17 @@ def test_long_folder_names_do_not_slow_down_every_line(spark):
     started = time.monotonic()
     assert landing.delivered_batches(lines) == [("customers", "b1")]
     assert time.monotonic() - started < 10
+
+
+def test_batches_and_manifests_share_one_parse_of_the_lines(spark, scratch):
+    rows, read = _batch("customers", "b1", 4), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), "file_name string, line_no long, line string")
+    landing.land(spark, lines, f"{scratch}/lake", LOADED)
+    # Once for the names of the files and once for the lines.
+    assert read.value == 2 * len(rows)
+    assert spark.read.json(f"{scratch}/lake/_manifests").first().delivered_rows == 4
